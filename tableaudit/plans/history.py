@@ -32,7 +32,7 @@ _CONTENT = SITE_COLUMNS[1:]
 CONFLICTING_DUPLICATES_SQL = f"""
 WITH v AS (SELECT DISTINCT {', '.join(SITE_COLUMNS)} FROM site_master WHERE id IS NOT NULL)
 SELECT id, count(*) AS versions,
-       list_filter([{', '.join(f"CASE WHEN count(DISTINCT coalesce({c}, chr(0)) ) > 1 THEN '{c}' END" for c in _CONTENT)}], x -> x IS NOT NULL) AS differing_columns
+       list_filter([{', '.join(f"CASE WHEN count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*)) THEN '{c}' END" for c in _CONTENT)}], lambda x: x IS NOT NULL) AS differing_columns
 FROM v GROUP BY id HAVING count(*) >= 2
 """
 

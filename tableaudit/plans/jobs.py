@@ -349,3 +349,46 @@ __all__ = [
     "table_path",
     "validate_rule",
 ]
+
+
+# --- reference statements for the saved results --------------------------------
+
+_NUMERIC_OK = r"regexp_full_match(address_id, '[0-9]{2,}|[0-9]+\.[0-9]+')"
+_NOT_NUMERIC = f"(address_id IS NOT NULL AND NOT {_NUMERIC_OK})"
+_SITE_KEY = "TRY_CAST(CASE WHEN regexp_full_match(trim({c}, ' '), '[+-]?[0-9]+') THEN trim({c}, ' ') END AS BIGINT)"
+
+MISSING_VALUE_JOB_SQL = "SELECT * FROM site_master WHERE address_id IS NULL"
+NUMERIC_FORMAT_JOB_SQL = f"SELECT * FROM site_master WHERE {_NOT_NUMERIC}"
+LENGTH_JOB_SQL = (
+    r"SELECT * FROM site_master WHERE length(regexp_replace(property_type_id, '[\x{10000}-\x{10FFFF}]', 'xx', 'g')) "
+    "IS DISTINCT FROM 5"
+)
+SAVE_RESULT_SQL = NUMERIC_FORMAT_JOB_SQL
+SAVE_RESULT_MANY_FILES_SQL = (
+    f"SELECT id, exported_at, address_id IS NULL AS address_missing, {_NOT_NUMERIC} AS address_not_numeric FROM site_master"
+)
+KEY_DIFFERENCE_JOB_SQL = f"""
+SELECT 1 AS direction, m.id AS DR1_id, CAST(NULL AS BIGINT) AS DR2_id FROM site_master m
+WHERE NOT EXISTS (SELECT 1 FROM site_replica r WHERE r.id = {_SITE_KEY.format(c='m.id')})
+UNION ALL
+SELECT 2, CAST(NULL AS VARCHAR), r.id FROM site_replica r
+WHERE NOT EXISTS (SELECT 1 FROM site_master m WHERE r.id = {_SITE_KEY.format(c='m.id')})
+"""
+SAVE_KEY_DIFFERENCE_SQL = """
+SELECT 1 AS direction, a.id AS DR1_id, CAST(NULL AS VARCHAR) AS DR2_id FROM area_master a
+WHERE NOT EXISTS (SELECT 1 FROM area_replica b WHERE a.id = b.id)
+UNION ALL
+SELECT 2, CAST(NULL AS VARCHAR), b.id FROM area_replica b
+WHERE NOT EXISTS (SELECT 1 FROM area_master a WHERE a.id = b.id)
+"""
+CELL_COMPARISON_JOB_SQL = (
+    "SELECT m.id, "
+    + ", ".join(f"(m.{c} IS NOT DISTINCT FROM r.{c}) AS {c}_diff" for c in AREA_COLUMNS)
+    + " FROM area_master m LEFT JOIN area_replica r ON m.id = r.id"
+)
+LATEST_SITE_VERSION_SQL = f"""
+SELECT {', '.join(SITE_COLUMNS)}, exported_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY exported_at DESC,
+      {', '.join(f'{c} ASC NULLS FIRST' for c in SITE_COLUMNS)}) AS rn
+  FROM site_master WHERE id IS NOT NULL) WHERE rn = 1
+"""

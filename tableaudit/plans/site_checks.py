@@ -282,3 +282,17 @@ VIOLATIONS_BY_EXPORT_DAY_SQL = _rule_count_sql("CAST(timezone('UTC', exported_at
 def violations_by_export_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and reference-check failures per UTC day of export; late rows count on their own day."""
     return checks.rule_counts(_sites(spark, tables_dir), reference_rules(), [R.utc_day("exported_at").alias("export_day")])
+
+
+# --- reading a typed table as text ------------------------------------------
+
+STRING_SCHEMA_SCAN_SQL = (
+    "SELECT CAST(id AS VARCHAR) AS id, " + ", ".join(SITE_COLUMNS[1:]) + " FROM site_replica"
+)
+
+
+def string_schema_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """site_replica read under the declared site column names, every column as text."""
+    from tableaudit.sources.files import as_text
+
+    return as_text(load(spark, tables_dir, "site_replica"), SITE_COLUMNS)
