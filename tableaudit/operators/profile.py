@@ -106,10 +106,17 @@ def rare_shape_rows(df: DataFrame, column: str, share: float = 0.01, keep: Seque
     return present.join(rare, "shape", "left_semi").select(*keep, column, "shape")
 
 
-def approx_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """Per column: ``approx_distinct`` non-NULL values, one HyperLogLog++ pass."""
-    aggs = [F.approx_count_distinct(F.col(c), rsd).alias(f"__d{i}") for i, c in enumerate(columns)]
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"__d{i}").alias("approx_distinct")) for i, c in enumerate(columns)])
+def approx_distinct(df: DataFrame, columns: Sequence[str], lg_k: int = 14) -> DataFrame:
+    """Per column: ``approx_distinct`` non-NULL values, from one pass of HLL sketches.
+
+    ``lg_k = 14`` gives a relative standard error of about 0.8%. The
+    sketches are mergeable, so the aggregate is partial per task and only
+    one small sketch per column crosses the network.
+    """
+    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).alias(f"__d{i}") for i, c in enumerate(columns)]
+    rows = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(f"__d{i}").cast("bigint").alias("approx_distinct")) for i, c in enumerate(columns)]
+    )
     return df.agg(*aggs).select(F.inline(rows))
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tableaudit.functions import rules as R
 from tableaudit.operators import profile
 from tableaudit.plans.tables import DATA_TABLES, SITE_COLUMNS, load
-from tableaudit.session import broadcast_if_small
+from tableaudit.session import broadcast_if_small, materialize
 
 
 def approx_distinct_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct non-NULL ids per site and area table (HyperLogLog++, 1% error)."""
+    """Estimated distinct non-NULL ids per site and area table, from HLL sketches."""
     parts = [
-        load(spark, tables_dir, t).agg(F.approx_count_distinct("id", 0.01).alias("approx_distinct_ids")).select(
-            F.lit(t).alias("table_name"), "approx_distinct_ids"
+        profile.approx_distinct(load(spark, tables_dir, t), ["id"]).select(
+            F.lit(t).alias("table_name"), F.col("approx_distinct").alias("approx_distinct_ids")
         )
         for t in DATA_TABLES
     ]
@@ -27,7 +27,7 @@ def approx_distinct_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_column_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct non-NULL texts of every site text column, in one pass."""
-    return profile.approx_distinct(load(spark, tables_dir, "site_master"), SITE_COLUMNS, 0.01)
+    return profile.approx_distinct(load(spark, tables_dir, "site_master"), SITE_COLUMNS)
 
 
 def coordinate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +110,8 @@ def format_rule_suggestion(
     rule when that share passes the numeric format. Each proposal carries its
     support and the column's dominant shape, so a reviewer can judge it.
     """
-    vc = profile.value_counts(load(spark, tables_dir, "site_master"), SITE_COLUMNS).where(F.col("value").isNotNull())
+    counts = profile.value_counts(load(spark, tables_dir, "site_master"), SITE_COLUMNS)
+    vc = materialize(counts.where(F.col("value").isNotNull()))
     v = F.col("value")
     lengths = vc.groupBy("column_name", R.text_length(v).alias("length")).agg(F.sum("value_rows").alias("n"))
     shapes = vc.groupBy("column_name", R.value_shape(v).alias("shape")).agg(F.sum("value_rows").alias("n"))
