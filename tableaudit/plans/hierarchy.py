@@ -76,3 +76,38 @@ def site_parent_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Site rows whose hosting-site reference is set but names no site."""
     sites = load(spark, tables_dir, "site_master")
     return H.set_reference_orphans(sites, "parent_id", sites, "id").select("id", "parent_id")
+
+
+# Reference statements: a step-by-step walk of the parent chains, bounded by
+# the number of areas, so a chain that is still going after that many steps
+# never ends.
+_WALK_SQL = """
+WITH RECURSIVE per AS (
+  SELECT id, min(parent_id) AS ref FROM area_master WHERE id IS NOT NULL GROUP BY id),
+links AS (
+  SELECT p.id, CASE WHEN p.ref <> '' AND EXISTS (SELECT 1 FROM per q WHERE q.id = p.ref) THEN p.ref END AS parent
+  FROM per p),
+walk(id, cur, depth) AS (
+  SELECT id, id, 0 FROM links
+  UNION ALL
+  SELECT w.id, l.parent, w.depth + 1 FROM walk w JOIN links l ON l.id = w.cur
+  WHERE l.parent IS NOT NULL AND w.depth < (SELECT count(*) FROM links)),
+ends AS (SELECT id, arg_max(cur, depth) AS last, max(depth) AS d FROM walk GROUP BY id),
+paths AS (
+  SELECT e.id, CASE WHEN l.parent IS NULL THEN e.last END AS root_id,
+         CASE WHEN l.parent IS NULL THEN e.d END::INTEGER AS depth, l.parent IS NOT NULL AS cyclic
+  FROM ends e JOIN links l ON l.id = e.last)
+"""
+
+AREA_HIERARCHY_PATHS_SQL = _WALK_SQL + "SELECT id, root_id, depth, cyclic FROM paths"
+
+AREA_CYCLES_SQL = _WALK_SQL + """,
+cyc AS (SELECT id, min(depth) AS len FROM walk WHERE depth > 0 AND cur = id GROUP BY id)
+SELECT c.id, c.len::INTEGER AS cycle_length,
+       (SELECT min(w.cur) FROM walk w WHERE w.id = c.id AND w.depth < c.len) AS cycle_id
+FROM cyc c
+"""
+
+SITES_PER_TOP_AREA_SQL = _WALK_SQL + """
+SELECT p.root_id, count(*) AS site_rows FROM site_master s LEFT JOIN paths p ON p.id = s.region_id GROUP BY p.root_id
+"""

@@ -40,11 +40,3 @@ FROM v GROUP BY id HAVING count(*) >= 2
 def conflicting_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Site ids whose rows disagree in content, and the columns that disagree."""
     return D.conflicting_versions(load(spark, tables_dir, "site_master"), "id", SITE_COLUMNS)
-
-
-LATEST_SITE_VERSION_SQL = f"""
-SELECT {_ALL} FROM (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY exported_at DESC,
-      {', '.join(f'{c} ASC NULLS FIRST' for c in SITE_COLUMNS)}) AS rn
-  FROM site_master WHERE id IS NOT NULL) WHERE rn = 1
-"""
