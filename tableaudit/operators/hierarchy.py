@@ -4,8 +4,9 @@ A hierarchy is resolved by pointer doubling: every node keeps a pointer and
 the number of steps it spans, and each round replaces the pointer by the
 pointer's pointer with one self-join. Depth d is resolved after about
 log2(d) rounds instead of d rounds, every round is a distributed join, and
-each round's state is written to the checkpoint folder so the lineage stays
-short and a lost executor recomputes one round only.
+each round's state is written once to the shared work folder (the previous
+round's folder is then removed), so the lineage stays short and a lost
+executor recomputes one round only.
 
 Rounds stop when a round resolves no new node. Depths along a chain are
 consecutive, so if no node of depth in (2^k, 2^(k+1)] exists, no deeper one
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableaudit.session import materialize
+from tableaudit.session import remove_stage, stage
 
 
 def parent_links(df: DataFrame, id_col: str = "id", parent_col: str = "parent_id") -> DataFrame:
@@ -62,17 +63,21 @@ def resolve_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     A node whose chain of parents never ends (a cycle, or a path into one,
     self-parents included) gets NULL root and depth and ``cyclic`` true.
     """
-    state = materialize(
+    spark = links.sparkSession
+    state, path = stage(
         links.select(
             "id",
             F.coalesce("parent", "id").alias("ptr"),
             F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist"),
             F.col("parent").isNull().alias("done"),
-        )
+        ),
+        "hierarchy",
     )
     done = state.where("done").count()
     for _ in range(max_rounds):
-        state = materialize(_double(state))
+        state, new_path = stage(_double(state), "hierarchy")
+        remove_stage(spark, path)
+        path = new_path
         now = state.where("done").count()
         if now == done:
             break
@@ -85,6 +90,20 @@ def resolve_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
 
 
+def _iterate(start: DataFrame, step, changed, max_rounds: int) -> DataFrame:
+    """Apply ``step`` until ``changed(old, new)`` is false; every round is staged."""
+    spark = start.sparkSession
+    state, path = stage(start, "cycles")
+    for _ in range(max_rounds):
+        new, new_path = stage(step(state), "cycles")
+        more = changed(state, new)
+        remove_stage(spark, path)
+        state, path = new, new_path
+        if not more:
+            break
+    return state
+
+
 def cycles(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``(id, cycle_length, cycle_id)`` for every node that lies on a cycle.
 
@@ -96,32 +115,30 @@ def cycles(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     resolved = resolve_roots(links, max_rounds)
     open_ids = resolved.where("cyclic").select("id")
-    f = materialize(links.join(open_ids, "id", "left_semi").select("id", F.col("parent").alias("ptr")))
-    targets = f.select("ptr").distinct().count()
-    for _ in range(max_rounds):
-        step = f.alias("a").join(f.alias("b"), F.col("a.ptr") == F.col("b.id")).select(
+    f0 = links.join(open_ids, "id", "left_semi").select("id", F.col("parent").alias("ptr"))
+
+    def jump(f: DataFrame) -> DataFrame:
+        return f.alias("a").join(f.alias("b"), F.col("a.ptr") == F.col("b.id")).select(
             F.col("a.id").alias("id"), F.col("b.ptr").alias("ptr")
         )
-        f = materialize(step)
-        now = f.select("ptr").distinct().count()
-        if now == targets:
-            break
-        targets = now
+
+    def targets_shrank(old: DataFrame, new: DataFrame) -> bool:
+        return new.select("ptr").distinct().count() != old.select("ptr").distinct().count()
+
+    f = _iterate(f0, jump, targets_shrank, max_rounds)
     on_cycle = f.select(F.col("ptr").alias("id")).distinct()
-    g = materialize(
-        links.join(on_cycle, "id", "left_semi").select("id", F.col("parent").alias("ptr"), F.col("id").alias("m"))
-    )
-    for _ in range(max_rounds):
-        step = g.alias("a").join(g.alias("b"), F.col("a.ptr") == F.col("b.id")).select(
-            F.col("a.id").alias("id"),
-            F.col("b.ptr").alias("ptr"),
-            F.least(F.col("a.m"), F.col("b.m")).alias("m"),
-            (F.col("a.m") != F.least(F.col("a.m"), F.col("b.m"))).alias("__moved"),
+    g0 = links.join(on_cycle, "id", "left_semi").select("id", F.col("parent").alias("ptr"), F.col("id").alias("m"))
+
+    def min_step(g: DataFrame) -> DataFrame:
+        return g.alias("a").join(g.alias("b"), F.col("a.ptr") == F.col("b.id")).select(
+            F.col("a.id").alias("id"), F.col("b.ptr").alias("ptr"), F.least(F.col("a.m"), F.col("b.m")).alias("m")
         )
-        step = materialize(step)
-        g = step.drop("__moved")
-        if step.where("__moved").count() == 0:
-            break
+
+    def minimum_moved(old: DataFrame, new: DataFrame) -> bool:
+        moved = new.alias("n").join(old.alias("o"), "id").where(F.col("n.m") != F.col("o.m"))
+        return not moved.isEmpty()
+
+    g = _iterate(g0, min_step, minimum_moved, max_rounds)
     sizes = g.groupBy(F.col("m").alias("cycle_id")).agg(F.count(F.lit(1)).cast("int").alias("cycle_length"))
     return g.select("id", F.col("m").alias("cycle_id")).join(sizes, "cycle_id").select("id", "cycle_length", "cycle_id")
 

@@ -272,7 +272,12 @@ RULE_SUMMARY_SCHEMA = "rule_id BIGINT, check_kind STRING, status STRING, total_r
 
 
 def rule_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run every enabled catalog rule; one summary row per rule, evidence in one folder per rule."""
+    """Run every enabled catalog rule; one summary row per rule, evidence in one folder per rule.
+
+    Invalid rules are reported without running and never stop the others.
+    Each valid rule is one Spark job (its counts are observed during the
+    write) and overwrites its own folder, so a rerun replaces the results.
+    """
     rules, tables = _catalog(spark, tables_dir)
     schemas = {t: df.columns for t, df in tables.items()}
     base = work_path(spark, "rule_catalog_job")

@@ -8,6 +8,7 @@ gets a private temporary folder; on a cluster the setting is required.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,13 +41,28 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_dir(spark), "tableaudit", *parts])
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and cut its lineage.
+def stage(df: DataFrame, name: str = "stage") -> tuple[DataFrame, str]:
+    """Write ``df`` once as Parquet below the shared folder; return it read back, and the folder.
 
-    A reliable checkpoint survives the loss of executors, unlike a local one.
+    The read-back frame has no lineage beyond the written files, so a lost
+    executor recomputes nothing upstream, and the plan runs exactly once.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, "stages", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path), path
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """``stage`` without the folder name."""
+    return stage(df, name)[0]
+
+
+def remove_stage(spark: SparkSession, path: str) -> None:
+    """Delete a folder written by ``stage`` in this run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

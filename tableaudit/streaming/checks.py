@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tableaudit.functions import rules as R
 from tableaudit.operators import compare
 from tableaudit.operators.duplicates import latest_rows
-from tableaudit.session import materialize
+from tableaudit.session import remove_stage, stage
 from tableaudit.sources import excel
 
 
@@ -124,8 +124,9 @@ def current_state_table(
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
-        best = latest_rows(batch.where(F.col(key).isNotNull()), key, timestamp, tie_break).select(*columns, bucket)
-        best = materialize(best)
+        best, best_path = stage(
+            latest_rows(batch.where(F.col(key).isNotNull()), key, timestamp, tie_break).select(*columns, bucket), "upsert"
+        )
         touched = best.select("bucket").distinct()
         try:
             current = spark.read.parquet(table).join(touched, "bucket", "left_semi").select(*columns, "bucket")
@@ -133,14 +134,20 @@ def current_state_table(
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
             current = None
-        merged = best if current is None else latest_rows(current.unionByName(best).drop("bucket"), key, timestamp, tie_break).select(*columns, bucket)
-        merged = materialize(merged)
+        if current is None:
+            merged, merged_path = best, None
+        else:
+            both = current.unionByName(best).drop("bucket")
+            merged, merged_path = stage(latest_rows(both, key, timestamp, tie_break).select(*columns, bucket), "upsert")
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
             .parquet(table)
         )
+        remove_stage(spark, best_path)
+        if merged_path:
+            remove_stage(spark, merged_path)
 
     q = _writer(rows, checkpoint, available_now).foreachBatch(upsert).start()
     return _run([q], available_now)
