@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableaudit.session import remove_stage, stage
+from tableaudit.session import remove_stage, stage, stage_observed
 
 
 def parent_links(df: DataFrame, id_col: str = "id", parent_col: str = "parent_id") -> DataFrame:
@@ -64,7 +64,8 @@ def resolve_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     self-parents included) gets NULL root and depth and ``cyclic`` true.
     """
     spark = links.sparkSession
-    state, path = stage(
+    done_rows = {"done": F.count_if(F.col("done"))}
+    state, path, seen = stage_observed(
         links.select(
             "id",
             F.coalesce("parent", "id").alias("ptr"),
@@ -72,16 +73,16 @@ def resolve_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("parent").isNull().alias("done"),
         ),
         "hierarchy",
+        done_rows,
     )
-    done = state.where("done").count()
+    done = seen["done"]
     for _ in range(max_rounds):
-        state, new_path = stage(_double(state), "hierarchy")
+        state, new_path, seen = stage_observed(_double(state), "hierarchy", done_rows)
         remove_stage(spark, path)
         path = new_path
-        now = state.where("done").count()
-        if now == done:
+        if seen["done"] == done:
             break
-        done = now
+        done = seen["done"]
     return state.select(
         "id",
         F.when(F.col("done"), F.col("ptr")).alias("root_id"),
@@ -115,6 +116,8 @@ def cycles(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     resolved = resolve_roots(links, max_rounds)
     open_ids = resolved.where("cyclic").select("id")
+    if open_ids.isEmpty():
+        return links.sparkSession.createDataFrame([], "id STRING, cycle_length INT, cycle_id STRING")
     f0 = links.join(open_ids, "id", "left_semi").select("id", F.col("parent").alias("ptr"))
 
     def jump(f: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tableaudit.functions import rules as R
 from tableaudit.operators import profile
 from tableaudit.plans.tables import DATA_TABLES, SITE_COLUMNS, load
-from tableaudit.session import broadcast_if_small, materialize
+from tableaudit.session import broadcast_if_small
 
 
 def approx_distinct_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,19 +105,20 @@ def format_rule_suggestion(
 ) -> DataFrame:
     """Proposed catalog rules learned from the value formats of every site text column.
 
-    From one per-value frequency table: a ``length`` rule when one UTF-16
+    Three grouped counts over the unpivoted cells (per column and length,
+    per column and shape, per column), each aggregated before its shuffle:
+    a ``length`` rule when one UTF-16
     length covers at least ``support`` of the present values, a ``numeric``
     rule when that share passes the numeric format. Each proposal carries its
     support and the column's dominant shape, so a reviewer can judge it.
     """
-    counts = profile.value_counts(load(spark, tables_dir, "site_master"), SITE_COLUMNS)
-    vc = materialize(counts.where(F.col("value").isNotNull()))
+    sites = load(spark, tables_dir, "site_master")
+    cells = profile.unpivot_values(sites, SITE_COLUMNS).where(F.col("value").isNotNull())
     v = F.col("value")
-    lengths = vc.groupBy("column_name", R.text_length(v).alias("length")).agg(F.sum("value_rows").alias("n"))
-    shapes = vc.groupBy("column_name", R.value_shape(v).alias("shape")).agg(F.sum("value_rows").alias("n"))
-    per_col = vc.groupBy("column_name").agg(
-        F.sum("value_rows").alias("present"),
-        F.sum(F.when(R.is_numeric_text(v), F.col("value_rows"))).alias("numeric"),
+    lengths = cells.groupBy("column_name", R.text_length(v).alias("length")).agg(F.count(F.lit(1)).alias("n"))
+    shapes = cells.groupBy("column_name", R.value_shape(v).alias("shape")).agg(F.count(F.lit(1)).alias("n"))
+    per_col = cells.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("present"), F.count_if(R.is_numeric_text(v)).alias("numeric")
     )
     top_len = lengths.groupBy("column_name").agg(F.max(F.struct("n", "length")).alias("t"))
     top_shape = shapes.groupBy("column_name").agg(F.max(F.struct("n", "shape")).alias("s"))

@@ -10,11 +10,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Rows of a derived table that may be shipped to every task as a broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -47,10 +47,20 @@ def stage(df: DataFrame, name: str = "stage") -> tuple[DataFrame, str]:
     The read-back frame has no lineage beyond the written files, so a lost
     executor recomputes nothing upstream, and the plan runs exactly once.
     """
+    staged, path, _ = stage_observed(df, name, {})
+    return staged, path
+
+
+def stage_observed(df: DataFrame, name: str, metrics: dict) -> tuple[DataFrame, str, dict]:
+    """``stage``, also returning aggregate ``metrics`` observed while the rows are written."""
     spark = df.sparkSession
     path = work_path(spark, "stages", f"{name}-{uuid.uuid4().hex}")
+    if metrics:
+        obs = Observation(f"{name}-{uuid.uuid4().hex[:8]}")
+        df = df.observe(obs, *[m.alias(k) for k, m in metrics.items()])
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path), path
+    values = dict(obs.get) if metrics else {}
+    return spark.read.parquet(path), path, values
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
