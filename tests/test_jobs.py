@@ -89,3 +89,26 @@ def test_rule_catalog(spark, tables_dir):
         if r["enabled"] and valid[i] and r["check_kind"] == "null" and r["table_name"] == "site_master":
             assert report[i]["violation_rows"] == sites.where(F.col(r["column_name"]).isNull()).count()
             assert report[i]["total_rows"] == sites.count()
+
+
+def test_five_configured_scenarios_in_one_session(spark, tables_dir, scratch):
+    sites = {"kind": "parquet", "path": os.path.join(tables_dir, "site_master.parquet")}
+    replica = {"kind": "parquet", "path": os.path.join(tables_dir, "site_replica.parquet")}
+    areas = {"kind": "parquet", "path": os.path.join(tables_dir, "area_master.parquet")}
+    areas2 = {"kind": "parquet", "path": os.path.join(tables_dir, "area_replica.parquet")}
+    configs = [
+        {"check": "null", "source": sites, "column": "address_id"},
+        {"check": "numeric", "source": sites, "column": "address_id"},
+        {"check": "length", "source": sites, "column": "property_type_id", "length": 5},
+        {"check": "key_difference", "source": sites, "other_source": replica, "column": "id", "other_column": "id", "join_mode": "left"},
+        {"check": "compare", "source": areas, "other_source": areas2, "column": "id", "other_column": "id", "join_mode": "left",
+         "column_pairs": [[c, c] for c in ["id", "code", "name", "parent_id", "area_level_id", "ppm_code", "spec_id", "is_valid"]]},
+    ]
+    seen = []
+    for i, cfg in enumerate(configs):
+        res = jobs.run_job(spark, {**cfg, "save_path": f"{scratch}/job{i}"})
+        assert res.rows.count() == res.summary["violation_rows"]
+        seen.append(res.summary["violation_rows"])
+    df = spark.read.parquet(sites["path"])
+    assert seen[0] == df.where(F.col("address_id").isNull()).count()
+    assert seen[2] == df.where(R.wrong_length(F.col("property_type_id"), 5)).count()
