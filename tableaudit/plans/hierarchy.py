@@ -111,3 +111,64 @@ FROM cyc c
 SITES_PER_TOP_AREA_SQL = _WALK_SQL + """
 SELECT p.root_id, count(*) AS site_rows FROM site_master s LEFT JOIN paths p ON p.id = s.region_id GROUP BY p.root_id
 """
+
+
+# --- level structure ----------------------------------------------------------
+
+DISTRICT_LEVEL = "3"
+
+
+def site_region_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site rows whose region reference names an area, but no district-level area.
+
+    Sites hang off districts. A site row is reported when some area row has
+    its region id and none of those rows is at district level; references
+    to nothing are left to ``region_orphans``. The area side is reduced to
+    distinct ids and broadcast after its size is checked, so the site rows
+    (one region may hold a tenth of them) are filtered where they are read.
+    """
+    from tableaudit.session import broadcast_if_small
+
+    areas = load(spark, tables_dir, "area_master").where(F.col("id").isNotNull())
+    levels = areas.groupBy(F.col("id").alias("region_id")).agg(
+        F.max(F.col("area_level_id").eqNullSafe(F.lit(DISTRICT_LEVEL))).alias("is_district"),
+        F.min("area_level_id").alias("area_level_id"),
+    )
+    wrong = broadcast_if_small(levels.where(~F.col("is_district")).drop("is_district"))
+    sites = load(spark, tables_dir, "site_master")
+    return sites.join(wrong, "region_id").select("id", "region_id", "area_level_id")
+
+
+SITE_REGION_LEVEL_SQL = f"""
+WITH lv AS (SELECT id, bool_or(area_level_id IS NOT DISTINCT FROM '{DISTRICT_LEVEL}') AS is_district,
+                   min(area_level_id) AS area_level_id
+            FROM area_master WHERE id IS NOT NULL GROUP BY id)
+SELECT s.id, s.region_id, lv.area_level_id FROM site_master s JOIN lv ON lv.id = s.region_id
+WHERE NOT lv.is_district
+"""
+
+
+def area_level_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas with a parent whose level is not exactly one above their own.
+
+    Per distinct id, the level is the smallest level text among its rows and
+    the parent is resolved as in ``area_hierarchy_paths``. Levels are compared
+    as integers; a level that is not an integer makes the pair inconsistent.
+    """
+    areas = load(spark, tables_dir, "area_master")
+    links = H.parent_links(areas)
+    level = areas.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("area_level_id").alias("area_level_id"))
+    parent_level = level.select(F.col("id").alias("parent"), F.col("area_level_id").alias("parent_level_id"))
+    pairs = links.where(F.col("parent").isNotNull()).join(level, "id").join(parent_level, "parent")
+    child_n = F.col("area_level_id").try_cast("int")
+    parent_n = F.col("parent_level_id").try_cast("int")
+    consistent = F.coalesce(child_n == parent_n + F.lit(1), F.lit(False))
+    return pairs.where(~consistent).select("id", F.col("parent").alias("parent_id"), "area_level_id", "parent_level_id")
+
+
+AREA_LEVEL_CONSISTENCY_SQL = """
+WITH per AS (SELECT id, min(parent_id) AS ref, min(area_level_id) AS lvl FROM area_master WHERE id IS NOT NULL GROUP BY id),
+links AS (SELECT c.id, c.lvl, p.id AS parent, p.lvl AS plvl FROM per c JOIN per p ON p.id = c.ref WHERE c.ref <> '')
+SELECT id, parent AS parent_id, lvl AS area_level_id, plvl AS parent_level_id FROM links
+WHERE NOT coalesce(TRY_CAST(lvl AS INTEGER) = TRY_CAST(plvl AS INTEGER) + 1, false)
+"""

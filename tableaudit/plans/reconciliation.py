@@ -278,3 +278,25 @@ def approx_key_difference_counts(spark: SparkSession, tables_dir: str, lg_entrie
         F.theta_sketch_estimate(F.theta_difference("a", "b")).cast("bigint").alias("only_left_ids"),
         F.theta_sketch_estimate(F.theta_difference("b", "a")).cast("bigint").alias("only_right_ids"),
     )
+
+
+_MODE_JOIN_SQL = {"left": "LEFT JOIN", "inner": "JOIN", "right": "RIGHT JOIN", "full": "FULL JOIN"}
+
+COMPARE_CELLS_MODES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{mode}' AS mode, CASE WHEN m.__p THEN m.id ELSE r.id END AS id, {_flags_sql(AREA_PAIRS)} "
+    f"FROM (SELECT *, true AS __p FROM area_master) m {join} area_replica r ON m.id = r.id"
+    for mode, join in _MODE_JOIN_SQL.items()
+)
+
+
+def compare_cells_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The area cell comparison under each join mode, tagged by mode."""
+    a, b = _areas(spark, tables_dir)
+    parts = [
+        compare.compare_cells(a, b, "id", "id", AREA_PAIRS, mode).select(F.lit(mode).alias("mode"), "*")
+        for mode in compare.JOIN_MODES
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
