@@ -1,10 +1,10 @@
 """Configured jobs: read, check, save the evidence, count.
 
-A job makes one pass over its input per saved output: the counts are
-observed while the evidence is written (``sources.sinks.save_with_counts``),
-where a naive job would re-run the whole plan once per number. The evidence
-is read back from what was saved, so the returned rows are exactly what a
-reader of the output folder sees.
+A job computes all of its numbers in one aggregate that reads only the
+checked columns, then writes the evidence in one more pass
+(``sources.sinks.save_with_counts``), where a naive job would re-run the
+whole plan once per number. The evidence is read back from what was saved,
+so the returned rows are exactly what a reader of the output folder sees.
 
 ``run_check`` runs one check described by plain values (the same shape as
 one row of the rule catalog, or a YAML job file loaded with ``load_config``).
@@ -275,8 +275,8 @@ def rule_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every enabled catalog rule; one summary row per rule, evidence in one folder per rule.
 
     Invalid rules are reported without running and never stop the others.
-    Each valid rule is one Spark job (its counts are observed during the
-    write) and overwrites its own folder, so a rerun replaces the results.
+    Each valid rule computes its counts in one aggregate, writes its evidence
+    and overwrites its own folder, so a rerun replaces the results.
     """
     rules, tables = _catalog(spark, tables_dir)
     schemas = {t: df.columns for t, df in tables.items()}

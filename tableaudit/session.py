@@ -52,7 +52,12 @@ def stage(df: DataFrame, name: str = "stage") -> tuple[DataFrame, str]:
 
 
 def stage_observed(df: DataFrame, name: str, metrics: dict) -> tuple[DataFrame, str, dict]:
-    """``stage``, also returning aggregate ``metrics`` observed while the rows are written."""
+    """``stage``, also returning aggregate ``metrics`` observed while the rows are written.
+
+    The observation sits directly below the write, in the job's result
+    stage, whose task updates Spark applies once per partition even when
+    tasks are retried.
+    """
     spark = df.sparkSession
     path = work_path(spark, "stages", f"{name}-{uuid.uuid4().hex}")
     if metrics:

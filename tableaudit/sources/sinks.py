@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,15 +56,17 @@ def save_with_counts(
     fmt: str = "csv",
     num_files: int | None = 1,
 ) -> dict[str, int]:
-    """Save the rows of ``df`` where ``violation`` holds and return counts over ``df``.
+    """Save the rows of ``df`` where ``violation`` holds and return exact counts over ``df``.
 
-    The counts are observed while the write runs, so the check needs one
-    pass over its input instead of one per number.
+    The counts come from one aggregate, which reads only the columns the
+    counts use and aggregates partially before its single tiny shuffle;
+    then the offending rows are written. Counters observed inside a shuffle
+    stage could be applied twice when a lost executor makes Spark rerun that
+    stage, so they are not used for numbers that are reported.
     """
-    obs = Observation("counts")
-    observed = df.observe(obs, *[c.alias(k) for k, c in counts.items()])
-    save_result(observed.where(violation), path, fmt, num_files)
-    return {k: int(v) for k, v in obs.get.items()}
+    totals = df.agg(*[c.alias(k) for k, c in counts.items()]).first().asDict()
+    save_result(df.where(violation), path, fmt, num_files)
+    return {k: int(v) for k, v in totals.items()}
 
 
 def read_saved_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -91,11 +91,14 @@ def unmatched_key_stream(
 ) -> list[StreamingQuery]:
     """Append arriving rows whose key has no partner in the fixed ``reference`` table.
 
-    A stream-static anti-join: the reference keys are read per batch, the
+    A stream-static anti-join: the distinct reference keys are written once
+    when the query starts, each batch joins against that small table, the
     arriving rows are never held in state, and rows with a NULL or
     unparsable key are passed straight through.
     """
-    unmatched = compare.key_difference(rows, reference, key, reference_key, "left")
+    _, ref_key = compare.match_keys(rows, reference, key, reference_key)
+    keys = stage(reference.select(ref_key.alias(reference_key)).where(F.col(reference_key).isNotNull()).distinct(), "reference_keys")[0]
+    unmatched = compare.key_difference(rows, keys, key, reference_key, "left")
     q = _writer(unmatched, checkpoint, available_now).format("parquet").outputMode("append").start(out)
     return _run([q], available_now)
 
