@@ -30,7 +30,7 @@ from tableaudit.plans.tables import (
     DATA_TABLES,
     SITE_COLUMNS,
     load,
-    reference_rules,
+    site_rules,
     site_master_text,
     table_path,
 )
@@ -154,7 +154,7 @@ def save_result_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def save_result_many_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-row address flags saved by many parallel tasks (a header in each file), read back."""
     df = site_master_text(spark, tables_dir)
-    rules = reference_rules()[:2]
+    rules = site_rules()[:2]
     flags = df.select("id", "exported_at", *[r.violation.alias(r.name) for r in rules])
     out = work_path(spark, "save_result_many_files")
     tasks = spark.sparkContext.defaultParallelism

@@ -11,7 +11,7 @@ from tableaudit.plans.tables import (
     AREA_COLUMNS,
     SITE_COLUMNS,
     load,
-    reference_rules,
+    site_rules,
 )
 
 # Reusable SQL fragments (DuckDB dialect) for the reference statements below.
@@ -228,7 +228,7 @@ def rare_shape_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.rare_shape_rows(_sites(spark, tables_dir), "address_id", 0.01, keep=["id"])
 
 
-# --- the three reference checks at once ------------------------------------
+# --- the three site checks at once -----------------------------------------
 
 ROW_QUALITY_FLAGS_SQL = f"""
 SELECT id, exported_at, address_id IS NULL AS address_missing,
@@ -239,8 +239,8 @@ FROM site_master
 
 
 def row_quality_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every site row with one flag per reference check, in a single projection."""
-    return checks.row_flags(_sites(spark, tables_dir), reference_rules(), ["id", "exported_at"])
+    """Every site row with one flag per site check, in a single projection."""
+    return checks.row_flags(_sites(spark, tables_dir), site_rules(), ["id", "exported_at"])
 
 
 MULTI_RULE_VIOLATIONS_SQL = f"""
@@ -254,8 +254,8 @@ WHERE {_wrong_length_sql('property_type_id', 5)}
 
 
 def multi_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per site row and reference check it fails, from one pass."""
-    return checks.rule_failures(_sites(spark, tables_dir), reference_rules(), ["id", "exported_at"])
+    """One row per site row and site check it fails, from one pass."""
+    return checks.rule_failures(_sites(spark, tables_dir), site_rules(), ["id", "exported_at"])
 
 
 def _rule_count_sql(group: str, alias: str) -> str:
@@ -272,16 +272,16 @@ VIOLATIONS_BY_REGION_SQL = _rule_count_sql("region_id", "region_id")
 
 
 def violations_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows and reference-check failures per region (NULL region as one group)."""
-    return checks.rule_counts(_sites(spark, tables_dir), reference_rules(), [F.col("region_id")])
+    """Rows and site-check failures per region (NULL region as one group)."""
+    return checks.rule_counts(_sites(spark, tables_dir), site_rules(), [F.col("region_id")])
 
 
 VIOLATIONS_BY_EXPORT_DAY_SQL = _rule_count_sql("CAST(timezone('UTC', exported_at) AS DATE)", "export_day")
 
 
 def violations_by_export_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows and reference-check failures per UTC day of export; late rows count on their own day."""
-    return checks.rule_counts(_sites(spark, tables_dir), reference_rules(), [R.utc_day("exported_at").alias("export_day")])
+    """Rows and site-check failures per UTC day of export; late rows count on their own day."""
+    return checks.rule_counts(_sites(spark, tables_dir), site_rules(), [R.utc_day("exported_at").alias("export_day")])
 
 
 # --- reading a typed table as text ------------------------------------------

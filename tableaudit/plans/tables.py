@@ -1,4 +1,4 @@
-"""The site and area tables, their columns and the three reference checks."""
+"""The site and area tables, their columns and the three standard site checks."""
 
 from __future__ import annotations
 
@@ -40,7 +40,7 @@ def site_master_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(SITE_TEXT_SCHEMA).parquet(table_path(tables_dir, "site_master"))
 
 
-def reference_rules() -> list[Rule]:
+def site_rules() -> list[Rule]:
     """The three configured site checks: missing, non-numeric and wrong-length values."""
     return [
         Rule.missing("address_missing", "address_id"),

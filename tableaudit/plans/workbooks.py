@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tableaudit.functions import rules as R
 from tableaudit.operators.checks import rule_counts
 from tableaudit.plans.jobs import _save_summary
-from tableaudit.plans.tables import SITE_COLUMNS, load, reference_rules
+from tableaudit.plans.tables import SITE_COLUMNS, load, site_rules
 from tableaudit.session import materialize, work_path
 from tableaudit.sources import excel
 from tableaudit.sources.sinks import save_result, save_with_counts
@@ -59,10 +59,10 @@ def workbook_numeric_format_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def violations_by_workbook(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per workbook: readable or not, decoded records and failures of the three reference checks."""
+    """Per workbook: readable or not, decoded records and failures of the three site checks."""
     decoded = decoded_site_workbooks(spark, tables_dir)
     status = excel.file_status(decoded)
-    counts = rule_counts(excel.records(decoded, SITE_COLUMNS), reference_rules(), [F.col("file_name")])
+    counts = rule_counts(excel.records(decoded, SITE_COLUMNS), site_rules(), [F.col("file_name")])
     counts = counts.withColumnRenamed("total_rows", "record_rows")
     joined = status.join(counts, "file_name", "left")
     cols = ["record_rows", "address_missing_rows", "address_not_numeric_rows", "property_wrong_length_rows"]

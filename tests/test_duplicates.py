@@ -10,6 +10,7 @@ from tableaudit.operators import duplicates as D
 
 T0 = dt.datetime(2026, 1, 5, 0, 0)
 SCHEMA = "id string, a string, b string, ts timestamp"
+# Made-up rows for the test: repeated ids, exact copies, ties on the timestamp and NULL ids.
 ROWS = [
     ("1", "x", "p", T0),
     ("1", "x", "p", T0),

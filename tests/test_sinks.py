@@ -9,6 +9,7 @@ import pytest
 
 from tableaudit.sources import files, sinks
 
+# Made-up rows for the test: NULL, empty text, spaces, line breaks, quotes and a character above U+FFFF.
 ROWS = [
     ("a", None, dt.datetime(2026, 1, 5, 6, 47, 55, 701824)),
     ("", "", dt.datetime(2026, 1, 5, 6, 47, 55)),
