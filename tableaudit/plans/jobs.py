@@ -34,7 +34,7 @@ from tableaudit.plans.tables import (
     site_master_text,
     table_path,
 )
-from tableaudit.session import work_path
+from tableaudit.session import remove_stage, stage, work_path
 from tableaudit.sources.files import CSV_READ_OPTIONS
 from tableaudit.sources.sinks import data_files, read_saved_csv, save_result, save_with_counts
 
@@ -97,13 +97,15 @@ def key_difference_job_result(
     """Both directions of a key difference saved to ``<out>1`` and ``<out>2``, with row counts."""
     d1 = compare.key_difference(left, right, left_key, right_key, how)
     d2 = compare.key_difference(right, left, right_key, left_key, how, left_prefix="DR2_", right_prefix="DR1_")
-    n1 = save_with_counts(d1, F.lit(True), out + "1", {"only_left_rows": F.count(F.lit(1))})
-    n2 = save_with_counts(d2, F.lit(True), out + "2", {"only_right_rows": F.count(F.lit(1))})
-    summary = {**n1, **n2}
-    _save_summary(spark, summary, out + "_summary")
-    c1, c2 = d1.columns, d2.columns
+    save_result(d1, out + "1")
+    save_result(d2, out + "2")
+    # Every saved row is unmatched, so the counts are the saved rows: the
+    # joins run once, and the numbers are exactly what the folders hold.
+    c1 = d1.columns
     back1 = read_saved_csv(spark, out + "1", d1.schema).select(F.lit(1).alias("direction"), *c1)
     back2 = read_saved_csv(spark, out + "2", d2.schema).select(F.lit(2).alias("direction"), *c1)
+    summary = {"only_left_rows": back1.count(), "only_right_rows": back2.count()}
+    _save_summary(spark, summary, out + "_summary")
     return JobResult(back1.unionByName(back2), summary, [out + "1", out + "2"])
 
 
@@ -255,16 +257,19 @@ def run_check(spark: SparkSession, rule: Mapping[str, Any], tables: Mapping[str,
         both = d1.select(F.lit(1).alias("direction"), *[F.col(c).cast("string").alias(c) for c in d1.columns]).unionByName(
             d2.select(F.lit(2).alias("direction"), *[F.col(c).cast("string").alias(c) for c in d1.columns])
         )
-        n = save_with_counts(both, F.lit(True), out, {"violation_rows": F.count(F.lit(1))})
+        save_result(both, out)
+        saved = read_saved_csv(spark, out, both.schema).count()
         rows = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-        return {"total_rows": rows, "violation_rows": n["violation_rows"], "null_rows": None}
+        return {"total_rows": rows, "violation_rows": saved, "null_rows": None}
     pairs = _pairs(rule)
-    compared = compare.compare_cells(df, other, lk, rk, pairs, how)
+    # The join runs once: the comparison is staged, then counted and saved from the stage.
+    compared, staged = stage(compare.compare_cells(df, other, lk, rk, pairs, how), "compare")
     flag_cols = [l + "_diff" for l, _ in pairs]
     bad = F.lit(False)
     for c in flag_cols:
         bad = bad | ~F.col(c)
     n = save_with_counts(compared, bad, out, {"total_rows": total, "violation_rows": F.count_if(bad)})
+    remove_stage(spark, staged)
     return {**n, "null_rows": None}
 
 
