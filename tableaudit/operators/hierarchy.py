@@ -91,33 +91,33 @@ def resolve_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
 
 
-def _iterate(start: DataFrame, step, changed, max_rounds: int) -> DataFrame:
-    """Apply ``step`` until ``changed(old, new)`` is false; every round is staged."""
+def _repeat(start: DataFrame, step, rounds: int) -> DataFrame:
+    """Apply ``step`` ``rounds`` times; every round is staged and the previous one removed."""
     spark = start.sparkSession
     state, path = stage(start, "cycles")
-    for _ in range(max_rounds):
-        new, new_path = stage(step(state), "cycles")
-        more = changed(state, new)
+    for _ in range(rounds):
+        state, new_path = stage(step(state), "cycles")
         remove_stage(spark, path)
-        state, path = new, new_path
-        if not more:
-            break
+        path = new_path
     return state
 
 
 def cycles(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``(id, cycle_length, cycle_id)`` for every node that lies on a cycle.
 
-    Only unresolved nodes can lie on a cycle. Among them the parent map is a
-    function; iterating it by doubling shrinks the set of pointer targets
-    until it stops changing, and then it is exactly the set of cycle nodes.
-    A second doubling computes the smallest id on each cycle; the cycle's
-    length is the number of nodes sharing it.
+    Only the n unresolved nodes can lie on a cycle, and among them the
+    parent map is a function. After ceil(log2(n)) doublings every pointer
+    has walked at least n steps, past any tail, so the pointer targets are
+    exactly the cycle nodes. A second doubling of as many rounds carries the
+    smallest id seen along each cycle, which by then spans the whole cycle;
+    the cycle's length is the number of nodes sharing that smallest id.
     """
     resolved = resolve_roots(links, max_rounds)
     open_ids = resolved.where("cyclic").select("id")
-    if open_ids.isEmpty():
+    n = open_ids.count()
+    if n == 0:
         return links.sparkSession.createDataFrame([], "id STRING, cycle_length INT, cycle_id STRING")
+    rounds = max(1, (n - 1).bit_length())
     f0 = links.join(open_ids, "id", "left_semi").select("id", F.col("parent").alias("ptr"))
 
     def jump(f: DataFrame) -> DataFrame:
@@ -125,10 +125,7 @@ def cycles(links: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("a.id").alias("id"), F.col("b.ptr").alias("ptr")
         )
 
-    def targets_shrank(old: DataFrame, new: DataFrame) -> bool:
-        return new.select("ptr").distinct().count() != old.select("ptr").distinct().count()
-
-    f = _iterate(f0, jump, targets_shrank, max_rounds)
+    f = _repeat(f0, jump, rounds)
     on_cycle = f.select(F.col("ptr").alias("id")).distinct()
     g0 = links.join(on_cycle, "id", "left_semi").select("id", F.col("parent").alias("ptr"), F.col("id").alias("m"))
 
@@ -137,11 +134,7 @@ def cycles(links: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("a.id").alias("id"), F.col("b.ptr").alias("ptr"), F.least(F.col("a.m"), F.col("b.m")).alias("m")
         )
 
-    def minimum_moved(old: DataFrame, new: DataFrame) -> bool:
-        moved = new.alias("n").join(old.alias("o"), "id").where(F.col("n.m") != F.col("o.m"))
-        return not moved.isEmpty()
-
-    g = _iterate(g0, min_step, minimum_moved, max_rounds)
+    g = _repeat(g0, min_step, rounds)
     sizes = g.groupBy(F.col("m").alias("cycle_id")).agg(F.count(F.lit(1)).cast("int").alias("cycle_length"))
     return g.select("id", F.col("m").alias("cycle_id")).join(sizes, "cycle_id").select("id", "cycle_length", "cycle_id")
 
