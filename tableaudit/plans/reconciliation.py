@@ -197,25 +197,36 @@ def mismatch_rate_by_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replica_drift_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region: site rows, rows the downstream system lacks, and matched rows whose values differ.
 
-    Every record-system row gets a row number from its position in the scan,
-    so a row with several partners is counted once; the join carries only
-    that number, the key and the compared columns.
+    Identical record-system rows behave identically, so they are first
+    collapsed to one row with its multiplicity. Each distinct row is joined
+    with its partners, reduced to "has a partner" and "some partner
+    differs", and counted back with its multiplicity; a row with several
+    partners is therefore counted once. Everything is a deterministic
+    function of the data, so a recomputed task gives the same answer.
     """
     m, r = _sites(spark, tables_dir)
-    numbered = m.withColumn("__row", F.monotonically_increasing_id())
-    j = compare.joined_pairs(numbered, r, "id", "id", [("__row", "id"), ("region_id", "region_id"), *SITE_PAIRS], "left")
+    row_cols = m.columns
+    lk, rk = compare.match_keys(m, r, "id", "id")
+    distinct_rows = m.groupBy(*row_cols).agg(F.count(F.lit(1)).alias("__n")).withColumn("__k", lk)
+    partners = r.select(
+        rk.alias("__k"), F.lit(True).alias("__rp"), *[F.col(c).alias(f"__r_{c}") for c in SITE_VALUE_COLUMNS]
+    ).where(F.col("__k").isNotNull())
+    joined = distinct_rows.where(F.col("__k").isNotNull()).join(partners, "__k", "left")
     differs = F.lit(False)
-    for i in range(2, 2 + len(SITE_PAIRS)):
-        differs = differs | ~R.null_safe_equal(F.col(f"__l{i}"), F.col(f"__r{i}"))
-    per_row = j.groupBy(F.col("__l0").alias("__row")).agg(
-        F.first("__l1").alias("region_id"),
-        F.max(F.col("__rp").isNotNull()).alias("matched"),
-        F.max(F.col("__rp").isNotNull() & differs).alias("differs"),
+    for c in SITE_VALUE_COLUMNS:
+        differs = differs | ~R.null_safe_equal(F.col(c), F.col(f"__r_{c}"))
+    matched = F.col("__rp").isNotNull()
+    per_row = joined.groupBy(*row_cols, "__n").agg(
+        F.max(matched).alias("__matched"), F.max(matched & differs).alias("__differs")
+    )
+    unkeyed = distinct_rows.where(F.col("__k").isNull()).select(
+        *row_cols, "__n", F.lit(False).alias("__matched"), F.lit(False).alias("__differs")
     )
-    return per_row.groupBy("region_id").agg(
-        F.count(F.lit(1)).alias("master_rows"),
-        F.count_if(~F.col("matched")).alias("missing_rows"),
-        F.count_if(F.col("differs")).alias("differing_rows"),
+    n = F.col("__n")
+    return per_row.unionByName(unkeyed).groupBy("region_id").agg(
+        F.sum(n).cast("bigint").alias("master_rows"),
+        F.coalesce(F.sum(F.when(~F.col("__matched"), n)), F.lit(0)).cast("bigint").alias("missing_rows"),
+        F.coalesce(F.sum(F.when(F.col("__differs"), n)), F.lit(0)).cast("bigint").alias("differing_rows"),
     )
 
 
