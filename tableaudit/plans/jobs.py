@@ -35,7 +35,7 @@ from tableaudit.plans.tables import (
     table_path,
 )
 from tableaudit.session import remove_stage, stage, work_path
-from tableaudit.sources.files import CSV_READ_OPTIONS
+from tableaudit.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
 from tableaudit.sources.sinks import data_files, read_saved_csv, save_result, save_with_counts
 
 CHECK_KINDS = ("null", "numeric", "length", "key_difference", "compare")
@@ -276,25 +276,73 @@ def run_check(spark: SparkSession, rule: Mapping[str, Any], tables: Mapping[str,
 RULE_SUMMARY_SCHEMA = "rule_id BIGINT, check_kind STRING, status STRING, total_rows BIGINT, violation_rows BIGINT, null_rows BIGINT"
 
 
+ONE_TABLE_KINDS = ("null", "numeric", "length")
+
+
+def _violation(rule: Mapping[str, Any]):
+    col = F.col(rule["column_name"])
+    if rule["check_kind"] == "null":
+        return R.missing(col)
+    if rule["check_kind"] == "numeric":
+        return R.not_numeric(col)
+    return R.wrong_length(col, int(rule["length"]))
+
+
+def run_table_rules(spark: SparkSession, df: DataFrame, rules: Sequence[Mapping[str, Any]], out: str) -> dict[int, dict[str, Any]]:
+    """Run several one-table rules over one table in two passes, whatever their number.
+
+    One aggregate computes every rule's counts. One write emits each
+    offending row once per rule it fails, partitioned by ``rule_id``, so
+    every rule's evidence lands in its own folder ``<out>/rule_id=<id>``;
+    the write replaces ``out`` as a whole.
+    """
+    aggs = [F.count(F.lit(1)).alias("total_rows")]
+    for rule in rules:
+        i = rule["rule_id"]
+        aggs.append(F.count_if(_violation(rule)).alias(f"v{i}"))
+        if rule["check_kind"] == "numeric":
+            aggs.append(F.count_if(F.col(rule["column_name"]).isNull()).alias(f"n{i}"))
+    totals = df.agg(*aggs).first().asDict()
+    failed = F.filter(F.array(*[F.when(_violation(r), F.lit(r["rule_id"])) for r in rules]), lambda x: x.isNotNull())
+    evidence = df.select("*", F.explode(failed).alias("rule_id"))
+    evidence.write.mode("overwrite").partitionBy("rule_id").options(**CSV_WRITE_OPTIONS).csv(out)
+    return {
+        r["rule_id"]: {
+            "total_rows": totals["total_rows"],
+            "violation_rows": totals[f"v{r['rule_id']}"],
+            "null_rows": totals.get(f"n{r['rule_id']}"),
+        }
+        for r in rules
+    }
+
+
 def rule_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every enabled catalog rule; one summary row per rule, evidence in one folder per rule.
 
     Invalid rules are reported without running and never stop the others.
-    Each valid rule computes its counts in one aggregate, writes its evidence
-    and overwrites its own folder, so a rerun replaces the results.
+    One-table rules are batched per table (two passes over the table for
+    all of its rules); each two-table rule is its own join. Every output is
+    overwritten, so a rerun replaces the previous results.
     """
     rules, tables = _catalog(spark, tables_dir)
     schemas = {t: df.columns for t, df in tables.items()}
     base = work_path(spark, "rule_catalog_job")
+    enabled = [r for r in rules if r.get("enabled")]
+    valid = [r for r in enabled if not validate_rule(r, schemas)]
+    results: dict[int, dict[str, Any]] = {}
+    for table in sorted({r["table_name"] for r in valid if r["check_kind"] in ONE_TABLE_KINDS}):
+        batch = [r for r in valid if r["table_name"] == table and r["check_kind"] in ONE_TABLE_KINDS]
+        results.update(run_table_rules(spark, tables[table], batch, f"{base}/table={table}"))
+    for rule in valid:
+        if rule["check_kind"] not in ONE_TABLE_KINDS:
+            results[rule["rule_id"]] = run_check(spark, rule, tables, f"{base}/rule_id={rule['rule_id']}")
     rows = []
-    for rule in rules:
-        if not rule.get("enabled"):
-            continue
-        if validate_rule(rule, schemas):
+    for rule in enabled:
+        n = results.get(rule["rule_id"])
+        if n is None:
             rows.append((rule["rule_id"], rule["check_kind"], "invalid", None, None, None))
-            continue
-        n = run_check(spark, rule, tables, f"{base}/rule_{rule['rule_id']}")
-        rows.append((rule["rule_id"], rule["check_kind"], "ok", n["total_rows"], n["violation_rows"], n["null_rows"]))
+        else:
+            rows.append((rule["rule_id"], rule["check_kind"], "ok", n["total_rows"], n["violation_rows"], n["null_rows"]))
     report = spark.createDataFrame(rows, RULE_SUMMARY_SCHEMA)
     report.write.mode("overwrite").json(f"{base}/_report")
     return report

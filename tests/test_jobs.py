@@ -112,3 +112,19 @@ def test_five_configured_scenarios_in_one_session(spark, tables_dir, scratch):
     df = spark.read.parquet(sites["path"])
     assert seen[0] == df.where(F.col("address_id").isNull()).count()
     assert seen[2] == df.where(R.wrong_length(F.col("property_type_id"), 5)).count()
+
+
+def test_table_rules_share_passes(spark, tables_dir, scratch):
+    df = spark.read.parquet(os.path.join(tables_dir, "site_master.parquet"))
+    rules = [
+        {"rule_id": 1, "check_kind": "null", "column_name": "address_id"},
+        {"rule_id": 2, "check_kind": "numeric", "column_name": "address_id"},
+        {"rule_id": 3, "check_kind": "length", "column_name": "property_type_id", "length": 5},
+    ]
+    got = jobs.run_table_rules(spark, df, rules, f"{scratch}/t")
+    c = F.col("address_id")
+    assert got[1]["violation_rows"] == df.where(c.isNull()).count()
+    assert got[2] == {"total_rows": df.count(), "violation_rows": df.where(R.not_numeric(c)).count(), "null_rows": df.where(c.isNull()).count()}
+    for i in (1, 2, 3):
+        saved = spark.read.options(header="true", multiLine="true").csv(f"{scratch}/t/rule_id={i}")
+        assert saved.count() == got[i]["violation_rows"]
