@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableaudit.session import remove_stage, stage, stage_observed
+from tableaudit.session import remove_stage, stage
 
 
 def parent_links(df: DataFrame, id_col: str = "id", parent_col: str = "parent_id") -> DataFrame:
@@ -64,8 +64,7 @@ def resolve_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     self-parents included) gets NULL root and depth and ``cyclic`` true.
     """
     spark = links.sparkSession
-    done_rows = {"done": F.count_if(F.col("done"))}
-    state, path, seen = stage_observed(
+    state, path = stage(
         links.select(
             "id",
             F.coalesce("parent", "id").alias("ptr"),
@@ -73,16 +72,16 @@ def resolve_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("parent").isNull().alias("done"),
         ),
         "hierarchy",
-        done_rows,
     )
-    done = seen["done"]
+    done = state.where("done").count()
     for _ in range(max_rounds):
-        state, new_path, seen = stage_observed(_double(state), "hierarchy", done_rows)
+        state, new_path = stage(_double(state), "hierarchy")
         remove_stage(spark, path)
         path = new_path
-        if seen["done"] == done:
+        now = state.where("done").count()
+        if now == done:
             break
-        done = seen["done"]
+        done = now
     return state.select(
         "id",
         F.when(F.col("done"), F.col("ptr")).alias("root_id"),
