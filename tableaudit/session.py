@@ -7,8 +7,10 @@ gets a private temporary folder; on a cluster the setting is required.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,3 +76,36 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     table = materialize(df)
     n = table.count()
     return F.broadcast(table) if n <= max_rows else table
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tableaudit`` importable by Python workers (once per application).
+
+    Work that runs Python on executors (the workbook decoder) refers to this
+    package's functions. When the package is not installed on the workers,
+    a zip of it is written to the shared work folder and added with
+    ``addPyFile``. On a work folder that is not a filesystem path (an object
+    store), the package must be installed on the executors instead.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    target = work_path(spark, "python", sc.applicationId)
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        _SHIPPED.add(sc.applicationId)
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "tableaudit.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for root, _dirs, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tableaudit.functions import rules as R
 from tableaudit.operators import compare
 from tableaudit.operators.duplicates import latest_rows
-from tableaudit.session import remove_stage, stage
+from tableaudit.session import remove_stage, ship_package, stage
 from tableaudit.sources import excel
 
 
@@ -176,6 +176,7 @@ def ingest_workbooks(
     committed batch. ``out`` holds status and record rows; read it with
     ``sources.excel.records`` and ``sources.excel.quarantine``.
     """
+    ship_package(spark)
     files = (
         spark.readStream.format("binaryFile")
         .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
