@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tableaudit.functions import rules as R
 from tableaudit.operators import checks, profile
 from tableaudit.plans.tables import (
-    AREA_COLUMNS,
     SITE_COLUMNS,
     load,
     site_rules,
