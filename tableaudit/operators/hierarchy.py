@@ -57,12 +57,8 @@ def _double(state: DataFrame) -> DataFrame:
     return state.where(F.col("done")).unionByName(stepped)
 
 
-def resolve_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(id, root_id, depth, cyclic)`` for every node of ``parent_links``.
-
-    A node whose chain of parents never ends (a cycle, or a path into one,
-    self-parents included) gets NULL root and depth and ``cyclic`` true.
-    """
+def _resolve(links: DataFrame, max_rounds: int) -> DataFrame:
+    """Pointer-doubling state ``(id, ptr, dist, done)`` after the last useful round, staged."""
     spark = links.sparkSession
     state, path = stage(
         links.select(
@@ -82,6 +78,10 @@ def resolve_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
         if now == done:
             break
         done = now
+    return state
+
+
+def _paths(state: DataFrame) -> DataFrame:
     return state.select(
         "id",
         F.when(F.col("done"), F.col("ptr")).alias("root_id"),
@@ -90,6 +90,15 @@ def resolve_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
 
 
+def resolve_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """``(id, root_id, depth, cyclic)`` for every node of ``parent_links``.
+
+    A node whose chain of parents never ends (a cycle, or a path into one,
+    self-parents included) gets NULL root and depth and ``cyclic`` true.
+    """
+    return _paths(_resolve(links, max_rounds))
+
+
 def _repeat(start: DataFrame, step, rounds: int) -> DataFrame:
     """Apply ``step`` ``rounds`` times; every round is staged and the previous one removed."""
     spark = start.sparkSession
@@ -105,19 +114,24 @@ def cycles(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``(id, cycle_length, cycle_id)`` for every node that lies on a cycle.
 
     Only the n unresolved nodes can lie on a cycle, and among them the
-    parent map is a function. After ceil(log2(n)) doublings every pointer
+    parent map is a function. Root resolution has already doubled their
+    pointers k times; after ceil(log2(n)) doublings in all, every pointer
     has walked at least n steps, past any tail, so the pointer targets are
-    exactly the cycle nodes. A second doubling of as many rounds carries the
-    smallest id seen along each cycle, which by then spans the whole cycle;
-    the cycle's length is the number of nodes sharing that smallest id.
+    exactly the cycle nodes. A second doubling, ceil(log2(c)) rounds for c
+    cycle nodes, carries the smallest id seen along each cycle, which by
+    then spans the whole cycle; the cycle's length is the number of nodes
+    sharing that smallest id.
     """
-    resolved = resolve_roots(links, max_rounds)
-    open_ids = resolved.where("cyclic").select("id")
-    n = open_ids.count()
-    if n == 0:
+    state = _resolve(links, max_rounds)
+    # Unresolved pointers have all walked the same 2^k steps already.
+    f0 = state.where(~F.col("done")).select("id", "ptr", "dist")
+    first = f0.first()
+    if first is None:
         return links.sparkSession.createDataFrame([], "id STRING, cycle_length INT, cycle_id STRING")
-    rounds = max(1, (n - 1).bit_length())
-    f0 = links.join(open_ids, "id", "left_semi").select("id", F.col("parent").alias("ptr"))
+    n = f0.count()
+    walked = int(first["dist"]).bit_length() - 1
+    rounds = max(0, (n - 1).bit_length() - walked)
+    f0 = f0.drop("dist")
 
     def jump(f: DataFrame) -> DataFrame:
         return f.alias("a").join(f.alias("b"), F.col("a.ptr") == F.col("b.id")).select(
@@ -133,7 +147,7 @@ def cycles(links: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("a.id").alias("id"), F.col("b.ptr").alias("ptr"), F.least(F.col("a.m"), F.col("b.m")).alias("m")
         )
 
-    g = _repeat(g0, min_step, rounds)
+    g = _repeat(g0, min_step, max(1, (on_cycle.count() - 1).bit_length()))
     sizes = g.groupBy(F.col("m").alias("cycle_id")).agg(F.count(F.lit(1)).cast("int").alias("cycle_length"))
     return g.select("id", F.col("m").alias("cycle_id")).join(sizes, "cycle_id").select("id", "cycle_length", "cycle_id")
 
