@@ -136,3 +136,42 @@ def sample_share(df: DataFrame, predicate, fraction: float, seed: int = 17) -> D
         F.count(F.lit(1)).alias("sampled_rows"),
         (F.count_if(predicate) / F.greatest(F.count(F.lit(1)), F.lit(1))).cast("double").alias("violation_share"),
     )
+
+
+def location_outliers(
+    points: DataFrame, group: str, x: str, y: str, threshold: float = 6.0, min_points: int = 5
+) -> DataFrame:
+    """Score each point by its distance from its group's robust centre.
+
+    The model of a group is the median of each coordinate and its spread,
+    the interquartile range scaled to a standard deviation (with a small
+    floor), learned with approximate quantiles that aggregate partially, so
+    a group holding most points costs no more than any other. The score is
+    the scaled distance from the median; a point is an outlier above
+    ``threshold``. Groups with fewer than ``min_points`` points get no model
+    and no verdict (NULL). The model, one row per group, is joined back by
+    broadcast once its size is checked.
+    """
+    q = [0.25, 0.5, 0.75]
+    model = points.groupBy(group).agg(
+        F.count(F.lit(1)).alias("points"),
+        F.percentile_approx(x, q, 10_000).alias("qx"),
+        F.percentile_approx(y, q, 10_000).alias("qy"),
+    ).select(
+        F.col(group).alias("__g"),
+        "points",
+        F.col("qx")[1].alias("center_x"),
+        F.col("qy")[1].alias("center_y"),
+        F.greatest((F.col("qx")[2] - F.col("qx")[0]) / F.lit(1.349), F.lit(1e-3)).alias("spread_x"),
+        F.greatest((F.col("qy")[2] - F.col("qy")[0]) / F.lit(1.349), F.lit(1e-3)).alias("spread_y"),
+    )
+    model = broadcast_if_small(model)
+    scored = points.join(model, points[group].eqNullSafe(model["__g"]), "left").drop("__g")
+    score = F.sqrt(
+        F.pow((F.col(x) - F.col("center_x")) / F.col("spread_x"), 2)
+        + F.pow((F.col(y) - F.col("center_y")) / F.col("spread_y"), 2)
+    )
+    has_model = F.col("points") >= min_points
+    return scored.withColumn("score", F.when(has_model, score)).withColumn(
+        "is_outlier", F.when(has_model, F.col("score") > F.lit(threshold))
+    ).drop("points", "spread_x", "spread_y")

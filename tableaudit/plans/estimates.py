@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tableaudit.functions import rules as R
 from tableaudit.operators import profile
 from tableaudit.plans.tables import DATA_TABLES, SITE_COLUMNS, load
-from tableaudit.session import broadcast_if_small
 
 
 def approx_distinct_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,49 +54,16 @@ def coordinate_outliers(
 ) -> DataFrame:
     """Sites whose coordinates lie far from the other sites of their region.
 
-    The model of a region is its median position and the spread of its sites
-    (interquartile range scaled to a standard deviation, with a small floor),
-    learned with approximate quantiles that aggregate partially. A site's
-    score is its scaled distance from the median; it is an outlier above
-    ``threshold``. Regions with fewer than ``min_sites`` valid positions get
-    no model and no verdict. Rows whose coordinates fail the numeric format
-    are left to the format checks.
+    Each region's location is learned as a robust centre and spread
+    (``operators.profile.location_outliers``). Rows whose coordinates fail
+    the numeric format are left to the format checks.
     """
     df = load(spark, tables_dir, "site_master")
     x, y = F.col("coordinate_x"), F.col("coordinate_y")
     pos = df.where(R.is_numeric_text(x) & R.is_numeric_text(y)).select(
-        "id", "region_id", x.cast("double").alias("x"), y.cast("double").alias("y")
-    )
-    q = [0.25, 0.5, 0.75]
-    model = pos.groupBy("region_id").agg(
-        F.count(F.lit(1)).alias("sites"),
-        F.percentile_approx("x", q, 10_000).alias("qx"),
-        F.percentile_approx("y", q, 10_000).alias("qy"),
-    ).select(
-        "region_id",
-        "sites",
-        F.col("qx")[1].alias("center_x"),
-        F.col("qy")[1].alias("center_y"),
-        F.greatest((F.col("qx")[2] - F.col("qx")[0]) / F.lit(1.349), F.lit(1e-3)).alias("spread_x"),
-        F.greatest((F.col("qy")[2] - F.col("qy")[0]) / F.lit(1.349), F.lit(1e-3)).alias("spread_y"),
-    )
-    model = broadcast_if_small(model)
-    scored = pos.join(model, pos["region_id"].eqNullSafe(model["region_id"]), "left").drop(model["region_id"])
-    score = F.sqrt(
-        F.pow((F.col("x") - F.col("center_x")) / F.col("spread_x"), 2)
-        + F.pow((F.col("y") - F.col("center_y")) / F.col("spread_y"), 2)
-    )
-    has_model = F.col("sites") >= min_sites
-    return scored.select(
-        "id",
-        "region_id",
-        F.col("x").alias("longitude"),
-        F.col("y").alias("latitude"),
-        "center_x",
-        "center_y",
-        F.when(has_model, score).alias("score"),
-        F.when(has_model, score > F.lit(threshold)).alias("is_outlier"),
+        "id", "region_id", x.cast("double").alias("longitude"), y.cast("double").alias("latitude")
     )
+    return profile.location_outliers(pos, "region_id", "longitude", "latitude", threshold, min_sites)
 
 
 def format_rule_suggestion(

@@ -64,3 +64,18 @@ def test_format_rules_are_supported(spark, tables_dir):
     assert rules and all(r["support"] >= 0.95 for r in rules)
     kinds = {(r["column_name"], r["check_kind"]) for r in rules}
     assert ("code", "length") in kinds
+
+
+def test_planted_outlier(spark):
+    from tableaudit.operators import profile
+
+    # Made-up positions: two tight groups, one far point planted in group "a", and a group too small to model.
+    rows = [("a", 100.0 + i * 0.01, 30.0 + (i % 5) * 0.01) for i in range(40)]
+    rows += [("a", 120.0, 50.0), ("b", 10.0, 10.0), ("b", 10.01, 10.02)]
+    rows += [(None, 50.0 + i * 0.01, 20.0) for i in range(10)]
+    df = spark.createDataFrame([(str(i), *r) for i, r in enumerate(rows)], "id string, g string, x double, y double")
+    out = {r["id"]: (r["is_outlier"], r["score"]) for r in profile.location_outliers(df, "g", "x", "y").collect()}
+    flagged = {i for i, (o, _) in out.items() if o}
+    assert flagged == {"40"}
+    assert out["41"] == (None, None) and out["42"] == (None, None)
+    assert out["43"][0] is False
