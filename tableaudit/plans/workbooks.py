@@ -71,3 +71,8 @@ def violations_by_workbook(spark: SparkSession, tables_dir: str) -> DataFrame:
         "readable",
         *[F.when(F.col("readable"), F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c) for c in cols],
     )
+
+
+def workbook_cell_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site export workbook and column: how many cells are numbers, text or missing."""
+    return excel.cell_kind_profile(decoded_site_workbooks(spark, tables_dir), SITE_COLUMNS)

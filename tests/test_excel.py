@@ -107,3 +107,13 @@ def test_inferred_types(spark):
 def test_decode_single_workbook_directly():
     rows = list(excel.decode_workbook(workbook([HEADER, [1, "a"], [], [2, None, None, "z"]]), 4))
     assert rows == [(2, ["1", "a", None, None], "is--"), (3, [None] * 4, "----"), (4, ["2", None, None, "z"], "i--s")]
+
+
+def test_cell_kind_profile(spark):
+    decoded = excel.decode_workbooks(_files(spark), NAMES, partitions=2)
+    got = {(r["file_name"], r["column_name"]): (r["number_cells"], r["text_cells"], r["missing_cells"]) for r in excel.cell_kind_profile(decoded, NAMES).collect()}
+    assert got[("a.xlsx", "id")] == (2, 0, 1)
+    assert got[("a.xlsx", "code")] == (0, 3, 0)
+    assert got[("a.xlsx", "x")] == (2, 0, 1)
+    assert got[("b.xlsx", "flag")] == (0, 1, 0)
+    assert not any(f == "c.xlsx" for f, _ in got)
