@@ -175,3 +175,41 @@ def location_outliers(
     return scored.withColumn("score", F.when(has_model, score)).withColumn(
         "is_outlier", F.when(has_model, F.col("score") > F.lit(threshold))
     ).drop("points", "spread_x", "spread_y")
+
+
+def suggest_format_rules(df: DataFrame, columns: Sequence[str], table_name: str, support: float = 0.95) -> DataFrame:
+    """Proposed ``length`` and ``numeric`` rules for text columns, shaped like catalog entries.
+
+    Three grouped counts over the unpivoted cells (per column and length,
+    per column and shape, per column), each aggregated before its shuffle:
+    a ``length`` rule when one UTF-16 length covers at least ``support`` of
+    the present values, a ``numeric`` rule when that share passes the
+    numeric format. Each proposal carries its support and the column's
+    dominant shape, so a reviewer can judge it.
+    """
+    cells = unpivot_values(df, columns).where(F.col("value").isNotNull())
+    v = F.col("value")
+    lengths = cells.groupBy("column_name", R.text_length(v).alias("length")).agg(F.count(F.lit(1)).alias("n"))
+    shapes = cells.groupBy("column_name", R.value_shape(v).alias("shape")).agg(F.count(F.lit(1)).alias("n"))
+    per_col = cells.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("present"), F.count_if(R.is_numeric_text(v)).alias("numeric")
+    )
+    top_len = lengths.groupBy("column_name").agg(F.max(F.struct("n", "length")).alias("t"))
+    top_shape = shapes.groupBy("column_name").agg(F.max(F.struct("n", "shape")).alias("s"))
+    stats = per_col.join(top_len, "column_name").join(top_shape, "column_name")
+    common = [F.lit(table_name).alias("table_name"), "column_name"]
+    length_rule = stats.select(
+        *common,
+        F.lit("length").alias("check_kind"),
+        F.col("t.length").alias("length"),
+        (F.col("t.n") / F.col("present")).alias("support"),
+        F.col("s.shape").alias("dominant_shape"),
+    )
+    numeric_rule = stats.select(
+        *common,
+        F.lit("numeric").alias("check_kind"),
+        F.lit(None).cast("int").alias("length"),
+        (F.col("numeric") / F.col("present")).alias("support"),
+        F.col("s.shape").alias("dominant_shape"),
+    )
+    return length_rule.unionByName(numeric_rule).where(F.col("support") >= support)

@@ -305,7 +305,13 @@ def run_table_rules(spark: SparkSession, df: DataFrame, rules: Sequence[Mapping[
     totals = df.agg(*aggs).first().asDict()
     failed = F.filter(F.array(*[F.when(_violation(r), F.lit(r["rule_id"])) for r in rules]), lambda x: x.isNotNull())
     evidence = df.select("*", F.explode(failed).alias("rule_id"))
-    evidence.write.mode("overwrite").partitionBy("rule_id").options(**CSV_WRITE_OPTIONS).csv(out)
+    (
+        evidence.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("rule_id")
+        .options(**CSV_WRITE_OPTIONS)
+        .csv(out)
+    )
     return {
         r["rule_id"]: {
             "total_rows": totals["total_rows"],

@@ -79,3 +79,13 @@ def test_planted_outlier(spark):
     assert flagged == {"40"}
     assert out["41"] == (None, None) and out["42"] == (None, None)
     assert out["43"][0] is False
+
+
+def test_suggested_rules_on_small_rows(spark):
+    from tableaudit.operators import profile
+
+    # Made-up codes: "c" is always 5 digits, "d" is 3 letters in 19 of 20 rows, "e" is mixed.
+    rows = [(f"{10000 + i}", "abc" if i else "toolong", "x" if i % 2 else "12") for i in range(20)]
+    df = spark.createDataFrame(rows, "c string, d string, e string")
+    got = {(r["column_name"], r["check_kind"]): (r["length"], r["support"], r["dominant_shape"]) for r in profile.suggest_format_rules(df, ["c", "d", "e"], "t").collect()}
+    assert got == {("c", "length"): (5, 1.0, "99999"), ("c", "numeric"): (None, 1.0, "99999"), ("d", "length"): (3, 0.95, "AAA")}
