@@ -2,6 +2,7 @@
 
 from tableaudit.functions.rules import (
     NUMERIC_PATTERN,
+    column,
     has_length,
     integer_key,
     is_numeric_text,
@@ -16,6 +17,7 @@ from tableaudit.functions.rules import (
 
 __all__ = [
     "NUMERIC_PATTERN",
+    "column",
     "has_length",
     "integer_key",
     "is_numeric_text",

@@ -31,8 +31,13 @@ _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 MICROS_PER_DAY = 86_400_000_000
 
 
+def column(name: str) -> Column:
+    """The column called ``name``, quoted, so dots and spaces in spreadsheet headers are safe."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+    return column(c) if isinstance(c, str) else c
 
 
 def is_numeric_text(c: str | Column, pattern: str = NUMERIC_PATTERN) -> Column:

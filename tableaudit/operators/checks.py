@@ -28,17 +28,17 @@ class Rule:
 
     @classmethod
     def missing(cls, name: str, column: str) -> Rule:
-        return cls(name, column, R.missing(F.col(column)))
+        return cls(name, column, R.missing(R.column(column)))
 
     @classmethod
     def not_numeric(cls, name: str, column: str, pattern: str = R.NUMERIC_PATTERN) -> Rule:
-        return cls(name, column, R.not_numeric(F.col(column), pattern))
+        return cls(name, column, R.not_numeric(R.column(column), pattern))
 
     @classmethod
     def wrong_length(
         cls, name: str, column: str, n: int, unit: str = "utf16", nulls: str = "violation"
     ) -> Rule:
-        return cls(name, column, R.wrong_length(F.col(column), n, unit, nulls))
+        return cls(name, column, R.wrong_length(R.column(column), n, unit, nulls))
 
 
 def _require(df: DataFrame, *columns: str) -> None:
@@ -55,19 +55,19 @@ def violations(df: DataFrame, predicate: Column) -> DataFrame:
 def null_rows(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` is SQL NULL; '' and blanks are values."""
     _require(df, column)
-    return violations(df, R.missing(F.col(column)))
+    return violations(df, R.missing(R.column(column)))
 
 
 def non_null_rows(df: DataFrame, column: str) -> DataFrame:
     """Rows that have a value in ``column`` ('' included)."""
     _require(df, column)
-    return df.where(F.col(column).isNotNull())
+    return df.where(R.column(column).isNotNull())
 
 
 def non_numeric_rows(df: DataFrame, column: str, pattern: str = R.NUMERIC_PATTERN) -> DataFrame:
     """Rows whose ``column`` is present and not in the numeric format."""
     _require(df, column)
-    return violations(df, R.not_numeric(F.col(column), pattern))
+    return violations(df, R.not_numeric(R.column(column), pattern))
 
 
 def wrong_length_rows(
@@ -75,7 +75,7 @@ def wrong_length_rows(
 ) -> DataFrame:
     """Rows whose ``column`` is not exactly ``n`` long (NULL counts unless skipped)."""
     _require(df, column)
-    return violations(df, R.wrong_length(F.col(column), n, unit, nulls))
+    return violations(df, R.wrong_length(R.column(column), n, unit, nulls))
 
 
 def null_summary(df: DataFrame, column: str) -> DataFrame:
@@ -83,14 +83,14 @@ def null_summary(df: DataFrame, column: str) -> DataFrame:
     _require(df, column)
     return df.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(R.missing(F.col(column))).alias("violation_rows"),
+        F.count_if(R.missing(R.column(column))).alias("violation_rows"),
     )
 
 
 def numeric_summary(df: DataFrame, column: str, pattern: str = R.NUMERIC_PATTERN) -> DataFrame:
     """One row: ``total_rows``, ``null_rows`` and ``violation_rows``."""
     _require(df, column)
-    c = F.col(column)
+    c = R.column(column)
     return df.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(c.isNull()).alias("null_rows"),
@@ -103,7 +103,7 @@ def length_summary(
 ) -> DataFrame:
     """One row: ``violation_rows`` of the length rule."""
     _require(df, column)
-    return df.agg(F.count_if(R.wrong_length(F.col(column), n, unit, nulls)).alias("violation_rows"))
+    return df.agg(F.count_if(R.wrong_length(R.column(column), n, unit, nulls)).alias("violation_rows"))
 
 
 def table_shape(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -135,7 +135,7 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence[str | Column] | None
 
 def row_flags(df: DataFrame, rules: Iterable[Rule], keep: Sequence[str]) -> DataFrame:
     """``keep`` columns plus one never-NULL flag per rule, in one projection."""
-    return df.select(*[F.col(k) for k in keep], *[r.violation.alias(r.name) for r in rules])
+    return df.select(*[R.column(k) for k in keep], *[r.violation.alias(r.name) for r in rules])
 
 
 def rule_failures(df: DataFrame, rules: Iterable[Rule], keep: Sequence[str]) -> DataFrame:
@@ -150,14 +150,14 @@ def rule_failures(df: DataFrame, rules: Iterable[Rule], keep: Sequence[str]) ->
             F.struct(
                 F.lit(r.name).alias("rule"),
                 r.violation.alias("failed"),
-                F.col(r.column).cast("string").alias("value"),
+                R.column(r.column).cast("string").alias("value"),
             )
             for r in rules
         ]
     )
     failed = F.filter(tagged, lambda x: x["failed"])
-    return df.select(*[F.col(k) for k in keep], F.inline(failed)).select(
-        "rule", *keep, "value"
+    return df.select(*[R.column(k) for k in keep], F.inline(failed)).select(
+        "rule", *[R.column(k) for k in keep], "value"
     )
 
 

@@ -43,7 +43,7 @@ def _dtype(df: DataFrame, name: str) -> T.DataType:
 def match_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> tuple[Column, Column]:
     """Expressions under which the two keys are compared for equality."""
     lt, rt = _dtype(left, left_key), _dtype(right, right_key)
-    lk, rk = F.col(left_key), F.col(right_key)
+    lk, rk = R.column(left_key), R.column(right_key)
     if lt == rt:
         return lk, rk
     integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -123,8 +123,8 @@ def key_difference(
     def shape(df: DataFrame, lvalue: Column) -> DataFrame:
         return df.select(lvalue.cast(ltype).alias(lname), F.lit(None).cast(rtype).alias(rname))
 
-    left_rows = shape(unmatched_rows(left, right, left_key, right_key), F.col(left_key))
-    right_rows = shape(right.where(F.col(right_key).isNull()), F.lit(None))
+    left_rows = shape(unmatched_rows(left, right, left_key, right_key), R.column(left_key))
+    right_rows = shape(right.where(R.column(right_key).isNull()), F.lit(None))
     if how == "left":
         return left_rows
     if how == "inner":
@@ -188,7 +188,7 @@ def _check_pairs(left: DataFrame, right: DataFrame, pairs: Sequence[Pair], suffi
 def _comparable(left: DataFrame, right: DataFrame, lc: str, rc: str) -> tuple[Column, Column]:
     """Compare natively, unless exactly one side is text: then both as text."""
     lt, rt = _dtype(left, lc), _dtype(right, rc)
-    l, r = F.col(lc), F.col(rc)
+    l, r = R.column(lc), R.column(rc)
     if lt != rt and (isinstance(lt, T.StringType) or isinstance(rt, T.StringType)):
         return l.cast("string"), r.cast("string")
     return l, r
@@ -216,8 +216,8 @@ def joined_pairs(
         lv, rv = _comparable(left, right, lc, rc)
         lcols.append(lv.alias(f"__l{i}"))
         rcols.append(rv.alias(f"__r{i}"))
-    L = left.select(lk.alias("__k"), F.lit(True).alias("__lp"), F.col(left_key).alias("__lid"), *lcols)
-    Rt = right.select(rk.alias("__k"), F.lit(True).alias("__rp"), F.col(right_key).alias("__rid"), *rcols)
+    L = left.select(lk.alias("__k"), F.lit(True).alias("__lp"), R.column(left_key).alias("__lid"), *lcols)
+    Rt = right.select(rk.alias("__k"), F.lit(True).alias("__rp"), R.column(right_key).alias("__rid"), *rcols)
     lnull_cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in L.schema.fields if f.name != "__k"]
     rnull_cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in Rt.schema.fields if f.name != "__k"]
     order = ["__lp", "__lid", *[f"__l{i}" for i in range(len(pairs))], "__rp", "__rid", *[f"__r{i}" for i in range(len(pairs))]]
@@ -267,7 +267,7 @@ def differing_rows(compared: DataFrame, flag_columns: Sequence[str]) -> DataFram
     """Rows of a comparison with at least one false flag."""
     cond = F.lit(False)
     for c in flag_columns:
-        cond = cond | ~F.col(c)
+        cond = cond | ~R.column(c)
     return compared.where(cond)
 
 

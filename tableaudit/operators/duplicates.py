@@ -13,14 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableaudit.functions.rules import column
+
 _LONG_MAX = 9_223_372_036_854_775_807
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys on two or more rows: ``row_count`` and ``distinct_rows`` (over all columns)."""
-    distinct_rows = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    distinct_rows = df.where(column(key).isNotNull()).groupBy(*[column(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
     return (
-        distinct_rows.groupBy(key)
+        distinct_rows.groupBy(column(key))
         .agg(F.sum("__n").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
         .where(F.col("row_count") >= 2)
     )
@@ -28,11 +30,11 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 
 def exact_duplicate_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
     """Each distinct row that occurs two or more times, with its number of copies."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies)).where(F.col(copies) >= 2)
+    return df.groupBy(*[column(c) for c in df.columns]).agg(F.count(F.lit(1)).alias(copies)).where(column(copies) >= 2)
 
 
 def _differs(c: str) -> Column:
-    col = F.col(c)
+    col = column(c)
     some_null = (F.count(col) > 0) & (F.count(col) < F.count(F.lit(1)))
     return some_null | (F.min(col) != F.max(col))
 
@@ -46,10 +48,10 @@ def conflicting_versions(df: DataFrame, key: str, content: Sequence[str]) -> Dat
     count/min/max, so no group is ever collected into a list.
     """
     content = list(content)
-    versions = df.where(F.col(key).isNotNull()).select(key, *[c for c in content if c != key]).distinct()
+    versions = df.where(column(key).isNotNull()).select(column(key), *[column(c) for c in content if c != key]).distinct()
     flags = [F.when(_differs(c), F.lit(c)) for c in content]
     return (
-        versions.groupBy(key)
+        versions.groupBy(column(key))
         .agg(F.count(F.lit(1)).alias("versions"), F.array_compact(F.array(*flags)).alias("differing_columns"))
         .where(F.col("versions") >= 2)
     )
@@ -63,9 +65,9 @@ def latest_rows(df: DataFrame, key: str, timestamp: str, tie_break: Sequence[str
     ``min`` over a struct whose first field is the negated timestamp, so it
     aggregates partially and depends on values only, never on arrival order.
     """
-    ts = F.col(timestamp)
+    ts = column(timestamp)
     neg = F.when(ts.isNull(), F.lit(_LONG_MAX)).otherwise(-F.unix_micros(ts))
     others = [c for c in df.columns if c not in (timestamp,) and c not in tie_break]
-    best = F.min(F.struct(neg.alias("__neg"), *[F.col(c) for c in tie_break], *[F.col(c) for c in others], ts.alias("__ts")))
-    picked = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__key")).agg(best.alias("__b"))
+    best = F.min(F.struct(neg.alias("__neg"), *[column(c) for c in tie_break], *[column(c) for c in others], ts.alias("__ts")))
+    picked = df.where(column(key).isNotNull()).groupBy(column(key).alias("__key")).agg(best.alias("__b"))
     return picked.select(*[F.col("__b")[c].alias(c) if c != timestamp else F.col("__b")["__ts"].alias(c) for c in df.columns])

@@ -24,7 +24,7 @@ def string_columns(df: DataFrame) -> list[str]:
 
 def unpivot_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, value)`` for every row and listed column, values as text."""
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), R.column(c).cast("string").alias("value")) for c in columns])
     return df.select(F.inline(cells))
 
 
@@ -37,7 +37,7 @@ def column_null_profile(df: DataFrame) -> DataFrame:
     """Per column: ``total_rows``, ``null_rows`` and ``empty_rows`` (exactly '')."""
     aggs = [F.count(F.lit(1)).alias("__n")]
     for i, f in enumerate(df.schema.fields):
-        c = F.col(f.name)
+        c = R.column(f.name)
         aggs.append(F.count_if(c.isNull()).alias(f"__z{i}"))
         if isinstance(f.dataType, T.StringType):
             aggs.append(F.count_if(c == F.lit("")).alias(f"__e{i}"))
@@ -98,12 +98,12 @@ def rare_shape_rows(df: DataFrame, column: str, share: float = 0.01, keep: Seque
     without shuffling them by shape (the dominant shape would land on one
     task).
     """
-    c = F.col(column)
+    c = R.column(column)
     present = df.where(c.isNotNull()).withColumn("shape", R.value_shape(c))
     counts = present.groupBy("shape").agg(F.count(F.lit(1)).alias("n"))
     total = present.agg(F.count(F.lit(1))).scalar()
     rare = broadcast_if_small(counts.where(F.col("n") < F.lit(share) * total).select("shape"))
-    return present.join(rare, "shape", "left_semi").select(*keep, column, "shape")
+    return present.join(rare, "shape", "left_semi").select(*[R.column(k) for k in keep], c, "shape")
 
 
 def approx_distinct(df: DataFrame, columns: Sequence[str], lg_k: int = 14) -> DataFrame:
@@ -113,7 +113,7 @@ def approx_distinct(df: DataFrame, columns: Sequence[str], lg_k: int = 14) -> Da
     sketches are mergeable, so the aggregate is partial per task and only
     one small sketch per column crosses the network.
     """
-    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).alias(f"__d{i}") for i, c in enumerate(columns)]
+    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(R.column(c), lg_k)).alias(f"__d{i}") for i, c in enumerate(columns)]
     rows = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(f"__d{i}").cast("bigint").alias("approx_distinct")) for i, c in enumerate(columns)]
     )
