@@ -456,3 +456,66 @@ SELECT {', '.join(SITE_COLUMNS)}, exported_at FROM (
       {', '.join(f'{c} ASC NULLS FIRST' for c in SITE_COLUMNS)}) AS rn
   FROM site_master WHERE id IS NOT NULL) WHERE rn = 1
 """
+
+
+# Source kinds named by ``data_source`` in the original job files.
+_LEGACY_SOURCES = {"excel": "workbook", "csv": "csv", "json": "json", "text": "text", "parquet": "parquet"}
+
+
+def translate_legacy_config(cfg: Mapping[str, Any], check: str) -> dict[str, Any]:
+    """Turn a job file in the original key format into a ``run_job`` description.
+
+    Keys used: ``data_source``, ``data_export_path`` (and ``data_export_path2``),
+    ``need_structType`` with ``col_name`` (or ``col_name1``/``col_name2``),
+    ``need_check_col_name``, ``len``, ``join_col_name1``/``join_col_name2``,
+    ``join_mode``, ``need_check_col`` and ``data_save_path``. Session keys
+    (``appname``, ``master_set``, ``loglevel``) are ignored: the caller owns
+    the session. The check kind is not in these files, so it is passed in.
+    """
+    if check not in CHECK_KINDS:
+        raise ValueError(f"check must be one of {CHECK_KINDS}, not {check!r}")
+    kind = _LEGACY_SOURCES.get(cfg["data_source"])
+    if kind is None:
+        raise ValueError(f"unsupported data_source {cfg['data_source']!r}")
+    declared = bool(cfg.get("need_structType"))
+
+    def source(path_key: str, names_key: str) -> dict[str, Any]:
+        spec: dict[str, Any] = {"kind": kind, "path": cfg[path_key]}
+        if declared:
+            spec["columns"] = list(cfg[names_key])
+        return spec
+
+    out: dict[str, Any] = {"check": check, "save_path": cfg["data_save_path"]}
+    if check in ("null", "numeric", "length"):
+        out.update(source=source("data_export_path", "col_name"), column=cfg["need_check_col_name"])
+        if check == "length":
+            out["length"] = int(cfg["len"])
+        return out
+    out.update(
+        source=source("data_export_path", "col_name1"),
+        other_source=source("data_export_path2", "col_name2"),
+        column=cfg["join_col_name1"],
+        other_column=cfg["join_col_name2"],
+        join_mode=cfg["join_mode"],
+    )
+    if check == "compare":
+        out["column_pairs"] = [list(p) for p in cfg["need_check_col"]]
+    return out
+
+
+def run_legacy_job(spark: SparkSession, cfg: Mapping[str, Any] | str, check: str) -> JobResult:
+    """Run a job file in the original key format (a mapping, or YAML text).
+
+    A key difference saves its two directions to ``<data_save_path>1`` and
+    ``<data_save_path>2``, as those jobs did; the other checks save to
+    ``data_save_path``.
+    """
+    from tableaudit.sources.dispatch import read_table
+
+    config = translate_legacy_config(load_config(cfg) if isinstance(cfg, str) else cfg, check)
+    if check != "key_difference":
+        return run_job(spark, config)
+    left, right = read_table(spark, config["source"]), read_table(spark, config["other_source"])
+    return key_difference_job_result(
+        spark, left, right, config["column"], config["other_column"], config["save_path"], config["join_mode"]
+    )

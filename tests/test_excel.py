@@ -117,3 +117,41 @@ def test_cell_kind_profile(spark):
     assert got[("a.xlsx", "x")] == (2, 0, 1)
     assert got[("b.xlsx", "flag")] == (0, 1, 0)
     assert not any(f == "c.xlsx" for f, _ in got)
+
+
+def test_original_job_files_run(spark, scratch):
+    import os
+
+    from tableaudit.plans import jobs
+
+    # A made-up export: the two workbooks of this module written to disk.
+    folder = os.path.join(scratch, "exports")
+    os.makedirs(folder)
+    for name, content in [("a.xlsx", _files(spark).where("file_name = 'a.xlsx'").first()["content"])]:
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(content)
+    path = os.path.join(folder, "a.xlsx")
+    text = f"""
+appname: "ignored"
+master_set: "local[*]"
+data_export_path: "{path}"
+data_save_path: "{scratch}/len"
+data_save_style: "csv"
+len: 5
+need_structType: true
+data_source: "excel"
+need_check_col_name: "code"
+col_name: [id, code, x, flag]
+"""
+    res = jobs.run_legacy_job(spark, text, "length")
+    assert res.summary["violation_rows"] == 2
+    two = {
+        "data_source": "excel", "data_export_path": path, "data_export_path2": path, "data_save_path": f"{scratch}/kd",
+        "join_col_name1": "id", "join_col_name2": "id", "join_mode": "left", "need_structType": True,
+        "col_name1": NAMES, "col_name2": NAMES, "need_check_col": [["code", "code"], ["x", "x"]],
+    }
+    kd = jobs.run_legacy_job(spark, two, "key_difference")
+    assert kd.summary == {"only_left_rows": 1, "only_right_rows": 1}
+    assert os.path.isdir(f"{scratch}/kd1") and os.path.isdir(f"{scratch}/kd2")
+    cmp = jobs.run_legacy_job(spark, two, "compare")
+    assert cmp.summary["total_rows"] == 3 and cmp.summary["violation_rows"] == 1
