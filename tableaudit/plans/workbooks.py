@@ -1,7 +1,7 @@
 """Jobs over the raw spreadsheet exports of further sites.
 
 The workbooks are decoded once per job on the executors; the decoded rows
-are checkpointed so the records, the quarantine list and the counts are all
+are written once to the work folder, so the records, the quarantine list and the counts are all
 derived from one decode.
 """
 
@@ -20,7 +20,7 @@ from tableaudit.sources.sinks import save_result, save_with_counts
 
 
 def decoded_site_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status and record rows of every site export workbook, decoded once and checkpointed."""
+    """Status and record rows of every site export workbook, decoded once and staged."""
     return materialize(excel.decode_workbooks(load(spark, tables_dir, "site_workbooks"), SITE_COLUMNS))
 
 
