@@ -103,6 +103,47 @@ def unmatched_key_stream(
     return _run([q], available_now)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def _committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Versions whose manifest is complete (has its ``_SUCCESS`` marker), ascending."""
+    fs, root, jvm = _fs(spark, f"{table}/_manifest")
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def _manifest(spark: SparkSession, table: str, version: int) -> DataFrame:
+    return spark.read.parquet(f"{table}/_manifest/v={version}")
+
+
+def _bucket_rows(spark: SparkSession, table: str, manifest: DataFrame, buckets: DataFrame | None = None) -> DataFrame | None:
+    """Rows of the buckets a manifest lists (optionally only ``buckets``), with their bucket column."""
+    wanted = manifest if buckets is None else manifest.join(buckets, "bucket", "left_semi")
+    by_version: dict[int, list[int]] = {}
+    for r in wanted.collect():
+        by_version.setdefault(int(r["version"]), []).append(int(r["bucket"]))
+    parts = []
+    for version, bs in sorted(by_version.items()):
+        base = f"{table}/v={version}"
+        parts.append(spark.read.option("basePath", base).parquet(*[f"{base}/bucket={b}" for b in bs]))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def current_state_table(
     rows: DataFrame,
     key: str,
@@ -115,49 +156,58 @@ def current_state_table(
 ) -> list[StreamingQuery]:
     """Upsert each batch into a current-state table keyed by ``key``; the newest row wins.
 
-    The table is partitioned into ``buckets`` by a hash of the key. A batch
-    is reduced to its best row per key, merged with the touched buckets
-    only, and those buckets are replaced (dynamic partition overwrite). The
+    The table is split into ``buckets`` by a hash of the key. A batch is
+    reduced to its best row per key and merged with the buckets it touches
+    only. The merged buckets are written to a new version folder
+    ``<table>/v=<batch>``, and then a manifest ``<table>/_manifest/v=<batch>``
+    names, for every bucket, the version that holds it. Readers follow the
+    newest complete manifest, so a stop at any moment leaves the previous
+    state readable, and a replayed batch rewrites only its own folders. The
     winner is a pure function of the rows seen (greatest ``timestamp``, then
     the smallest ``tie_break`` values), so late rows never displace newer
-    ones and a replayed batch leaves the table unchanged.
+    ones. Superseded version folders stay until the table is compacted
+    (``compact_current_state``).
     """
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int").alias("bucket")
     columns = rows.columns
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        committed = [v for v in _committed_versions(spark, table) if v < batch_id]
+        if batch_id in _committed_versions(spark, table):
+            return
         best, best_path = stage(
             latest_rows(batch.where(F.col(key).isNotNull()), key, timestamp, tie_break).select(*columns, bucket), "upsert"
         )
         touched = best.select("bucket").distinct()
-        try:
-            current = spark.read.parquet(table).join(touched, "bucket", "left_semi").select(*columns, "bucket")
-        except Exception as exc:  # the first batch finds no table yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            current = None
-        if current is None:
-            merged, merged_path = best, None
-        else:
-            both = current.unionByName(best).drop("bucket")
-            merged, merged_path = stage(latest_rows(both, key, timestamp, tie_break).select(*columns, bucket), "upsert")
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(table)
-        )
+        previous = _manifest(spark, table, committed[-1]) if committed else None
+        current = None if previous is None else _bucket_rows(spark, table, previous, touched)
+        merged = best
+        if current is not None:
+            both = current.select(*columns, "bucket").unionByName(best).drop("bucket")
+            merged = latest_rows(both, key, timestamp, tie_break).select(*columns, bucket)
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/v={batch_id}")
+        mine = touched.select("bucket", F.lit(batch_id).cast("bigint").alias("version"))
+        manifest = mine if previous is None else previous.join(touched, "bucket", "left_anti").unionByName(mine)
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{table}/_manifest/v={batch_id}")
         remove_stage(spark, best_path)
-        if merged_path:
-            remove_stage(spark, merged_path)
 
     q = _writer(rows, checkpoint, available_now).foreachBatch(upsert).start()
     return _run([q], available_now)
 
 
 def read_current_state(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop("bucket")
+    """The current-state table as of its newest complete manifest."""
+    versions = _committed_versions(spark, table)
+    if not versions:
+        raise ValueError(f"{table} holds no committed state")
+    rows = _bucket_rows(spark, table, _manifest(spark, table, versions[-1]))
+    return rows.drop("bucket")
+
+
+def compact_current_state(spark: SparkSession, table: str, out: str) -> None:
+    """Write the current state as one plain table at ``out`` (no superseded versions)."""
+    read_current_state(spark, table).write.mode("overwrite").parquet(out)
 
 
 def ingest_workbooks(

@@ -65,4 +65,15 @@ def test_upsert_ignores_late_rows(spark, scratch):
     streaming.current_state_table(_stream(spark, landing), "id", "exported_at", ["id", "address_id"], f"{scratch}/cur", f"{scratch}/cp")
     got = [tuple(r) for r in streaming.read_current_state(spark, f"{scratch}/cur").select("id", "address_id").collect()]
     assert got == [("1", "aaa")]
-    assert spark.read.parquet(f"{scratch}/cur").where(F.col("id") == "1").count() == 1
+    streaming.compact_current_state(spark, f"{scratch}/cur", f"{scratch}/compact")
+    assert spark.read.parquet(f"{scratch}/compact").where(F.col("id") == "1").count() == 1
+
+
+def test_half_written_batch_is_invisible(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    _land(spark, [("1", "a", T0), ("2", "b", T0)], landing, "a")
+    streaming.current_state_table(_stream(spark, landing), "id", "exported_at", ["id", "address_id"], f"{scratch}/cur", f"{scratch}/cp", buckets=2)
+    # A later version folder without a manifest, as a stop in the middle of a batch would leave it.
+    spark.createDataFrame([("1", "zzz", T0 + dt.timedelta(days=9), 0)], "id string, address_id string, exported_at timestamp, bucket int").write.partitionBy("bucket").parquet(f"{scratch}/cur/v=99")
+    got = sorted(tuple(r) for r in streaming.read_current_state(spark, f"{scratch}/cur").select("id", "address_id").collect())
+    assert got == [("1", "a"), ("2", "b")]
