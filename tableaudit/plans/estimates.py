@@ -36,16 +36,17 @@ def coordinate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.approx_quantiles(values, "longitude", [i / 10 for i in range(1, 10)])
 
 
-def sampled_violation_share(spark: SparkSession, tables_dir: str, share: float = 0.01, minimum: int = 2_000) -> DataFrame:
+def sampled_violation_share(spark: SparkSession, tables_dir: str, share: float = 0.01, minimum: int = 1_000) -> DataFrame:
     """Share of site rows with a non-numeric address id, estimated from a uniform sample.
 
-    The sample is about ``share`` of the rows, but never fewer than
-    ``minimum`` (all rows when the table is smaller); 2,000 rows keep the
-    estimate within 0.03 of the true share with 99% probability.
+    The sample is about ``share`` of the rows and at least ``minimum`` rows
+    (all rows when the table is smaller). A Bernoulli sample's size varies,
+    so at the minimum the sampling rate aims 15% above it, which keeps the
+    size above ``minimum`` with overwhelming probability.
     """
     df = load(spark, tables_dir, "site_master")
     n = df.count()
-    fraction = 1.0 if n <= minimum else max(share, minimum / n)
+    fraction = 1.0 if n <= minimum else max(share, 1.15 * minimum / n)
     return profile.sample_share(df, R.not_numeric(F.col("address_id")), fraction)
 
 
