@@ -155,3 +155,16 @@ col_name: [id, code, x, flag]
     assert os.path.isdir(f"{scratch}/kd1") and os.path.isdir(f"{scratch}/kd2")
     cmp = jobs.run_legacy_job(spark, two, "compare")
     assert cmp.summary["total_rows"] == 3 and cmp.summary["violation_rows"] == 1
+
+
+def test_decoder_batches_are_bounded(monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(excel, "BATCH_ROWS", 2)
+    run, _ = excel._decoder(NAMES, "file_name", "content")
+    good = workbook([HEADER] + [[i, "v"] for i in range(5)])
+    batch = pa.RecordBatch.from_pydict({"file_name": ["g", "t"], "content": [good, good[: len(good) // 2]]})
+    out = list(run(iter([batch])))
+    assert [b.num_rows for b in out] == [2, 2, 2, 1]
+    last = out[-1].to_pydict()
+    assert last["file_name"] == ["t"] and last["readable"] == [False]
