@@ -48,3 +48,17 @@ def test_violation_preview_is_first_twenty(spark, tables_dir):
     assert len(rows) == 20
     keys = [(r["id"] is None, r["id"]) for r in rows]
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_violation_preview_keys_match_sql(spark, data_root, folder):
+    from tests.oracle import duckdb_rows, spark_rows
+
+    tables = f"{data_root}/{folder}"
+    sql = (
+        f"SELECT id, exported_at, address_id FROM ({S.NON_NUMERIC_ROWS_SQL.replace('coordinate_y', 'address_id')}) "
+        "ORDER BY id ASC NULLS LAST, exported_at ASC NULLS LAST, address_id ASC NULLS LAST LIMIT 20"
+    )
+    _, expected = duckdb_rows(sql, tables)
+    _, got = spark_rows(S.violation_preview(spark, tables).select("id", "exported_at", "address_id"))
+    assert got == expected
