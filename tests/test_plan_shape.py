@@ -46,3 +46,21 @@ def test_grouped_counts_aggregate_before_the_shuffle(spark, tables_dir):
     plan = _plan(site_checks.violations_by_region(spark, tables_dir))
     assert "partial_count" in plan
     assert plan.index("Exchange") < plan.rindex("partial_count")
+
+
+def test_rare_shapes_broadcast_the_checked_side(spark, tables_dir):
+    plan = _plan(site_checks.rare_shape_rows(spark, tables_dir))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert "SortMergeJoin" not in plan
+
+
+def test_null_keys_skip_the_shuffle(spark, tables_dir):
+    a = spark.read.parquet(os.path.join(tables_dir, "area_master.parquet"))
+    b = spark.read.parquet(os.path.join(tables_dir, "area_replica.parquet"))
+    df = compare.key_difference(a, b, "id", "id", "left")
+    node = df._jdf.queryExecution().sparkPlan()
+    while node.nodeName() != "Union":
+        node = node.children().apply(0)
+    null_branch = node.children().apply(0).toString()
+    assert "isnull(id" in null_branch and "Exchange" not in null_branch
+    assert "Exchange" in node.children().apply(1).toString() or "Broadcast" in node.children().apply(1).toString()
