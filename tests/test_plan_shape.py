@@ -64,3 +64,13 @@ def test_null_keys_skip_the_shuffle(spark, tables_dir):
     null_branch = node.children().apply(0).toString()
     assert "isnull(id" in null_branch and "Exchange" not in null_branch
     assert "Exchange" in node.children().apply(1).toString() or "Broadcast" in node.children().apply(1).toString()
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from tableaudit.session import broadcast_if_small
+
+    small = spark.range(3).toDF("k")
+    marked = broadcast_if_small(small, max_rows=10)._jdf.queryExecution().analyzed().toString().lower()
+    unmarked = broadcast_if_small(small, max_rows=2)._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" in marked
+    assert "broadcast" not in unmarked
