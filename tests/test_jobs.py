@@ -128,3 +128,17 @@ def test_table_rules_share_passes(spark, tables_dir, scratch):
     for i in (1, 2, 3):
         saved = spark.read.options(header="true", multiLine="true").csv(f"{scratch}/t/rule_id={i}")
         assert saved.count() == got[i]["violation_rows"]
+
+
+def test_original_job_file_translation():
+    cfg = {"data_source": "excel", "data_export_path": "/in.xlsx", "data_save_path": "/out", "need_structType": True,
+           "col_name": ["id", "code"], "need_check_col_name": "code", "len": "5", "appname": "x", "master_set": "local[*]"}
+    out = jobs.translate_legacy_config(cfg, "length")
+    assert out == {"check": "length", "save_path": "/out", "source": {"kind": "workbook", "path": "/in.xlsx", "columns": ["id", "code"]},
+                   "column": "code", "length": 5}
+    with pytest.raises(ValueError):
+        jobs.translate_legacy_config(cfg, "spelling")
+    with pytest.raises(ValueError):
+        jobs.translate_legacy_config({**cfg, "data_source": "hive"}, "null")
+    with pytest.raises(KeyError):
+        jobs.translate_legacy_config({k: v for k, v in cfg.items() if k != "need_check_col_name"}, "null")
