@@ -10,7 +10,10 @@ Spark then hands every piece its place by its rank among pieces of its length.
 from __future__ import annotations
 
 import os
+import string
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,32 +26,58 @@ from tableaudit.llm.staging import numbered, staged
 WINDOW = 4096
 END_ID = 2
 DEPTH = 8
-MEMO_WORDS = 500_000
+MEMO_WORDS = 1_000_000
 
 
 class WordTokenizer:
-    """Token ids of texts, remembering words: white space never joins or changes the tokens beside it."""
+    """Token ids of texts from a lower-casing tokenizer, remembering words and the letters inside them.
+
+    White space never joins or changes the tokens beside it, and neither does
+    punctuation after a word of letters. What is remembered lasts for the life
+    of the Python worker, up to ``MEMO_WORDS`` entries of each kind.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, text: bytes) -> bytes:
-        """Little-endian 32-bit ids."""
-        words, known = text.split(), self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            pass
-        if len(known) > MEMO_WORDS:
-            known.clear()
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-        return b"".join([known[w] for w in words])
+        self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def learn(self, words: set[bytes]) -> None:
+        """Encode the words that are not remembered yet."""
+        if len(self.words) > MEMO_WORDS:
+            self.words.clear()
+        if len(self.parts) > MEMO_WORDS:
+            self.parts.clear()
+        split = {}
+        for word in words:
+            if word in self.words:
+                continue
+            whole = word.decode()
+            letters = whole.rstrip(string.punctuation)
+            if letters.isalpha():
+                split[word] = letters, whole[len(letters) :]
+            else:
+                split[word] = whole, ""
+        new = [part for part in {part for pair in split.values() for part in pair} if part not in self.parts]
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.parts.update((part, array("I", e.ids).tobytes()) for part, e in zip(new, found))
+        self.words.update((word, self.parts[a] + self.parts[b]) for word, (a, b) in split.items())
+
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """Little-endian 32-bit ids of each text. The tokenizer ignores case, so A-Z may be lowered first."""
+        split = [text.lower().split() for text in texts]
+        self.learn(set().union(*split))
+        for words in split:
+            yield b"".join([self.words[w] for w in words])
+
+
+@lru_cache(maxsize=1)
+def tokenizer_of(definition: str) -> WordTokenizer:
+    return WordTokenizer(definition)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text", window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
@@ -62,12 +91,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     end, step = np.array([end_id], "<u4").tobytes(), 4 * window
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = tokenizer_of(definition.value)
         for batch in batches:
             for first, _, raw, offsets in tb.chunks(batch.column(1)):
                 data, row, start, ids, total = raw.tobytes(), [], [], [], []
-                for k, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-                    whole = tokenizer.encode(data[a:b]) + end
+                texts = [data[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+                for k, body in enumerate(tokenizer.encode(texts)):
+                    whole = body + end
                     for at in range(0, len(whole), step):
                         row.append(first + k)
                         start.append(at // 4)
