@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableaudit.llm import textbytes as tb
 from tableaudit.llm.staging import staged
 
 PACKED = "bucket int, owners binary, sizes binary, hashes binary"
@@ -48,6 +49,24 @@ def unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(join("owners", np.int64), join("sizes", np.int32)), join("hashes", np.uint64)
 
 
+def regrouped(owner: np.ndarray, values: np.ndarray, buckets: int) -> pa.Table:
+    """Packed rows that bring the values of each owner to one bucket."""
+    order = np.argsort(owner, kind="stable")
+    owner, values = owner[order], values[order]
+    bucket = tb.mix(owner.astype(np.int64).view(np.uint64) + tb.BASE) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    owner, values, bucket = owner[order], values[order], bucket[order]
+    rows: tuple[list, ...] = ([], [], [], [])
+    bounds = np.flatnonzero(np.diff(bucket.astype(np.int64), prepend=-1)).tolist()
+    for a, b in zip(bounds, [*bounds[1:], len(owner)]):
+        start = np.flatnonzero(np.concatenate([[True], owner[a + 1 : b] != owner[a : b - 1]]))
+        rows[0].append(int(bucket[a]))
+        rows[1].append(owner[a:b][start].tobytes())
+        rows[2].append(np.diff(start, append=b - a).astype(np.int32).tobytes())
+        rows[3].append(values[a:b].tobytes())
+    return pa.table({"bucket": pa.array(rows[0], pa.int32()), **{name: pa.array(r, pa.binary()) for name, r in zip(("owners", "sizes", "hashes"), rows[1:])}})
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, root) for both ends of all (a, b) edges: the smallest node that each one reaches.
 
