@@ -39,14 +39,14 @@ def repeats_removed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
     Where bytes go, a character that loses only some of its own is dropped whole.
     """
-    found = repeats.without_repeats(docs).filter(F.octet_length("kept") > 0)
-    text = F.when(F.size("spans") == 0, F.col("kept").cast("string")).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"), F.lit("")))
-    cleaned = found.select(F.col("doc_id").alias("__id"), text.alias("__text"))
-    joined = docs.drop("text").join(cleaned, docs["doc_id"].eqNullSafe(cleaned["__id"]))
-    renewed = joined.withColumn("text", F.col("__text"))
-    if "n_chars" in docs.columns:
-        renewed = renewed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return renewed.select(*docs.columns)
+    names = [c for c in docs.columns if c != "text"]
+    found = repeats.without_repeats(docs.withColumn("kept_row", F.struct(*names)), keep=["kept_row"]).filter(F.octet_length("kept") > 0)
+    whole, holed = F.col("kept").cast("string"), F.make_valid_utf8(F.col("kept").cast("string"))
+    text = F.when(F.size("spans") == 0, whole).otherwise(F.replace(holed, F.lit("\N{REPLACEMENT CHARACTER}"), F.lit("")))
+    cleaned = found.select("kept_row.*", text.alias("text"))
+    if "n_chars" in names:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

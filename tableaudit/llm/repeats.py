@@ -12,7 +12,6 @@ always 0, so one sample in ``STEP`` positions is a cover.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from tableaudit.llm import textbytes as tb
 from tableaudit.llm.exchange import PACKED, bucket_count, packed, regrouped, unpacked
 from tableaudit.llm.staging import staged
+from tableaudit.session import remove_stage, stage
 
 LENGTH, GRAM_BYTES = 100, 40
 WINDOW = LENGTH - GRAM_BYTES + 1
@@ -210,6 +210,8 @@ def covered(n: int, values: bytes | None) -> list[tuple[int, int]]:
     runs: list[tuple[int, int]] = []
     for value in np.sort(np.frombuffer(values or b"", np.uint64)).tolist():
         start, end = value >> 8, min((value >> 8) + (value & 255) - 1 + LENGTH, n)
+        if start >= n:
+            break
         if runs and start <= runs[-1][1]:
             runs[-1] = runs[-1][0], max(end, runs[-1][1])
         else:
@@ -217,28 +219,31 @@ def covered(n: int, values: bytes | None) -> list[tuple[int, int]]:
     return runs
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Every document's bytes that no earlier string of 100 bytes repeats.
 
-    Columns: key, kept (the remaining bytes), n_bytes, and spans (start, end of
+    Columns: those named in ``keep`` (default: key), kept (the remaining bytes), n_bytes, and spans (start, end of
     each removed run). Strings are judged on the input, by document and start;
     ``key`` must be a whole number and a null key comes last. A null text counts
     as empty. Rows that repeat a key are one place: at equal starts neither is
-    earlier, so copies under one key stay.
+    earlier, so copies under one key stay, and what repeats in one row goes
+    from the same bytes of the others.
     """
     owner = F.coalesce(F.col(f"`{key}`").cast("long"), F.lit((1 << 63) - 1))
-    source = docs.select(F.col(f"`{key}`").alias("key"), owner.alias("owner"), F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
-    shared = staged(shared_anchors(source), "shared-anchors")
+    source = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep or [key]]).alias("row"), owner.alias("owner"), F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
+    shared, shared_at = stage(shared_anchors(source), "shared-anchors")
     # A later copy of a whole text is removed whole and need not be sorted.
     same = [F.xxhash64("text").alias("a"), F.crc32(F.col("text").cast("binary")).alias("b"), F.octet_length("text").alias("n")]
-    prints = staged(source.filter(F.octet_length("text") >= LENGTH).select("owner", *same), "text-prints")
+    prints, prints_at = stage(source.filter(F.octet_length("text") >= LENGTH).select("owner", *same), "text-prints")
     firsts = prints.groupBy("a", "b", "n").agg(F.min("owner").alias("first"), F.max("owner").alias("last")).filter("first < last")
     copies = prints.join(firsts, ["a", "b", "n"]).filter("owner > first").select("owner", F.lit(True).alias("copy")).distinct()
     facts = shared.join(copies, "owner", "full")
     texts = staged(source.join(facts, "owner", "left"), "texts")
+    for done in (shared_at, prints_at):
+        remove_stage(docs.sparkSession, done)
     open_ = texts.filter("copy is null and values is not null")
     found = repeats(contexts(open_)).withColumnRenamed("values", "strings")
-    kind = source.schema["key"].dataType.simpleString()
+    kind = source.schema["row"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -251,10 +256,10 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 sizes.append(len(raw))
                 spans.append([{"start": a, "end": b} for a, b in runs])
             span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(spans, span)], names=[key, "kept", "n_bytes", "spans"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(spans, span)], names=["row", "kept", "n_bytes", "spans"])
 
-    schema = f"`{key}` {kind}, kept binary, n_bytes long, spans array<struct<start: long, end: long>>"
-    return texts.join(found, "owner", "left").select("key", "text", "copy", "strings").mapInArrow(cut, schema)
+    schema = f"row {kind}, kept binary, n_bytes long, spans array<struct<start: long, end: long>>"
+    return texts.join(found, "owner", "left").select("row", "text", "copy", "strings").mapInArrow(cut, schema).select("row.*", "kept", "n_bytes", "spans")
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
