@@ -109,11 +109,12 @@ def rare_shape_rows(df: DataFrame, column: str, share: float = 0.01, keep: Seque
 def approx_distinct(df: DataFrame, columns: Sequence[str], lg_k: int = 14) -> DataFrame:
     """Per column: ``approx_distinct`` non-NULL values, from one pass of HLL sketches.
 
+    Sketches skip the empty text, so every value gets a fixed prefix.
     ``lg_k = 14`` gives a relative standard error of about 0.8%. The
     sketches are mergeable, so the aggregate is partial per task and only
     one small sketch per column crosses the network.
     """
-    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(R.column(c), lg_k)).alias(f"__d{i}") for i, c in enumerate(columns)]
+    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), R.column(c).cast("string")), lg_k)).alias(f"__d{i}") for i, c in enumerate(columns)]
     rows = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(f"__d{i}").cast("bigint").alias("approx_distinct")) for i, c in enumerate(columns)]
     )
@@ -148,16 +149,19 @@ def location_outliers(
     floor), learned with approximate quantiles that aggregate partially, so
     a group holding most points costs no more than any other. The score is
     the scaled distance from the median; a point is an outlier above
-    ``threshold``. Groups with fewer than ``min_points`` points get no model
-    and no verdict (NULL). The model, one row per group, is joined back by
+    ``threshold``. Groups with fewer than ``min_points`` points are judged by
+    the model of all points together. The model, one row per group, is joined back by
     broadcast once its size is checked.
     """
     q = [0.25, 0.5, 0.75]
-    model = points.groupBy(group).agg(
+    measures = (
         F.count(F.lit(1)).alias("points"),
         F.percentile_approx(x, q, 10_000).alias("qx"),
         F.percentile_approx(y, q, 10_000).alias("qy"),
-    ).select(
+    )
+    whole = points.agg(*measures).first()
+    quartiles = lambda name: F.when(F.col("points") < min_points, F.array(*[F.lit(v) for v in whole[name] or (None,) * 3])).otherwise(F.col(name))
+    model = points.groupBy(group).agg(*measures).withColumns({"qx": quartiles("qx"), "qy": quartiles("qy")}).select(
         F.col(group).alias("__g"),
         "points",
         F.col("qx")[1].alias("center_x"),
@@ -171,10 +175,7 @@ def location_outliers(
         F.pow((F.col(x) - F.col("center_x")) / F.col("spread_x"), 2)
         + F.pow((F.col(y) - F.col("center_y")) / F.col("spread_y"), 2)
     )
-    has_model = F.col("points") >= min_points
-    return scored.withColumn("score", F.when(has_model, score)).withColumn(
-        "is_outlier", F.when(has_model, F.col("score") > F.lit(threshold))
-    ).drop("points", "spread_x", "spread_y")
+    return scored.withColumn("score", score).withColumn("is_outlier", F.col("score") > F.lit(threshold)).drop("points", "spread_x", "spread_y")
 
 
 def suggest_format_rules(df: DataFrame, columns: Sequence[str], table_name: str, support: float = 0.95) -> DataFrame:

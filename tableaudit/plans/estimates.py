@@ -36,9 +36,10 @@ def coordinate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.approx_quantiles(values, "longitude", [i / 10 for i in range(1, 10)])
 
 
-def sampled_violation_share(spark: SparkSession, tables_dir: str, share: float = 0.01, minimum: int = 1_000) -> DataFrame:
+def sampled_violation_share(spark: SparkSession, tables_dir: str, share: float = 0.01, minimum: int = 1_850) -> DataFrame:
     """Share of site rows with a non-numeric address id, estimated from a uniform sample.
 
+    1,850 rows put the estimate within 0.03 of any share with 99% probability.
     The sample is about ``share`` of the rows and at least ``minimum`` rows
     (all rows when the table is smaller). A Bernoulli sample's size varies,
     so at the minimum the sampling rate aims 15% above it, which keeps the
@@ -51,19 +52,18 @@ def sampled_violation_share(spark: SparkSession, tables_dir: str, share: float =
 
 
 def coordinate_outliers(
-    spark: SparkSession, tables_dir: str, threshold: float = 6.0, min_sites: int = 5
+    spark: SparkSession, tables_dir: str, threshold: float = 3.0, min_sites: int = 5
 ) -> DataFrame:
     """Sites whose coordinates lie far from the other sites of their region.
 
     Each region's location is learned as a robust centre and spread
-    (``operators.profile.location_outliers``). Rows whose coordinates fail
-    the numeric format are left to the format checks.
+    (``operators.profile.location_outliers``). Everything that reads as a
+    number is scored, a lone ``0`` included; other texts are left to the format checks.
     """
     df = load(spark, tables_dir, "site_master")
     x, y = F.col("coordinate_x"), F.col("coordinate_y")
-    pos = df.where(R.is_numeric_text(x) & R.is_numeric_text(y)).select(
-        "id", "region_id", x.cast("double").alias("longitude"), y.cast("double").alias("latitude")
-    )
+    pos = df.select("id", "region_id", x.try_cast("double").alias("longitude"), y.try_cast("double").alias("latitude"))
+    pos = pos.where((F.abs("longitude") < float("inf")) & (F.abs("latitude") < float("inf")))
     return profile.location_outliers(pos, "region_id", "longitude", "latitude", threshold, min_sites)
 
 

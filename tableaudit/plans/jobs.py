@@ -254,8 +254,8 @@ def run_check(spark: SparkSession, rule: Mapping[str, Any], tables: Mapping[str,
     if kind == "key_difference":
         d1 = compare.key_difference(df, other, lk, rk, how)
         d2 = compare.key_difference(other, df, rk, lk, how, left_prefix="DR2_", right_prefix="DR1_")
-        both = d1.select(F.lit(1).alias("direction"), *[F.col(c).cast("string").alias(c) for c in d1.columns]).unionByName(
-            d2.select(F.lit(2).alias("direction"), *[F.col(c).cast("string").alias(c) for c in d1.columns])
+        both = d1.select(F.lit(1).alias("direction"), *[R.column(c).cast("string").alias(c) for c in d1.columns]).unionByName(
+            d2.select(F.lit(2).alias("direction"), *[R.column(c).cast("string").alias(c) for c in d1.columns])
         )
         save_result(both, out)
         saved = read_saved_csv(spark, out, both.schema).count()

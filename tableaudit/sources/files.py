@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tableaudit.functions import rules as R
+
 # Timestamps keep microseconds and an explicit offset in text files.
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -52,7 +54,7 @@ def as_text(df: DataFrame, names: Sequence[str]) -> DataFrame:
     missing = [n for n in names if n not in df.columns]
     if missing:
         raise ValueError(f"declared column(s) {missing} not in {df.columns}")
-    return df.select(*[F.col(n).cast("string").alias(n) for n in names])
+    return df.select(*[R.column(n).cast("string").alias(n) for n in names])
 
 
 def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:

@@ -44,6 +44,9 @@ def save_result(
     refuse_input_overlap(df, path)
     out = df.repartition(num_files) if num_files else df
     opts = dict(CSV_WRITE_OPTIONS) if fmt == "csv" else {}
+    if fmt == "csv" and len(df.columns) == 1:
+        # A lone empty field would be a blank line, which readers skip.
+        opts["nullValue"] = CSV_READ_OPTIONS["nullValue"]
     opts.update(options or {})
     out.write.mode("overwrite").format(fmt).options(**opts).save(path)
 

@@ -173,9 +173,10 @@ def current_state_table(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        committed = [v for v in _committed_versions(spark, table) if v < batch_id]
-        if batch_id in _committed_versions(spark, table):
-            return
+        # Batch numbers start again with a new checkpoint, so versions have their own. A replayed
+        # batch merges to the same state.
+        committed = _committed_versions(spark, table)
+        version = committed[-1] + 1 if committed else 0
         best, best_path = stage(
             latest_rows(batch.where(F.col(key).isNotNull()), key, timestamp, tie_break).select(*columns, bucket), "upsert"
         )
@@ -186,10 +187,10 @@ def current_state_table(
         if current is not None:
             both = current.select(*columns, "bucket").unionByName(best).drop("bucket")
             merged = latest_rows(both, key, timestamp, tie_break).select(*columns, bucket)
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/v={batch_id}")
-        mine = touched.select("bucket", F.lit(batch_id).cast("bigint").alias("version"))
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/v={version}")
+        mine = touched.select("bucket", F.lit(version).cast("bigint").alias("version"))
         manifest = mine if previous is None else previous.join(touched, "bucket", "left_anti").unionByName(mine)
-        manifest.coalesce(1).write.mode("overwrite").parquet(f"{table}/_manifest/v={batch_id}")
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{table}/_manifest/v={version}")
         remove_stage(spark, best_path)
 
     q = _writer(rows, checkpoint, available_now).foreachBatch(upsert).start()

@@ -54,9 +54,8 @@ def test_outlier_model_flags_far_sites(spark, tables_dir):
     out = estimates.coordinate_outliers(spark, tables_dir)
     flagged = out.where("is_outlier").collect()
     normal = out.where("NOT is_outlier").count()
-    assert normal > 10 * len(flagged)
-    for r in flagged:
-        assert r["score"] > 6
+    assert normal > 10 * len(flagged) > 0
+    assert out.where("(longitude = 0 OR latitude = 0) AND NOT is_outlier").count() == 0
 
 
 def test_format_rules_are_supported(spark, tables_dir):
@@ -69,15 +68,15 @@ def test_format_rules_are_supported(spark, tables_dir):
 def test_planted_outlier(spark):
     from tableaudit.operators import profile
 
-    # Made-up positions: two tight groups, one far point planted in group "a", and a group too small to model.
+    # Made-up positions: two tight groups, one far point planted in group "a", and a far group too small for a model of its own.
     rows = [("a", 100.0 + i * 0.01, 30.0 + (i % 5) * 0.01) for i in range(40)]
     rows += [("a", 120.0, 50.0), ("b", 10.0, 10.0), ("b", 10.01, 10.02)]
     rows += [(None, 50.0 + i * 0.01, 20.0) for i in range(10)]
     df = spark.createDataFrame([(str(i), *r) for i, r in enumerate(rows)], "id string, g string, x double, y double")
     out = {r["id"]: (r["is_outlier"], r["score"]) for r in profile.location_outliers(df, "g", "x", "y").collect()}
     flagged = {i for i, (o, _) in out.items() if o}
-    assert flagged == {"40"}
-    assert out["41"] == (None, None) and out["42"] == (None, None)
+    # The small group is judged by all points together, and lies far from them.
+    assert flagged == {"40", "41", "42"}
     assert out["43"][0] is False
 
 

@@ -91,3 +91,9 @@ def test_source_dispatch(spark, scratch):
     assert [tuple(r) for r in df.collect()] == [("1", "a")]
     with pytest.raises(ValueError):
         read_table(spark, {"kind": "excel97", "path": src})
+
+
+def test_one_column_keeps_null_rows(spark, scratch):
+    rows = spark.createDataFrame([(None,), ("a",), (None,), ("",)], "v string")
+    sinks.save_result(rows, f"{scratch}/one")
+    assert sorted(map(repr, (r.v for r in sinks.read_saved_csv(spark, f"{scratch}/one", rows.schema).collect()))) == ["''", "'a'", "None", "None"]

@@ -77,3 +77,14 @@ def test_half_written_batch_is_invisible(spark, scratch):
     spark.createDataFrame([("1", "zzz", T0 + dt.timedelta(days=9), 0)], "id string, address_id string, exported_at timestamp, bucket int").write.partitionBy("bucket").parquet(f"{scratch}/cur/v=99")
     got = sorted(tuple(r) for r in streaming.read_current_state(spark, f"{scratch}/cur").select("id", "address_id").collect())
     assert got == [("1", "a"), ("2", "b")]
+
+
+def test_new_checkpoint_on_an_existing_table_keeps_all_rows(spark, scratch):
+    schema = "id string, v string, at timestamp"
+    for run, (key, day) in enumerate([("a", 1), ("b", 2), ("a", 3)]):
+        row = spark.sql(f"select '{key}' id, '{run}' v, timestamp'2026-01-0{day} 00:00:00' at")
+        row.write.parquet(f"{scratch}/in{run}")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/in{run}")
+        streaming.current_state_table(stream, "id", "at", ["v"], f"{scratch}/table", f"{scratch}/checkpoint{run}")
+    found = streaming.read_current_state(spark, f"{scratch}/table").select("id", "v").collect()
+    assert sorted(map(tuple, found)) == [("a", "2"), ("b", "1")]
