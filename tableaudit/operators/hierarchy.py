@@ -57,7 +57,7 @@ def _double(state: DataFrame) -> DataFrame:
     return state.where(F.col("done")).unionByName(stepped)
 
 
-def _resolve(links: DataFrame, max_rounds: int) -> DataFrame:
+def _resolve(links: DataFrame) -> DataFrame:
     """Pointer-doubling state ``(id, ptr, dist, done)`` after the last useful round, staged."""
     spark = links.sparkSession
     state, path = stage(
@@ -70,7 +70,7 @@ def _resolve(links: DataFrame, max_rounds: int) -> DataFrame:
         "hierarchy",
     )
     done = state.where("done").count()
-    for _ in range(max_rounds):
+    while True:
         state, new_path = stage(_double(state), "hierarchy")
         remove_stage(spark, path)
         path = new_path
@@ -90,13 +90,13 @@ def _paths(state: DataFrame) -> DataFrame:
     )
 
 
-def resolve_roots(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_roots(links: DataFrame) -> DataFrame:
     """``(id, root_id, depth, cyclic)`` for every node of ``parent_links``.
 
     A node whose chain of parents never ends (a cycle, or a path into one,
     self-parents included) gets NULL root and depth and ``cyclic`` true.
     """
-    return _paths(_resolve(links, max_rounds))
+    return _paths(_resolve(links))
 
 
 def _repeat(start: DataFrame, step, rounds: int) -> DataFrame:
@@ -110,7 +110,7 @@ def _repeat(start: DataFrame, step, rounds: int) -> DataFrame:
     return state
 
 
-def cycles(links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def cycles(links: DataFrame) -> DataFrame:
     """``(id, cycle_length, cycle_id)`` for every node that lies on a cycle.
 
     Only the n unresolved nodes can lie on a cycle, and among them the
@@ -122,7 +122,7 @@ def cycles(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     then spans the whole cycle; the cycle's length is the number of nodes
     sharing that smallest id.
     """
-    state = _resolve(links, max_rounds)
+    state = _resolve(links)
     # Unresolved pointers have all walked the same 2^k steps already.
     f0 = state.where(~F.col("done")).select("id", "ptr", "dist")
     first = f0.first()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableaudit.functions import rules as R
-from tableaudit.session import broadcast_if_small
+from tableaudit.session import materialize
 
 
 def string_columns(df: DataFrame) -> list[str]:
@@ -62,13 +62,16 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None, pattern:
     columns = list(columns or string_columns(df))
     vc = value_counts(df, columns)
     v = F.col("value")
-    return vc.groupBy("column_name").agg(
+    found = vc.groupBy("column_name").agg(
         F.coalesce(F.sum(F.when(v.isNull(), F.col("value_rows"))), F.lit(0)).cast("bigint").alias("null_rows"),
         F.coalesce(F.sum(F.when(R.not_numeric(v, pattern), F.col("value_rows"))), F.lit(0)).cast("bigint").alias("non_numeric_rows"),
         F.count(v).alias("distinct_values"),
         F.min(R.text_length(v)).alias("min_length"),
         F.max(R.text_length(v)).alias("max_length"),
     )
+    # A table without rows has no values to group, yet each of its columns gets its row.
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name STRING")
+    return names.join(found, "column_name", "left").fillna(0, ["null_rows", "non_numeric_rows", "distinct_values"])
 
 
 def value_length_histogram(df: DataFrame, columns: Sequence[str] | None = None, unit: str = "utf16") -> DataFrame:
@@ -93,16 +96,16 @@ def value_shape_profile(df: DataFrame, columns: Sequence[str] | None = None) ->
 def rare_shape_rows(df: DataFrame, column: str, share: float = 0.01, keep: Sequence[str] = ()) -> DataFrame:
     """Rows whose value has a shape that fewer than ``share`` of non-NULL values have.
 
-    The shape counts are tiny next to the rows, so they are materialized,
-    their size checked, and broadcast; the rows are then filtered in place
-    without shuffling them by shape (the dominant shape would land on one
-    task).
+    The shape counts are tiny next to the rows, so they are written once and
+    joined as a table of known size: while that is small, the rows are
+    filtered in place, without shuffling them by shape (the dominant shape
+    would land on one task).
     """
     c = R.column(column)
     present = df.where(c.isNotNull()).withColumn("shape", R.value_shape(c))
     counts = present.groupBy("shape").agg(F.count(F.lit(1)).alias("n"))
     total = present.agg(F.count(F.lit(1))).scalar()
-    rare = broadcast_if_small(counts.where(F.col("n") < F.lit(share) * total).select("shape"))
+    rare = materialize(counts.where(F.col("n") < F.lit(share) * total).select("shape"))
     return present.join(rare, "shape", "left_semi").select(*[R.column(k) for k in keep], c, "shape")
 
 
@@ -150,8 +153,8 @@ def location_outliers(
     a group holding most points costs no more than any other. The score is
     the scaled distance from the median; a point is an outlier above
     ``threshold``. Groups with fewer than ``min_points`` points are judged by
-    the model of all points together. The model, one row per group, is joined back by
-    broadcast once its size is checked.
+    the model of all points together. The model, one row per group, is written once and
+    joined back as a table of known size.
     """
     q = [0.25, 0.5, 0.75]
     measures = (
@@ -169,7 +172,7 @@ def location_outliers(
         F.greatest((F.col("qx")[2] - F.col("qx")[0]) / F.lit(1.349), F.lit(1e-3)).alias("spread_x"),
         F.greatest((F.col("qy")[2] - F.col("qy")[0]) / F.lit(1.349), F.lit(1e-3)).alias("spread_y"),
     )
-    model = broadcast_if_small(model)
+    model = materialize(model)
     scored = points.join(model, points[group].eqNullSafe(model["__g"]), "left").drop("__g")
     score = F.sqrt(
         F.pow((F.col(x) - F.col("center_x")) / F.col("spread_x"), 2)

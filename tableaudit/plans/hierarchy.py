@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tableaudit.operators import compare
 from tableaudit.operators import hierarchy as H
 from tableaudit.plans.tables import load
+from tableaudit.session import materialize
 
 
 def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,17 +125,16 @@ def site_region_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     Sites hang off districts. A site row is reported when some area row has
     its region id and none of those rows is at district level; references
     to nothing are left to ``region_orphans``. The area side is reduced to
-    distinct ids and broadcast after its size is checked, so the site rows
-    (one region may hold a tenth of them) are filtered where they are read.
+    distinct ids and written once, so that its size is known: while it is
+    small, the site rows (one region may hold a tenth of them) are filtered
+    where they are read.
     """
-    from tableaudit.session import broadcast_if_small
-
     areas = load(spark, tables_dir, "area_master").where(F.col("id").isNotNull())
     levels = areas.groupBy(F.col("id").alias("region_id")).agg(
         F.max(F.col("area_level_id").eqNullSafe(F.lit(DISTRICT_LEVEL))).alias("is_district"),
         F.min("area_level_id").alias("area_level_id"),
     )
-    wrong = broadcast_if_small(levels.where(~F.col("is_district")).drop("is_district"))
+    wrong = materialize(levels.where(~F.col("is_district")).drop("is_district"))
     sites = load(spark, tables_dir, "site_master")
     return sites.join(wrong, "region_id").select("id", "region_id", "area_level_id")
 

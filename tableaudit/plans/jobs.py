@@ -1,10 +1,10 @@
 """Configured jobs: read, check, save the evidence, count.
 
 A job computes all of its numbers in one aggregate that reads only the
-checked columns, then writes the evidence in one more pass
-(``sources.sinks.save_with_counts``), where a naive job would re-run the
-whole plan once per number. The evidence is read back from what was saved,
-so the returned rows are exactly what a reader of the output folder sees.
+checked columns and writes the evidence in one more pass, where a naive job
+would re-run the whole plan once per number. Evidence that people open is
+one file; the rows a job returns come from a copy written in parallel, so
+that later work on them is not bound to one task.
 
 ``run_check`` runs one check described by plain values (the same shape as
 one row of the rule catalog, or a YAML job file loaded with ``load_config``).
@@ -16,9 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,11 +36,12 @@ from tableaudit.plans.tables import (
     site_master_text,
     table_path,
 )
-from tableaudit.session import remove_stage, stage, work_path
-from tableaudit.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
-from tableaudit.sources.sinks import data_files, read_saved_csv, save_result, save_with_counts
+from tableaudit.session import materialize, remove_stage, stage, work_path
+from tableaudit.sources.files import CSV_WRITE_OPTIONS
+from tableaudit.sources.sinks import data_files, read_saved, read_saved_csv, save_result
 
 CHECK_KINDS = ("null", "numeric", "length", "key_difference", "compare")
+ONE_TABLE_KINDS = CHECK_KINDS[:3]
 
 
 @dataclass
@@ -59,9 +62,11 @@ def _save_summary(spark: SparkSession, summary: Mapping[str, Any], path: str) ->
 # --- one-table jobs ---------------------------------------------------------
 
 def _one_table_job(spark: SparkSession, df: DataFrame, violation, counts, out: str) -> JobResult:
-    summary = save_with_counts(df, violation, out, counts)
+    summary = {k: int(v) for k, v in df.agg(*[c.alias(k) for k, c in counts.items()]).first().asDict().items()}
+    rows = materialize(df.where(violation), "violations")
+    save_result(rows, out)
     _save_summary(spark, summary, out + "_summary")
-    return JobResult(read_saved_csv(spark, out, df.schema), summary, [out])
+    return JobResult(rows, summary, [out])
 
 
 def missing_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,21 +97,21 @@ def length_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- two-table jobs ---------------------------------------------------------
 
 def key_difference_job_result(
-    spark: SparkSession, left: DataFrame, right: DataFrame, left_key: str, right_key: str, out: str, how: str = "left"
+    spark: SparkSession, left: DataFrame, right: DataFrame, left_key: str, right_key: str, out: str, how: str = "left", fmt: str = "csv"
 ) -> JobResult:
     """Both directions of a key difference saved to ``<out>1`` and ``<out>2``, with row counts."""
-    d1 = compare.key_difference(left, right, left_key, right_key, how)
-    d2 = compare.key_difference(right, left, right_key, left_key, how, left_prefix="DR2_", right_prefix="DR1_")
-    save_result(d1, out + "1")
-    save_result(d2, out + "2")
-    # Every saved row is unmatched, so the counts are the saved rows: the
-    # joins run once, and the numbers are exactly what the folders hold.
-    c1 = d1.columns
-    back1 = read_saved_csv(spark, out + "1", d1.schema).select(F.lit(1).alias("direction"), *c1)
-    back2 = read_saved_csv(spark, out + "2", d2.schema).select(F.lit(2).alias("direction"), *c1)
-    summary = {"only_left_rows": back1.count(), "only_right_rows": back2.count()}
+    # Every row is unmatched, so the counts are the written rows and the joins run once.
+    d1 = materialize(compare.key_difference(left, right, left_key, right_key, how), "only_left")
+    d2 = materialize(
+        compare.key_difference(right, left, right_key, left_key, how, left_prefix="DR2_", right_prefix="DR1_"), "only_right"
+    )
+    save_result(d1, out + "1", fmt)
+    save_result(d2, out + "2", fmt)
+    summary = {"only_left_rows": d1.count(), "only_right_rows": d2.count()}
     _save_summary(spark, summary, out + "_summary")
-    return JobResult(back1.unionByName(back2), summary, [out + "1", out + "2"])
+    names = [R.column(c) for c in d1.columns]
+    both = d1.select(F.lit(1).alias("direction"), *names).unionByName(d2.select(F.lit(2).alias("direction"), *names))
+    return JobResult(both, summary, [out + "1", out + "2"])
 
 
 def key_difference_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,10 +129,9 @@ def save_key_difference(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cell_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area tables compared cell by cell (mode left, all eight columns), saved as one CSV."""
     a, b = load(spark, tables_dir, "area_master"), load(spark, tables_dir, "area_replica")
-    compared = compare.compare_cells(a, b, "id", "id", [(c, c) for c in AREA_COLUMNS], "left")
-    out = work_path(spark, "cell_comparison_job")
-    save_result(compared, out)
-    return read_saved_csv(spark, out, compared.schema)
+    compared = materialize(compare.compare_cells(a, b, "id", "id", [(c, c) for c in AREA_COLUMNS], "left"), "compared")
+    save_result(compared, work_path(spark, "cell_comparison_job"))
+    return compared
 
 
 def run_reconcile(spark: SparkSession, left: DataFrame, right: DataFrame, pairs, name: str) -> DataFrame:
@@ -159,8 +163,7 @@ def save_result_many_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = site_rules()[:2]
     flags = df.select("id", "exported_at", *[r.violation.alias(r.name) for r in rules])
     out = work_path(spark, "save_result_many_files")
-    tasks = spark.sparkContext.defaultParallelism
-    save_result(flags, out, num_files=tasks)
+    save_result(flags, out, num_files=None)
     return read_saved_csv(spark, out, flags.schema)
 
 
@@ -215,72 +218,99 @@ def validate_rule(rule: Mapping[str, Any], schemas: Mapping[str, Sequence[str]])
     return problems
 
 
-def _catalog(spark: SparkSession, tables_dir: str) -> tuple[list[dict], dict[str, DataFrame]]:
-    rules = [r.asDict(recursive=True) for r in load(spark, tables_dir, "check_rules").orderBy("rule_id").collect()]
-    tables = {t: load(spark, tables_dir, t) for t in DATA_TABLES}
-    return rules, tables
+def rule_problems(schemas: Mapping[str, Sequence[str]]) -> Column:
+    """``validate_rule`` for every row of a rule table at once: its problems, an array of texts."""
+    c = F.col
+    kind, table, other, pairs = c("check_kind"), c("table_name"), c("other_table"), c("column_pairs")
+    columns = F.create_map(*[x for t, names in schemas.items() for x in (F.lit(t), F.array(*[F.lit(n) for n in names]))])
+
+    def no(condition: Column) -> Column:
+        return ~F.coalesce(condition, F.lit(False))
+
+    def text(*parts) -> Column:
+        return F.concat(*[F.lit(p) if isinstance(p, str) else F.coalesce(p, F.lit("NULL")) for p in parts])
+
+    def unknown(name: Column) -> Column:
+        return no(name.isin(*schemas))
+
+    def lacks(name: Column, column: Column) -> Column:
+        return ~unknown(name) & no(F.array_contains(columns[name], column))
+
+    two_tables, compares = kind.isin("key_difference", "compare"), kind == "compare"
+    lefts = F.transform(pairs, lambda p: p["left"])
+    checks = [
+        (no(kind.isin(*CHECK_KINDS)), text("unknown check kind ", kind)),
+        (unknown(table), text("unknown table ", table)),
+        (lacks(table, c("column_name")), text("column ", c("column_name"), " not in ", table)),
+        ((kind == "length") & no(c("length") > 0), F.lit("length must be above 0")),
+        (two_tables & unknown(other), text("unknown other table ", other)),
+        (two_tables & lacks(other, c("other_column")), text("column ", c("other_column"), " not in ", other)),
+        (two_tables & no(c("join_mode").isin(*compare.JOIN_MODES)), text("unknown join mode ", c("join_mode"))),
+        (compares & no(F.size(pairs) > 0), F.lit("no column pairs")),
+        (compares & (F.size(F.array_distinct(lefts)) < F.size(lefts)), F.lit("two pairs share a left column")),
+        (compares & F.exists(pairs, lambda p: lacks(table, p["left"])), text("a pair names a column not in ", table)),
+        (compares & F.exists(pairs, lambda p: lacks(other, p["right"])), text("a pair names a column not in ", other)),
+    ]
+    return F.array_compact(F.array(*[F.when(failed, problem) for failed, problem in checks]))
 
 
 def rule_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every catalog rule, enabled or not, with whether it can run and why not."""
-    rules, tables = _catalog(spark, tables_dir)
-    schemas = {t: df.columns for t, df in tables.items()}
-    rows = []
-    for rule in rules:
-        problems = validate_rule(rule, schemas)
-        rows.append((rule["rule_id"], not problems, "; ".join(problems) or None))
-    schema = "rule_id BIGINT, valid BOOLEAN, problem STRING"
-    return spark.createDataFrame(rows, schema)
-
+    schemas = {t: load(spark, tables_dir, t).columns for t in DATA_TABLES}
+    found = load(spark, tables_dir, "check_rules").select("rule_id", rule_problems(schemas).alias("found"))
+    valid = F.size("found") == 0
+    return found.select("rule_id", valid.alias("valid"), F.when(~valid, F.concat_ws("; ", "found")).alias("problem"))
+
+
+def run_check(
+    spark: SparkSession,
+    rule: Mapping[str, Any],
+    tables: Mapping[str, DataFrame],
+    out: str,
+    fmt: str = "csv",
+    num_files: int | None = 1,
+    all_rows: bool = False,
+) -> JobResult:
+    """Run one valid rule: save its offending rows to ``out`` and count.
 
-def run_check(spark: SparkSession, rule: Mapping[str, Any], tables: Mapping[str, DataFrame], out: str) -> dict[str, Any]:
-    """Run one valid rule: save its offending rows to ``out`` and return its counts."""
+    ``all_rows`` saves every row of a comparison, agreeing ones included.
+    """
     kind = rule["check_kind"]
     df = tables[rule["table_name"]]
-    col = F.col(rule["column_name"])
     total = F.count(F.lit(1))
-    if kind == "null":
-        n = save_with_counts(df, R.missing(col), out, {"total_rows": total, "violation_rows": F.count_if(R.missing(col))})
-        return {**n, "null_rows": None}
-    if kind == "numeric":
-        bad = R.not_numeric(col)
-        return save_with_counts(df, bad, out, {"total_rows": total, "violation_rows": F.count_if(bad), "null_rows": F.count_if(col.isNull())})
-    if kind == "length":
-        bad = R.wrong_length(col, int(rule["length"]))
-        n = save_with_counts(df, bad, out, {"total_rows": total, "violation_rows": F.count_if(bad)})
-        return {**n, "null_rows": None}
-    other = tables[rule["other_table"]]
-    lk, rk, how = rule["column_name"], rule["other_column"], rule["join_mode"]
+    staged = None
+    if kind in ONE_TABLE_KINDS:
+        rows, bad = df, _violation(rule)
+    else:
+        other = tables[rule["other_table"]]
+        lk, rk, how = rule["column_name"], rule["other_column"], rule["join_mode"]
+        if kind == "key_difference":
+            d1 = compare.key_difference(df, other, lk, rk, how)
+            d2 = compare.key_difference(other, df, rk, lk, how, left_prefix="DR2_", right_prefix="DR1_")
+            names = [R.column(c).cast("string").alias(c) for c in d1.columns]
+            rows = d1.select(F.lit(1).alias("direction"), *names).unionByName(d2.select(F.lit(2).alias("direction"), *names))
+            bad = F.lit(True)
+        else:
+            pairs = _pairs(rule)
+            rows = compare.compare_cells(df, other, lk, rk, pairs, how)
+            bad = reduce(or_, [~R.column(l + "_diff") for l, _ in pairs])
+        # The join runs once: its rows are written in parallel, then counted and saved from there.
+        rows, staged = stage(rows, kind)
+    counts = rows.agg(total.alias("total_rows"), F.count_if(bad).alias("violation_rows")).first().asDict()
     if kind == "key_difference":
-        d1 = compare.key_difference(df, other, lk, rk, how)
-        d2 = compare.key_difference(other, df, rk, lk, how, left_prefix="DR2_", right_prefix="DR1_")
-        both = d1.select(F.lit(1).alias("direction"), *[R.column(c).cast("string").alias(c) for c in d1.columns]).unionByName(
-            d2.select(F.lit(2).alias("direction"), *[R.column(c).cast("string").alias(c) for c in d1.columns])
-        )
-        save_result(both, out)
-        saved = read_saved_csv(spark, out, both.schema).count()
-        rows = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-        return {"total_rows": rows, "violation_rows": saved, "null_rows": None}
-    pairs = _pairs(rule)
-    # The join runs once: the comparison is staged, then counted and saved from the stage.
-    compared, staged = stage(compare.compare_cells(df, other, lk, rk, pairs, how), "compare")
-    flag_cols = [l + "_diff" for l, _ in pairs]
-    bad = F.lit(False)
-    for c in flag_cols:
-        bad = bad | ~F.col(c)
-    n = save_with_counts(compared, bad, out, {"total_rows": total, "violation_rows": F.count_if(bad)})
-    remove_stage(spark, staged)
-    return {**n, "null_rows": None}
+        counts["total_rows"] = df.count()
+    counts["null_rows"] = df.where(R.column(rule["column_name"]).isNull()).count() if kind == "numeric" else None
+    save_result(rows if all_rows else rows.where(bad), out, fmt, num_files)
+    if staged:
+        remove_stage(spark, staged)
+    return JobResult(read_saved(spark, out, rows.schema, fmt), counts, [out])
 
 
 RULE_SUMMARY_SCHEMA = "rule_id BIGINT, check_kind STRING, status STRING, total_rows BIGINT, violation_rows BIGINT, null_rows BIGINT"
 
 
-ONE_TABLE_KINDS = ("null", "numeric", "length")
-
-
 def _violation(rule: Mapping[str, Any]):
-    col = F.col(rule["column_name"])
+    col = R.column(rule["column_name"])
     if rule["check_kind"] == "null":
         return R.missing(col)
     if rule["check_kind"] == "numeric":
@@ -301,7 +331,7 @@ def run_table_rules(spark: SparkSession, df: DataFrame, rules: Sequence[Mapping[
         i = rule["rule_id"]
         aggs.append(F.count_if(_violation(rule)).alias(f"v{i}"))
         if rule["check_kind"] == "numeric":
-            aggs.append(F.count_if(F.col(rule["column_name"]).isNull()).alias(f"n{i}"))
+            aggs.append(F.count_if(R.column(rule["column_name"]).isNull()).alias(f"n{i}"))
     totals = df.agg(*aggs).first().asDict()
     failed = F.filter(F.array(*[F.when(_violation(r), F.lit(r["rule_id"])) for r in rules]), lambda x: x.isNotNull())
     evidence = df.select("*", F.explode(failed).alias("rule_id"))
@@ -312,6 +342,10 @@ def run_table_rules(spark: SparkSession, df: DataFrame, rules: Sequence[Mapping[
         .options(**CSV_WRITE_OPTIONS)
         .csv(out)
     )
+    # Rules that no row fails have an empty folder of their own.
+    for r in rules:
+        if not totals[f"v{r['rule_id']}"]:
+            save_result(df.limit(0), f"{out}/rule_id={r['rule_id']}")
     return {
         r["rule_id"]: {
             "total_rows": totals["total_rows"],
@@ -327,28 +361,31 @@ def rule_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Invalid rules are reported without running and never stop the others.
     One-table rules are batched per table (two passes over the table for
-    all of its rules); each two-table rule is its own join. Every output is
-    overwritten, so a rerun replaces the previous results.
+    all of its rules); each two-table rule is its own join. The list of this
+    run's rules is written first and replaces the whole output of the
+    previous run, rules that are no longer enabled included.
     """
-    rules, tables = _catalog(spark, tables_dir)
-    schemas = {t: df.columns for t, df in tables.items()}
+    tables = {t: load(spark, tables_dir, t) for t in DATA_TABLES}
+    catalog = load(spark, tables_dir, "check_rules").where("enabled")
+    problems = rule_problems({t: df.columns for t, df in tables.items()})
+    rules = [r.asDict(recursive=True) for r in catalog.withColumn("problems", problems).orderBy("rule_id").collect()]
     base = work_path(spark, "rule_catalog_job")
-    enabled = [r for r in rules if r.get("enabled")]
-    valid = [r for r in enabled if not validate_rule(r, schemas)]
+    listed = [(r["rule_id"], "; ".join(r["problems"]) or None) for r in rules]
+    spark.createDataFrame(listed, "rule_id BIGINT, problem STRING").write.mode("overwrite").json(base)
+    valid = [r for r in rules if not r["problems"]]
     results: dict[int, dict[str, Any]] = {}
     for table in sorted({r["table_name"] for r in valid if r["check_kind"] in ONE_TABLE_KINDS}):
         batch = [r for r in valid if r["table_name"] == table and r["check_kind"] in ONE_TABLE_KINDS]
         results.update(run_table_rules(spark, tables[table], batch, f"{base}/table={table}"))
     for rule in valid:
         if rule["check_kind"] not in ONE_TABLE_KINDS:
-            results[rule["rule_id"]] = run_check(spark, rule, tables, f"{base}/rule_id={rule['rule_id']}")
+            out = f"{base}/table={rule['table_name']}/rule_id={rule['rule_id']}"
+            results[rule["rule_id"]] = run_check(spark, rule, tables, out, num_files=None).summary
     rows = []
-    for rule in enabled:
-        n = results.get(rule["rule_id"])
-        if n is None:
-            rows.append((rule["rule_id"], rule["check_kind"], "invalid", None, None, None))
-        else:
-            rows.append((rule["rule_id"], rule["check_kind"], "ok", n["total_rows"], n["violation_rows"], n["null_rows"]))
+    for rule in rules:
+        n = results.get(rule["rule_id"], {})
+        numbers = [n.get(k) for k in ("total_rows", "violation_rows", "null_rows")]
+        rows.append((rule["rule_id"], rule["check_kind"], "ok" if n else "invalid", *numbers))
     report = spark.createDataFrame(rows, RULE_SUMMARY_SCHEMA)
     report.write.mode("overwrite").json(f"{base}/_report")
     return report
@@ -373,7 +410,9 @@ def run_job(spark: SparkSession, config: Mapping[str, Any]) -> JobResult:
     description, see ``sources.read_table``), ``column``; ``length`` for
     length checks; ``other_source``, ``other_column`` and ``join_mode`` for
     two-table checks; ``column_pairs`` (list of ``[left, right]``) for
-    comparisons; ``save_path``. A missing key is an error.
+    comparisons; ``save_path``, and optionally ``save_format`` (csv) and
+    ``save_rows`` (``violations``, or ``all`` for every row compared). Any
+    other missing key is an error.
     """
     from tableaudit.sources.dispatch import read_table
 
@@ -388,10 +427,8 @@ def run_job(spark: SparkSession, config: Mapping[str, Any]) -> JobResult:
     problems = validate_rule(rule, {k: v.columns for k, v in tables.items()})
     if problems:
         raise ValueError("; ".join(problems))
-    out = config["save_path"]
-    counts = run_check(spark, rule, tables, out)
-    saved = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(out)
-    return JobResult(saved, counts, [out])
+    every = kind == "compare" and config.get("save_rows") == "all"
+    return run_check(spark, rule, tables, config["save_path"], config.get("save_format", "csv"), all_rows=every)
 
 
 __all__ = [
@@ -468,7 +505,8 @@ def translate_legacy_config(cfg: Mapping[str, Any], check: str) -> dict[str, Any
     Keys used: ``data_source``, ``data_export_path`` (and ``data_export_path2``),
     ``need_structType`` with ``col_name`` (or ``col_name1``/``col_name2``),
     ``need_check_col_name``, ``len``, ``join_col_name1``/``join_col_name2``,
-    ``join_mode``, ``need_check_col`` and ``data_save_path``. Session keys
+    ``join_mode``, ``need_check_col``, ``data_save_path`` and
+    ``data_save_style``. A comparison saves every row it compares. Session keys
     (``appname``, ``master_set``, ``loglevel``) are ignored: the caller owns
     the session. The check kind is not in these files, so it is passed in.
     """
@@ -486,6 +524,8 @@ def translate_legacy_config(cfg: Mapping[str, Any], check: str) -> dict[str, Any
         return spec
 
     out: dict[str, Any] = {"check": check, "save_path": cfg["data_save_path"]}
+    if cfg.get("data_save_style"):
+        out["save_format"] = cfg["data_save_style"]
     if check in ("null", "numeric", "length"):
         out.update(source=source("data_export_path", "col_name"), column=cfg["need_check_col_name"])
         if check == "length":
@@ -500,6 +540,7 @@ def translate_legacy_config(cfg: Mapping[str, Any], check: str) -> dict[str, Any
     )
     if check == "compare":
         out["column_pairs"] = [list(p) for p in cfg["need_check_col"]]
+        out["save_rows"] = "all"
     return out
 
 
@@ -517,5 +558,12 @@ def run_legacy_job(spark: SparkSession, cfg: Mapping[str, Any] | str, check: str
         return run_job(spark, config)
     left, right = read_table(spark, config["source"]), read_table(spark, config["other_source"])
     return key_difference_job_result(
-        spark, left, right, config["column"], config["other_column"], config["save_path"], config["join_mode"]
+        spark,
+        left,
+        right,
+        config["column"],
+        config["other_column"],
+        config["save_path"],
+        config["join_mode"],
+        config.get("save_format", "csv"),
     )

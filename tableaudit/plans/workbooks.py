@@ -51,9 +51,8 @@ def workbook_numeric_format_job(spark: SparkSession, tables_dir: str) -> DataFra
     c = F.col("address_id")
     bad = R.not_numeric(c)
     out = work_path(spark, "workbook_numeric_format_job", "violations")
-    summary = save_with_counts(
-        recs, bad, out, {"total_rows": F.count(F.lit(1)), "null_rows": F.count_if(c.isNull()), "violation_rows": F.count_if(bad)}
-    )
+    counts = {"total_rows": F.count(F.lit(1)), "null_rows": F.count_if(c.isNull()), "violation_rows": F.count_if(bad)}
+    summary = save_with_counts(recs, bad, out, counts, num_files=None)
     _save_summary(spark, summary, out + "_summary")
     return recs.where(bad)
 

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts.
+"""Session-level helpers: the shared work folder, staged tables and code for Python workers.
 
 Jobs that save evidence or cut lineage write below the folder the cluster
 names in ``spark.checkpoint.dir``. Only a local session without that setting
@@ -7,16 +7,13 @@ gets a private temporary folder; on a cluster the setting is required.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Rows of a derived table that may be shipped to every task as a broadcast.
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -48,6 +45,8 @@ def stage(df: DataFrame, name: str = "stage") -> tuple[DataFrame, str]:
 
     The read-back frame has no lineage beyond the written files, so a lost
     executor recomputes nothing upstream, and the plan runs exactly once.
+    The optimizer knows the size of the written files, so a join with a
+    small staged table is a broadcast and one with a large table is not.
     """
     spark = df.sparkSession
     path = work_path(spark, "stages", f"{name}-{uuid.uuid4().hex}")
@@ -67,17 +66,6 @@ def remove_stage(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Materialize a derived table and mark it for broadcast when its size is proven small.
-
-    Beyond ``max_rows`` the table is returned unmarked, and the join falls
-    back to a shuffle join whose skewed partitions adaptive execution splits.
-    """
-    table = materialize(df)
-    n = table.count()
-    return F.broadcast(table) if n <= max_rows else table
-
-
 _SHIPPED: set[str] = set()
 
 
@@ -85,27 +73,25 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``tableaudit`` importable by Python workers (once per application).
 
     Work that runs Python on executors (the workbook decoder) refers to this
-    package's functions. When the package is not installed on the workers,
-    a zip of it is written to the shared work folder and added with
-    ``addPyFile``. On a work folder that is not a filesystem path (an object
-    store), the package must be installed on the executors instead.
+    package's functions. A zip of the package is written to the shared work
+    folder, which may be on any file system Spark can write to, and added
+    with ``addPyFile``.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    target = work_path(spark, "python", sc.applicationId)
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        _SHIPPED.add(sc.applicationId)
-        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "tableaudit.zip")
-    with zipfile.ZipFile(archive, "w") as z:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as z:
         for root, _dirs, files in os.walk(package_dir):
             for f in files:
                 if f.endswith(".py"):
                     full = os.path.join(root, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    path = sc._jvm.org.apache.hadoop.fs.Path(work_path(spark, "python", sc.applicationId, "tableaudit.zip"))
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    out.write(bytearray(packed.getvalue()))
+    out.close()
+    sc.addPyFile(fs.makeQualified(path).toString())
     _SHIPPED.add(sc.applicationId)

@@ -62,9 +62,13 @@ def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
-    """CSV with a header, read under a declared schema with exact-text options."""
-    return spark.read.schema(schema).options(**{**CSV_READ_OPTIONS, **options}).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, **options: str) -> DataFrame:
+    """CSV with a header, read with exact-text options under a declared schema.
+
+    Without one, the columns are named by the header and read as text.
+    """
+    reader = spark.read.options(**{**CSV_READ_OPTIONS, **options})
+    return (reader.schema(schema) if schema else reader).csv(path)
 
 
 def read_json(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:

@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableaudit.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from tableaudit.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, TIMESTAMP_TEXT_FORMAT
+
+# Options by format; formats without an entry keep values exactly by themselves.
+WRITE_OPTIONS = {"csv": CSV_WRITE_OPTIONS, "json": {"timestampFormat": TIMESTAMP_TEXT_FORMAT}}
 
 
 def _normal(path: str) -> str:
@@ -43,7 +46,7 @@ def save_result(
     """Write ``df`` to ``path`` (overwrite). CSV keeps NULL, '' and spaces apart."""
     refuse_input_overlap(df, path)
     out = df.repartition(num_files) if num_files else df
-    opts = dict(CSV_WRITE_OPTIONS) if fmt == "csv" else {}
+    opts = dict(WRITE_OPTIONS.get(fmt, {}))
     if fmt == "csv" and len(df.columns) == 1:
         # A lone empty field would be a blank line, which readers skip.
         opts["nullValue"] = CSV_READ_OPTIONS["nullValue"]
@@ -77,17 +80,13 @@ def read_saved_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
-def save_key_difference(
-    first: DataFrame, second: DataFrame, path: str, num_files: int | None = 1
-) -> tuple[str, str]:
-    """Save the two directions of a key difference to ``<path>1`` and ``<path>2``."""
-    p1, p2 = f"{path}1", f"{path}2"
-    save_result(first, p1, num_files=num_files)
-    save_result(second, p2, num_files=num_files)
-    return p1, p2
+def read_saved(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:
+    """Like ``read_saved_csv``, for a result saved in any format."""
+    if fmt == "csv":
+        return read_saved_csv(spark, path, schema)
+    return spark.read.schema(schema).format(fmt).options(**WRITE_OPTIONS.get(fmt, {})).load(path)
 
 
 def data_files(path: str) -> Sequence[str]:
-    """Data files of a local output folder (hidden and marker files left out)."""
-    local = _normal(path)
-    return sorted(f for f in os.listdir(local) if not f.startswith((".", "_")))
+    """Names of the data files of an output folder on any file system (hidden and marker files left out)."""
+    return sorted(f.rsplit("/", 1)[-1] for f in SparkSession.active().read.format("binaryFile").load(path).inputFiles())

@@ -4,7 +4,7 @@ Every query keeps its progress in a checkpoint folder, so a stopped query
 restarts where it left off: appended rows go through the file sink, whose
 commit log makes each micro-batch land exactly once; running counts are
 streaming aggregations whose state lives in the checkpoint; the current
-state table is upserted into new version folders named by a manifest, so a
+state table takes each batch as a new part named by a manifest, so a
 replayed batch changes nothing and a stop never leaves it half written.
 """
 

@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tableaudit.functions import rules as R
 from tableaudit.operators import compare
 from tableaudit.operators.duplicates import latest_rows
-from tableaudit.session import remove_stage, ship_package, stage
+from tableaudit.session import ship_package, stage
 from tableaudit.sources import excel
 
 
@@ -122,26 +122,13 @@ def _committed_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(out)
 
 
-def _manifest(spark: SparkSession, table: str, version: int) -> DataFrame:
-    return spark.read.parquet(f"{table}/_manifest/v={version}")
+def _manifest(spark: SparkSession, table: str, version: int) -> list[Row]:
+    """The parts of the table at ``version``, largest first; their number grows with the logarithm of its rows."""
+    return spark.read.parquet(f"{table}/_manifest/v={version}").orderBy(F.desc("row_count")).collect()
 
 
-def _bucket_rows(spark: SparkSession, table: str, manifest: DataFrame, buckets: DataFrame | None = None) -> DataFrame | None:
-    """Rows of the buckets a manifest lists (optionally only ``buckets``), with their bucket column."""
-    wanted = manifest if buckets is None else manifest.join(buckets, "bucket", "left_semi")
-    by_version: dict[int, list[int]] = {}
-    for r in wanted.collect():
-        by_version.setdefault(int(r["version"]), []).append(int(r["bucket"]))
-    parts = []
-    for version, bs in sorted(by_version.items()):
-        base = f"{table}/v={version}"
-        parts.append(spark.read.option("basePath", base).parquet(*[f"{base}/bucket={b}" for b in bs]))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _read_parts(spark: SparkSession, table: str, parts: Sequence[str]) -> DataFrame:
+    return spark.read.parquet(*[f"{table}/{p}" for p in parts])
 
 
 def current_state_table(
@@ -151,47 +138,52 @@ def current_state_table(
     tie_break: Sequence[str],
     table: str,
     checkpoint: str,
-    buckets: int = 64,
     available_now: bool = True,
 ) -> list[StreamingQuery]:
     """Upsert each batch into a current-state table keyed by ``key``; the newest row wins.
 
-    The table is split into ``buckets`` by a hash of the key. A batch is
-    reduced to its best row per key and merged with the buckets it touches
-    only. The merged buckets are written to a new version folder
-    ``<table>/v=<batch>``, and then a manifest ``<table>/_manifest/v=<batch>``
-    names, for every bucket, the version that holds it. Readers follow the
-    newest complete manifest, so a stop at any moment leaves the previous
-    state readable, and a replayed batch rewrites only its own folders. The
-    winner is a pure function of the rows seen (greatest ``timestamp``, then
-    the smallest ``tie_break`` values), so late rows never displace newer
-    ones. Superseded version folders stay until the table is compacted
-    (``compact_current_state``).
+    A batch is reduced to its best row per key and written as a part of its
+    own, ``<table>/v=<version>``. Parts less than twice as large as what is
+    being written are merged with it, so each part is at least twice as large as the next:
+    a small batch leaves the large parts alone, a reader merges few parts,
+    and a row is rewritten a logarithmic number of times in all. A manifest
+    ``<table>/_manifest/v=<version>`` then names the parts. Readers follow
+    the newest complete manifest, so a stop at any moment leaves the
+    previous state readable. The winner is a pure function of the rows seen
+    (greatest ``timestamp``, then the smallest ``tie_break`` values), so late
+    rows never displace newer ones and a replayed batch changes nothing.
+    Merged parts stay until the table is compacted (``compact_current_state``).
     """
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int").alias("bucket")
-    columns = rows.columns
+    tie_break = list(tie_break)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def upsert(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
-        # Batch numbers start again with a new checkpoint, so versions have their own. A replayed
-        # batch merges to the same state.
+        # Batch numbers start again with a new checkpoint, so versions have their own.
         committed = _committed_versions(spark, table)
         version = committed[-1] + 1 if committed else 0
-        best, best_path = stage(
-            latest_rows(batch.where(F.col(key).isNotNull()), key, timestamp, tie_break).select(*columns, bucket), "upsert"
+        parts = [(r["part"], r["row_count"]) for r in _manifest(spark, table, committed[-1])] if committed else []
+
+        def write(df: DataFrame, part: str) -> int:
+            latest_rows(df, key, timestamp, tie_break).write.mode("overwrite").parquet(f"{table}/{part}")
+            return _read_parts(spark, table, [part]).count()
+
+        part = f"v={version}"
+        size = write(batch, part)
+        if parts and not size:
+            return
+        merge, total = [part], size
+        while parts and parts[-1][1] < 2 * total:
+            older, n = parts.pop()
+            merge.append(older)
+            total += n
+        if len(merge) > 1:
+            part = f"merged={version}"
+            size = write(_read_parts(spark, table, merge), part)
+        manifest = spark.createDataFrame(
+            [(p, n, key, timestamp, tie_break) for p, n in [*parts, (part, size)]],
+            "part STRING, row_count BIGINT, key STRING, timestamp STRING, tie_break ARRAY<STRING>",
         )
-        touched = best.select("bucket").distinct()
-        previous = _manifest(spark, table, committed[-1]) if committed else None
-        current = None if previous is None else _bucket_rows(spark, table, previous, touched)
-        merged = best
-        if current is not None:
-            both = current.select(*columns, "bucket").unionByName(best).drop("bucket")
-            merged = latest_rows(both, key, timestamp, tie_break).select(*columns, bucket)
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/v={version}")
-        mine = touched.select("bucket", F.lit(version).cast("bigint").alias("version"))
-        manifest = mine if previous is None else previous.join(touched, "bucket", "left_anti").unionByName(mine)
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{table}/_manifest/v={version}")
-        remove_stage(spark, best_path)
 
     q = _writer(rows, checkpoint, available_now).foreachBatch(upsert).start()
     return _run([q], available_now)
@@ -202,12 +194,14 @@ def read_current_state(spark: SparkSession, table: str) -> DataFrame:
     versions = _committed_versions(spark, table)
     if not versions:
         raise ValueError(f"{table} holds no committed state")
-    rows = _bucket_rows(spark, table, _manifest(spark, table, versions[-1]))
-    return rows.drop("bucket")
+    parts = _manifest(spark, table, versions[-1])
+    rows = _read_parts(spark, table, [p["part"] for p in parts])
+    by = parts[0]
+    return rows if len(parts) == 1 else latest_rows(rows, by["key"], by["timestamp"], by["tie_break"])
 
 
 def compact_current_state(spark: SparkSession, table: str, out: str) -> None:
-    """Write the current state as one plain table at ``out`` (no superseded versions)."""
+    """Write the current state as one plain table at ``out`` (no merged parts)."""
     read_current_state(spark, table).write.mode("overwrite").parquet(out)
 
 

@@ -8,6 +8,7 @@ import zipfile
 from pyspark.sql import types as T
 
 from tableaudit.sources import excel
+from tableaudit.sources.dispatch import read_table
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -168,3 +169,11 @@ def test_decoder_batches_are_bounded(monkeypatch):
     assert [b.num_rows for b in out] == [2, 2, 2, 1]
     last = out[-1].to_pydict()
     assert last["file_name"] == ["t"] and last["readable"] == [False]
+
+
+def test_header_names_without_declared_columns(spark, scratch):
+    with open(f"{scratch}/a.xlsx", "wb") as fh:
+        fh.write(workbook([["id", "addr.id", None, "id"], ["1", "x", "y", "z"]]))
+    rows = read_table(spark, {"kind": "workbook", "path": scratch})
+    assert rows.columns[2:] == ["id", "addr.id", "_c2", "_c3"]
+    assert [tuple(r)[1:] for r in rows.collect()] == [(2, "1", "x", "y", "z")]

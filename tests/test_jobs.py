@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tableaudit.functions import rules as R
 from tableaudit.operators import compare
 from tableaudit.plans import jobs
+from tableaudit.sources.files import CSV_READ_OPTIONS
 
 SCHEMAS = {"t": ["id", "a", "b"], "u": ["id", "a"]}
 
@@ -142,3 +143,42 @@ def test_original_job_file_translation():
         jobs.translate_legacy_config({**cfg, "data_source": "hive"}, "null")
     with pytest.raises(KeyError):
         jobs.translate_legacy_config({k: v for k, v in cfg.items() if k != "need_check_col_name"}, "null")
+
+
+def test_validation_of_a_rule_table_agrees_with_single_rules(spark, tables_dir):
+    schemas = {t: spark.read.parquet(os.path.join(tables_dir, f"{t}.parquet")).columns for t in jobs.DATA_TABLES}
+    rules = spark.read.parquet(os.path.join(tables_dir, "check_rules.parquet"))
+    # Every rule again with one field missing at a time.
+    fields = [c for c in rules.columns if c not in ("rule_id", "enabled")]
+    for field in [None, *fields]:
+        table = rules if field is None else rules.withColumn(field, F.lit(None).cast(rules.schema[field].dataType))
+        for r in table.withColumn("found", jobs.rule_problems(schemas)).collect():
+            assert bool(r["found"]) == bool(jobs.validate_rule(r.asDict(recursive=True), schemas)), (field, r)
+
+
+def test_every_enabled_rule_has_exactly_its_rows_saved(spark, tables_dir):
+    jobs.rule_catalog_job(spark, tables_dir)
+    base = jobs.work_path(spark, "rule_catalog_job")
+    stale = os.path.join(base, "table=site_master", "rule_id=999")
+    os.makedirs(stale)
+    report = jobs.rule_catalog_job(spark, tables_dir).where("status = 'ok'").collect()
+    assert not os.path.exists(stale)
+    tables = {r["rule_id"]: r["table_name"] for r in spark.read.parquet(os.path.join(tables_dir, "check_rules.parquet")).collect()}
+    assert report
+    for r in report:
+        folder = os.path.join(base, f"table={tables[r['rule_id']]}", f"rule_id={r['rule_id']}")
+        assert spark.read.options(**CSV_READ_OPTIONS).csv(folder).count() == r["violation_rows"]
+
+
+def test_original_job_files_keep_format_rows_and_header_names(spark, scratch):
+    # Made-up tables with a dot in a column name.
+    spark.createDataFrame([("1", "a"), ("2", "b"), (None, "c")], "id string, `addr.id` string").write.option("header", True).csv(f"{scratch}/left")
+    spark.createDataFrame([("1", "a"), ("2", "x")], "id string, `addr.id` string").write.option("header", True).csv(f"{scratch}/right")
+    cfg = {"data_source": "csv", "data_export_path": f"{scratch}/left", "data_export_path2": f"{scratch}/right",
+           "data_save_path": f"{scratch}/out", "data_save_style": "json", "join_col_name1": "id", "join_col_name2": "id",
+           "join_mode": "left", "need_check_col": [["addr.id", "addr.id"]], "need_check_col_name": "id"}
+    result = jobs.run_legacy_job(spark, cfg, "compare")
+    assert (result.summary["total_rows"], result.summary["violation_rows"]) == (3, 2)
+    assert spark.read.json(f"{scratch}/out").count() == result.rows.count() == 3
+    cfg["data_save_path"] = f"{scratch}/missing"
+    assert [tuple(r) for r in jobs.run_legacy_job(spark, cfg, "null").rows.collect()] == [(None, "c")]

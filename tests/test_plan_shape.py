@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from tableaudit.operators import checks, compare
 from tableaudit.plans import site_checks
+from tableaudit.session import materialize
 
 
 def _plan(df) -> str:
@@ -66,11 +69,13 @@ def test_null_keys_skip_the_shuffle(spark, tables_dir):
     assert "Exchange" in node.children().apply(1).toString() or "Broadcast" in node.children().apply(1).toString()
 
 
-def test_broadcast_only_below_the_bound(spark):
-    from tableaudit.session import broadcast_if_small
-
-    small = spark.range(3).toDF("k")
-    marked = broadcast_if_small(small, max_rows=10)._jdf.queryExecution().analyzed().toString().lower()
-    unmarked = broadcast_if_small(small, max_rows=2)._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" in marked
-    assert "broadcast" not in unmarked
+def test_staged_tables_broadcast_by_their_size_in_bytes(spark):
+    rows = spark.range(100_000).withColumn("k", F.col("id") % 7)
+    staged = materialize(spark.range(3).toDF("k"))
+    assert "BroadcastHashJoin" in _plan(rows.join(staged, "k"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10b")
+    try:
+        assert "SortMergeJoin" in _plan(rows.join(staged, "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

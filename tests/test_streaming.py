@@ -37,7 +37,7 @@ def test_checks_survive_a_restart(spark, scratch):
         streaming.missing_value_check(_stream(spark, landing), "address_id", f"{scratch}/rows", f"{scratch}/counts", f"{scratch}/cp1")
         streaming.daily_violation_counts(_stream(spark, landing), "exported_at", "address_id", f"{scratch}/days", f"{scratch}/cp2")
         streaming.unmatched_key_stream(_stream(spark, landing), site_ref, "id", "id", f"{scratch}/unmatched", f"{scratch}/cp3")
-        streaming.current_state_table(_stream(spark, landing), "id", "exported_at", ["id", "address_id"], f"{scratch}/current", f"{scratch}/cp4", buckets=4)
+        streaming.current_state_table(_stream(spark, landing), "id", "exported_at", ["id", "address_id"], f"{scratch}/current", f"{scratch}/cp4")
 
     _land(spark, first, landing, "a")
     run()
@@ -72,7 +72,7 @@ def test_upsert_ignores_late_rows(spark, scratch):
 def test_half_written_batch_is_invisible(spark, scratch):
     landing = os.path.join(scratch, "landing")
     _land(spark, [("1", "a", T0), ("2", "b", T0)], landing, "a")
-    streaming.current_state_table(_stream(spark, landing), "id", "exported_at", ["id", "address_id"], f"{scratch}/cur", f"{scratch}/cp", buckets=2)
+    streaming.current_state_table(_stream(spark, landing), "id", "exported_at", ["id", "address_id"], f"{scratch}/cur", f"{scratch}/cp")
     # A later version folder without a manifest, as a stop in the middle of a batch would leave it.
     spark.createDataFrame([("1", "zzz", T0 + dt.timedelta(days=9), 0)], "id string, address_id string, exported_at timestamp, bucket int").write.partitionBy("bucket").parquet(f"{scratch}/cur/v=99")
     got = sorted(tuple(r) for r in streaming.read_current_state(spark, f"{scratch}/cur").select("id", "address_id").collect())
@@ -88,3 +88,17 @@ def test_new_checkpoint_on_an_existing_table_keeps_all_rows(spark, scratch):
         streaming.current_state_table(stream, "id", "at", ["v"], f"{scratch}/table", f"{scratch}/checkpoint{run}")
     found = streaming.read_current_state(spark, f"{scratch}/table").select("id", "v").collect()
     assert sorted(map(tuple, found)) == [("a", "2"), ("b", "1")]
+
+
+def test_small_batch_writes_only_its_own_rows(spark, scratch):
+    schema = "id string, v int, at timestamp"
+    for run, n in enumerate([1000, 3, 2]):
+        at = f"timestamp'2026-01-0{run + 1} 00:00:00' at"
+        spark.range(n).selectExpr("cast(id as string) id", f"{run} v", at).write.parquet(f"{scratch}/in{run}")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/in{run}")
+        streaming.current_state_table(stream, "id", "at", ["v"], f"{scratch}/table", f"{scratch}/checkpoint{run}")
+    parts = spark.read.parquet(f"{scratch}/table/_manifest/v=2").collect()
+    # The third batch is merged with the second, whose size is like its own; the first part is left alone.
+    assert {p["part"]: p["row_count"] for p in parts} == {"v=0": 1000, "merged=2": 3}
+    found = streaming.read_current_state(spark, f"{scratch}/table").groupBy("v").count().collect()
+    assert {r["v"]: r["count"] for r in found} == {0: 997, 1: 1, 2: 2}
