@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tableaudit.llm import textbytes as tb
 
 BUCKETS, WIDTH, SIZES = 4096, 16, (2, 3, 4)
+# Texts whose n-gram shares are held at a time, 32 KB each.
+TEXTS = 512
 # Expected number of training texts for each language.
 SAMPLE = 1000
 # Share of rightly labelled texts that rejection may cost.
@@ -110,7 +112,7 @@ def learn(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: s
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, raw, offsets in tb.chunks(batch.column(1)):
+            for first, end, raw, offsets in tb.chunks(batch.column(1), most=TEXTS):
                 rows = [row.tobytes() for row in features(raw, offsets).astype(np.float16)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(rows, pa.binary())], names=["label", "features"])
 
@@ -144,7 +146,7 @@ def identify(docs: DataFrame, model: Model | None, text: str = "text") -> DataFr
         known = shared.value
         for batch in batches:
             names, scores = [], []
-            for _, _, raw, offsets in tb.chunks(batch.column(place)):
+            for _, _, raw, offsets in tb.chunks(batch.column(place), most=TEXTS):
                 data = raw.tobytes()
                 letters = np.array([any(map(str.isalpha, data[a:b].decode())) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())])
                 if known is None:

@@ -26,7 +26,7 @@ from tableaudit.llm.staging import numbered, staged
 WINDOW = 4096
 END_ID = 2
 DEPTH = 8
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 150_000
 
 
 class WordTokenizer:
@@ -34,7 +34,8 @@ class WordTokenizer:
 
     White space never joins or changes the tokens beside it, and neither does
     punctuation after a word of letters. What is remembered lasts for the life
-    of the Python worker, up to ``MEMO_WORDS`` entries of each kind.
+    of the Python worker. After about ``MEMO_WORDS`` new entries a memo is
+    laid aside, and what is not used again by the next time is forgotten.
     """
 
     def __init__(self, definition: str):
@@ -45,24 +46,30 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
+        self.older_words: dict[bytes, bytes] = {}
+        self.older_parts: dict[str, bytes] = {}
 
     def learn(self, words: set[bytes]) -> None:
         """Encode the words that are not remembered yet."""
         if len(self.words) > MEMO_WORDS:
-            self.words.clear()
+            self.older_words, self.words = self.words, {}
         if len(self.parts) > MEMO_WORDS:
-            self.parts.clear()
+            self.older_parts, self.parts = self.parts, {}
+        unseen = words - self.words.keys()
+        known = unseen & self.older_words.keys()
+        self.words.update((word, self.older_words[word]) for word in known)
         split = {}
-        for word in words:
-            if word in self.words:
-                continue
+        for word in unseen - known:
             whole = word.decode()
             letters = whole.rstrip(string.punctuation)
             if letters.isalpha():
                 split[word] = letters, whole[len(letters) :]
             else:
                 split[word] = whole, ""
-        new = [part for part in {part for pair in split.values() for part in pair} if part not in self.parts]
+        unseen = {part for pair in split.values() for part in pair} - self.parts.keys()
+        known = unseen & self.older_parts.keys()
+        self.parts.update((part, self.older_parts[part]) for part in known)
+        new = list(unseen - known)
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self.parts.update((part, array("I", e.ids).tobytes()) for part, e in zip(new, found))
         self.words.update((word, self.parts[a] + self.parts[b]) for word, (a, b) in split.items())
