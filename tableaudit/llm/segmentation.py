@@ -6,17 +6,20 @@ start of a word, so each word has a small lattice of its own. Every path gets
 its log probability plus Gumbel noise, and the highest ones are an exact sample
 of distinct paths. An A-star search finds them: the best value below a node is
 known before its paths are, so only nodes that hold a winner are opened.
+
+The lattices of many words are one table of arcs, and all words are drawn
+together, one arc of each at a time.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-import random
-import re
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -27,85 +30,117 @@ from pyspark.sql import functions as F
 from tableaudit.llm import textbytes as tb
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-MEMO_WORDS = 200_000
-# Up to this length all segmentations of one word are listed to draw another one.
-LISTED = 14
+# Bytes of text read at once, and characters whose lattices are built at once.
+READ_BYTES, BLOCK = 1 << 19, 1 << 18
+
+
+class Paths(NamedTuple):
+    """One path for each of some words: all piece ids, where each word's begin, and each word's log probability."""
+
+    ids: np.ndarray
+    at: np.ndarray
+    logs: np.ndarray
+
 
-Arcs = list[tuple[float, int, tuple[int, ...], float]]
+class Arcs(NamedTuple):
+    """Lattices of some words. Node ``n`` has the arcs ``first[n]`` to ``first[n + 1]``.
+
+    An arc has a piece (below 0: a character spelled in bytes), the node it leads
+    to (-1: the word ends), its log probability, and ``n`` plus the probability of
+    the node's arcs up to it. ``starts`` has the first node of each word.
+    """
+
+    starts: np.ndarray
+    first: np.ndarray
+    piece: np.ndarray
+    next: np.ndarray
+    log: np.ndarray
+    bound: np.ndarray
 
 
 class Lattice:
-    """Words as lattices of pieces. A piece weighs the less, the later its rank in the vocabulary."""
+    """Builds lattices of words. A piece weighs the less, the later its rank in the vocabulary; pieces are found by 64-bit hashes."""
 
     def __init__(self, model: bytes):
         import sentencepiece
 
-        self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        size = self.pieces.get_piece_size()
-        texts = [self.pieces.id_to_piece(k) for k in range(size)]
-        self.texts, self.bytes = texts, {k for k in range(size) if self.pieces.is_byte(k)}
-        self.byte_ids = {int(texts[k][1:-1], 16): k for k in self.bytes}
-        usable = [k for k in range(size) if k not in self.bytes and not self.pieces.is_control(k) and not self.pieces.is_unknown(k)]
-        self.ids = {texts[k]: (k, 1 / (2 + min(-self.pieces.get_score(k), size))) for k in usable}
-        self.longest = max(map(len, self.ids))
-        self.known: dict[str, list[Arcs]] = {}
-
-    def arcs(self, word: str) -> list[Arcs]:
-        """For each position: (cumulated probability, next position, piece ids, log probability)."""
-        if (found := self.known.get(word)) is not None:
-            return found
-        if len(self.known) > MEMO_WORDS:
-            self.known.clear()
-        n = len(word)
-        log_mass, out = [0.0] * (n + 1), []
-        for at in range(n - 1, -1, -1):
-            options = [(end, (hit[0],), math.log(hit[1]) + log_mass[end]) for end in range(at + 1, min(n, at + self.longest) + 1) if (hit := self.ids.get(word[at:end]))]
-            if not options or options[0][0] > at + 1:
-                octets = tuple(self.byte_ids[b] for b in word[at].encode())
-                options.append((at + 1, octets, len(octets) * -math.log(len(self.texts)) + log_mass[at + 1]))
-            top = max(weight for *_, weight in options)
-            log_mass[at] = total = top + math.log(sum(math.exp(weight - top) for *_, weight in options))
-            step, sum_ = [], 0.0
-            for end, ids, weight in sorted(options, key=lambda x: -x[2]):
-                sum_ += math.exp(weight - total)
-                step.append((sum_, end, ids, weight - total))
-            out.append(step)
-        out.reverse()
-        self.known[word] = out
-        return out
+        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+        size = pieces.get_piece_size()
+        self.texts = [pieces.id_to_piece(k) for k in range(size)]
+        self.bytes = {k for k in range(size) if pieces.is_byte(k)}
+        self.byte_ids = np.array(sorted(self.bytes, key=lambda k: int(self.texts[k][1:-1], 16)), np.int32)
+        by_length: dict[int, list[int]] = {}
+        for k in range(size):
+            if k not in self.bytes and not pieces.is_control(k) and not pieces.is_unknown(k):
+                by_length.setdefault(len(self.texts[k]), []).append(k)
+        self.weight = np.array([-math.log(2 + min(-pieces.get_score(k), size)) for k in range(size)])
+        # By length: which hashes may be pieces, the hashes in order, and their pieces.
+        self.known: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        for length, own in by_length.items():
+            symbols, hashes = code_points("".join(self.texts[k] for k in own)).reshape(-1, length), np.zeros(len(own), np.uint64)
+            for k in range(length):
+                hashes = hashes * tb.GRAM + symbols[:, k]
+            order, maybe = np.argsort(hashes), np.zeros(1 << 18, bool)
+            maybe[hashes >> np.uint64(46)] = True
+            self.known[length] = maybe, hashes[order], np.array(own, np.int32)[order]
 
-    def draw(self, word: str, uniform) -> tuple[tuple[int, ...], float]:
-        arcs, at, ids, log = self.arcs(word), 0, (), 0.0
-        while at < len(arcs):
-            options = arcs[at]
-            if len(options) > 1:
-                u = uniform()
-                for option in options:
-                    if u <= option[0]:
-                        break
-            else:
-                option = options[0]
-            at, log, ids = option[1], log + option[3], ids + option[2]
-        return ids, log
-
-    def listed(self, word: str) -> dict[tuple[int, ...], float]:
-        arcs, open_, out = self.arcs(word), [(0, (), 0.0)], {}
-        while open_:
-            at, ids, log = open_.pop()
-            if at == len(arcs):
-                out[ids] = log
-            else:
-                open_ += [(end, ids + piece, log + more) for _, end, piece, more in arcs[at]]
-        return out
+    def arcs(self, words: list[str]) -> Arcs:
+        symbols, sizes = code_points("".join(words)), np.array([len(w) for w in words])
+        stop = np.repeat(np.cumsum(sizes), sizes)
+        left = stop - np.arange(len(symbols))
+        hashes, spelled, found = np.zeros(len(symbols), np.uint64), np.ones(len(symbols), bool), []
+        arcs_of = np.zeros(len(symbols), np.int64)
+        for length in range(1, min(max(self.known), int(sizes.max())) + 1):
+            hashes = hashes[: len(symbols) - length + 1] * tb.GRAM + symbols[length - 1 :]
+            if length in self.known:
+                maybe, known, pieces = self.known[length]
+                place = np.flatnonzero(maybe[hashes >> np.uint64(46)] & (left[: len(hashes)] >= length))
+                at = np.minimum(np.searchsorted(known, hashes[place]), len(known) - 1)
+                hit = known[at] == hashes[place]
+                place, piece = place[hit], pieces[at[hit]]
+                found.append((place, np.full(len(place), length), piece, self.weight[piece], arcs_of[place]))
+                arcs_of[place] += 1
+                if length == 1:
+                    spelled[place] = False
+        place = np.flatnonzero(spelled)
+        found.append((place, np.ones(len(place), np.int64), -1 - symbols[place].astype(np.int32), octets(symbols[place]) * -math.log(len(self.texts)), arcs_of[place]))
+        arcs_of[place] += 1
+        place, length, piece, log, rank = (np.concatenate(x) for x in zip(*found))
+        # Nodes are numbered from the ends of the words, so that each one leads to lower numbers.
+        order = np.argsort(left.astype(np.uint16) if left.max() < 1 << 16 else left, kind="stable")
+        number = np.empty(len(order), np.int64)
+        number[order] = np.arange(len(order))
+        after = np.where(length == left[place], -1, number[np.minimum(place + length, len(order) - 1)])
+        first = np.concatenate([[0], np.cumsum(arcs_of[order])])
+        node = np.repeat(np.arange(len(symbols)), np.diff(first))
+        order = np.empty(len(node), np.int64)
+        order[first[number[place]] + rank] = np.arange(len(node))
+        after, piece, log = after[order], piece[order], log[order]
+        # The last entry is the end of a word.
+        mass = np.zeros(len(symbols) + 1)
+        levels = np.concatenate([[0], np.cumsum(np.bincount(left)[1:])]).tolist()
+        for low, high in zip(levels[:-1], levels[1:]):
+            a, b = first[low], first[high]
+            log[a:b] += mass[after[a:b]]
+            begin = first[low:high] - a
+            top = np.maximum.reduceat(log[a:b], begin)
+            mass[low:high] = top + np.log(np.add.reduceat(np.exp(log[a:b] - top[node[a:b] - low]), begin))
+        log -= mass[node]
+        sums = np.concatenate([[0], np.cumsum(np.exp(log))])
+        bound = node + np.minimum(sums[1:] - sums[first[node]], 1)
+        bound[first[1:] - 1] = np.arange(1, len(first))
+        return Arcs(number[np.cumsum(sizes) - sizes], first, piece, after, log, bound)
 
-    def another(self, word: str, used: set[tuple[int, ...]], uniform) -> tuple[tuple[int, ...], float]:
-        """A segmentation of the word outside ``used``. Long words have so many that redrawing ends soon."""
-        if len(word) > LISTED:
-            while (found := self.draw(word, uniform))[0] in used:
-                pass
-            return found
-        rest = [(ids, log) for ids, log in self.listed(word).items() if ids not in used]
-        return random.Random(int(uniform() * (1 << 53))).choices(rest, [math.exp(log) for _, log in rest])[0]
+    def spell(self, ids: np.ndarray) -> np.ndarray:
+        """Piece ids with characters that have no piece as those of their bytes."""
+        if not (ids < 0).any():
+            return ids
+        spelled = -1 - ids[ids < 0]
+        sizes = np.ones(len(ids), np.int64)
+        sizes[ids < 0] = octets(spelled)
+        out = np.repeat(ids, sizes)
+        out[out < 0] = self.byte_ids[np.frombuffer(spelled.astype(np.uint32).tobytes().decode("utf-32-le").encode(), np.uint8)]
+        return out
 
     def decode(self, ids: list[int]) -> str:
         """The text of a segmentation, exactly."""
@@ -113,45 +148,129 @@ class Lattice:
         return out.decode().replace(SPACE, " ")[1:]
 
 
+def octets(symbols: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes of each code point."""
+    return 1 + sum((symbols >= limit).astype(np.int64) for limit in (0x80, 0x800, 0x10000))
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+
+
+def draw(arcs: Arcs, words: np.ndarray, seeds: np.ndarray) -> Paths:
+    """A path for each of ``words`` (their places in ``arcs.starts``), by its own seed."""
+    logs, sizes, steps = np.zeros(len(words)), np.zeros(len(words), np.int64), []
+    word, node = np.arange(len(words)), arcs.starts[words]
+    while len(word):
+        uniform = (tb.mix(seeds[word] + np.array([len(steps)], np.uint64) * tb.GRAM) >> np.uint64(11)) * 2.0**-53
+        arc = np.minimum(np.searchsorted(arcs.bound, node + uniform, "right"), arcs.first[node + 1] - 1)
+        steps.append((word, arcs.piece[arc]))
+        logs[word] += arcs.log[arc]
+        sizes[word] += 1
+        node = arcs.next[arc]
+        word, node = word[node >= 0], node[node >= 0]
+    at = np.concatenate([[0], np.cumsum(sizes)])
+    ids = np.empty(at[-1], np.int32)
+    for n, (word, pieces) in enumerate(steps):
+        ids[at[word] + n] = pieces
+    return Paths(ids, at, logs)
+
+
+def another(arcs: Arcs, used: list[tuple[int, ...]], uniform) -> tuple[list[int], float]:
+    """A path of the only word in ``arcs`` outside ``used``: each arc loses the probability of the used paths through it."""
+    start, (first, piece, after, log) = int(arcs.starts[0]), (x.tolist() for x in arcs[1:5])
+    open_ = []
+    for ids in used:
+        node, path = start, []
+        for k in ids:
+            path.append(piece.index(k, first[node], first[node + 1]))
+            node = after[path[-1]]
+        open_.append((path, np.cumsum([log[a] for a in path][::-1])[::-1].tolist()))
+    node, ids, total = start, [], 0.0
+    while node >= 0:
+        own = range(first[node], first[node + 1])
+        left = [math.exp(log[a]) - sum(math.exp(logs[len(ids)]) for path, logs in open_ if path[len(ids)] == a) for a in own]
+        # Used up arcs may keep a rounding error.
+        left = [x if x > 1e-15 else 0.0 for x in left]
+        u, arc = uniform() * sum(left), own[left.index(max(left))]
+        for a, x in zip(own, left):
+            u -= x
+            if x and u < 0:
+                arc = a
+                break
+        open_ = [x for x in open_ if x[0][len(ids)] == arc]
+        ids.append(piece[arc])
+        total += log[arc]
+        node = after[arc]
+    return ids, total
+
+
 @lru_cache(maxsize=1)
 def lattice_of(model: bytes) -> Lattice:
     return Lattice(model)
 
 
-def sample(text: str, k: int, lattice: Lattice, seed: int) -> list[tuple[list[int], float, float]]:
-    """Up to ``k`` distinct segmentations: piece ids, log probability, and chance of being in such a sample."""
-    source = random.Random(seed)
-    uniform, noise = source.random, np.random.default_rng(seed)
-    words = re.findall(f"{SPACE}+[^{SPACE}]*", SPACE + text.replace(" ", SPACE))
-    many = np.array([any(len(options) > 1 for options in lattice.arcs(word)) for word in words])
-    found: list[tuple[list[tuple[int, ...]], np.ndarray, float]] = []
+def search(words: list[str], drawn: list[Paths], lattice: Lattice, seed: int) -> list[tuple[np.ndarray, float, float]]:
+    """Up to as many distinct segmentations of one text as ``drawn`` has: piece ids, log probability, chance of being in such a sample.
+
+    ``drawn`` has independent paths of the text's words; the n-th segmentation takes
+    from the n-th of them the words after the one where it leaves an earlier segmentation.
+    """
+    noise = np.random.default_rng(seed)
+    found: list[tuple[Paths, float]] = []
     # Nodes: best value below (negative, for the heap), path left, word where it is left, segmentations of that word used up and their share.
-    nodes: list[tuple[float, int, int, frozenset, float]] = [(math.log(noise.exponential()), -1, 0, frozenset(), 0.0)]
-    while nodes and len(found) < k:
+    nodes: list[tuple[float, int, int, list[tuple[int, ...]], float]] = [(math.log(noise.exponential()), -1, 0, [], 0.0)]
+    while nodes and len(found) < len(drawn):
         least, parent, left, used, share = heapq.heappop(nodes)
-        value = -least
-        if parent < 0:
-            drawn = [lattice.draw(word, uniform) for word in words]
-        else:
-            before = found[parent]
-            drawn = [*zip(before[0][:left], before[1][:left]), lattice.another(words[left], set(used), uniform), *(lattice.draw(word, uniform) for word in words[left + 1 :])]
-        ids, logs = [d[0] for d in drawn], np.array([d[1] for d in drawn])
+        path = drawn[len(found)]
+        if parent >= 0:
+            before = found[parent][0]
+            own, log = another(lattice.arcs([words[left]]), used, noise.random)
+            ids = np.concatenate([before.ids[: before.at[left]], np.array(own, np.int32), path.ids[path.at[left + 1] :]])
+            at = np.concatenate([before.at[: left + 1], path.at[left + 1 :] - path.at[left + 1] + before.at[left] + len(own)])
+            path = Paths(ids, at, np.concatenate([before.logs[:left], [log], path.logs[left + 1 :]]))
         # What other choices at each word hold, and the best perturbed value among them, below this one's.
-        prefix = np.cumsum(logs) - logs
-        gone = np.exp(logs)
+        gone = np.exp(path.logs)
         gone[left] += share
-        rest = np.where(many, np.maximum(1 - gone, 0), 0)
-        place = np.flatnonzero((rest > 1e-12) & (np.arange(len(words)) >= left))
+        place = left + np.flatnonzero(gone[left:] < 1 - 1e-12)
         if len(place):
-            mass = prefix[place] + np.log(rest[place])
-            best = -np.logaddexp(-value, np.log(noise.exponential(size=len(place))) - mass)
-            for n in np.argsort(-best)[: k + 1].tolist():
-                at = int(place[n])
-                heapq.heappush(nodes, (-float(best[n]), len(found), at, (used if at == left else frozenset()) | {ids[at]}, float(gone[at])))
-        found.append((ids, logs, value))
-    threshold = -nodes[0][0] if nodes else -math.inf
-    chance = lambda log: -math.expm1(-math.exp(min(log - threshold, 50))) if nodes else 1.0
-    return [([i for word in ids for i in word], float(logs.sum()), chance(float(logs.sum()))) for ids, logs, _ in found]
+            mass = (np.cumsum(path.logs) - path.logs)[place] + np.log(1 - gone[place])
+            best = -np.logaddexp(least, np.log(noise.exponential(size=len(place))) - mass)
+            for n in np.argsort(-best)[: len(drawn) + 1].tolist():
+                word = int(place[n])
+                ids = tuple(path.ids[path.at[word] : path.at[word + 1]].tolist())
+                heapq.heappush(nodes, (-float(best[n]), len(found), word, [*(used if word == left else []), ids], float(gone[word])))
+        found.append((path, -least))
+    out = []
+    for path, _ in found:
+        log = float(path.logs.sum())
+        out.append((lattice.spell(path.ids), log, -math.expm1(-math.exp(min(log + nodes[0][0], 50))) if nodes else 1.0))
+    return out
+
+
+def joined(parts: list[Paths]) -> Paths:
+    ends = np.cumsum([0, *(p.at[-1] for p in parts)])
+    return Paths(np.concatenate([p.ids for p in parts]), np.concatenate([[0], *(p.at[1:] + end for p, end in zip(parts, ends))]), np.concatenate([p.logs for p in parts]))
+
+
+def sample(texts: list[str], seeds: list[int], k: int, lattice: Lattice) -> Iterator[list[tuple[np.ndarray, float, float]]]:
+    """The result of ``search`` for each text; a text's segmentations depend on its own seed only."""
+    own = [re.findall(f"{SPACE}+[^{SPACE}]*", SPACE + text.replace(" ", SPACE)) for text in texts]
+    words, sizes = [w for part in own for w in part], np.array([len(part) for part in own])
+    at = np.concatenate([[0], np.cumsum(sizes)])
+    number = (np.arange(at[-1]) - np.repeat(at[:-1], sizes)).astype(np.uint64)
+    own_seed = np.repeat(np.array(seeds, np.uint64), sizes)
+    word_seeds = [tb.mix(tb.mix(own_seed * tb.BASE + np.uint64(n)) + number) for n in range(k)]
+    # Lattices take much more room than texts, so long texts have theirs in blocks.
+    block = np.cumsum([len(w) for w in words]) // BLOCK
+    cuts, parts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(words)], []
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        distinct = {w: n for n, w in enumerate(dict.fromkeys(words[a:b]))}
+        arcs, place = lattice.arcs(list(distinct)), np.array([distinct[w] for w in words[a:b]])
+        parts.append([draw(arcs, place, s[a:b]) for s in word_seeds])
+    drawn = [joined(list(p)) for p in zip(*parts)]
+    for n, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
+        yield search(own[n], [Paths(d.ids[d.at[a] : d.at[b]], d.at[a : b + 1] - d.at[a], d.logs[a:b]) for d in drawn], lattice, seeds[n])
 
 
 def sampled_segmentations(docs: DataFrame, model_file: str, k: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -167,12 +286,12 @@ def sampled_segmentations(docs: DataFrame, model_file: str, k: int = 2, key: str
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = lattice_of(model.value)
         for batch in batches:
-            for first, end, raw, offsets in tb.chunks(batch.column(1)):
+            for first, end, raw, offsets in tb.chunks(batch.column(1), READ_BYTES):
                 keys, data, row, out = batch.column(0).slice(first, end - first), raw.tobytes(), [], []
-                for n, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-                    for rank, found in enumerate(sample(data[a:b].decode(), k, lattice, crc32(str(keys[n]).encode())), 1):
-                        row.append(n)
-                        out.append((rank, np.array(found[0], np.int32), *found[1:]))
+                texts = [data[a:b].decode() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+                for n, found in enumerate(sample(texts, [crc32(str(key).encode()) for key in keys], k, lattice)):
+                    row += [n] * len(found)
+                    out += [(rank, *one) for rank, one in enumerate(found, 1)]
                 ranks, ids, logs, chances = zip(*out)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)), pa.array(np.concatenate(ids)))
                 yield pa.RecordBatch.from_arrays([keys.take(pa.array(row)), pa.array(ranks, pa.int32()), lists, pa.array(logs), pa.array(chances)], names=[key, "rank", "ids", "log_prob", "inclusion"])

@@ -176,6 +176,22 @@ def test_segmentations(docs):
     assert len({(r.doc_id, tuple(r.ids)) for r in rows}) == len(rows)
 
 
+def test_segmentation_chances():
+    """Segmentations of one word occur as often as their probabilities and inclusion scores say."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        lattice = segmentation.Lattice(f.read())
+    runs, first, either, weighted = 20_000, {}, {}, {}
+    for found in segmentation.sample(["banana"] * runs, list(range(runs)), 2, lattice):
+        for rank, (ids, log, chance) in enumerate(found):
+            path = tuple(ids.tolist())
+            first[path] = first.get(path, 0) + (rank == 0) / runs
+            either[path] = log
+            weighted[path] = weighted.get(path, 0) + np.exp(log) / chance / runs
+    assert len(either) > 5
+    for path, log in either.items():
+        assert abs(first[path] - np.exp(log)) < 0.015 and abs(weighted[path] - np.exp(log)) < 0.015
+
+
 def test_empty_tables(spark, empty):
     words = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
