@@ -17,7 +17,7 @@ import heapq
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 from zlib import crc32
@@ -31,7 +31,7 @@ from tableaudit.llm import textbytes as tb
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 # Bytes of text read at once, and characters whose lattices are built at once.
-READ_BYTES, BLOCK = 1 << 19, 1 << 18
+READ_BYTES, BLOCK = 1 << 19, 1 << 20
 
 
 class Paths(NamedTuple):
@@ -88,23 +88,24 @@ class Lattice:
         symbols, sizes = code_points("".join(words)), np.array([len(w) for w in words])
         stop = np.repeat(np.cumsum(sizes), sizes)
         left = stop - np.arange(len(symbols))
-        hashes, spelled, found = np.zeros(len(symbols), np.uint64), np.ones(len(symbols), bool), []
+        live, hashes, found = np.arange(len(symbols)), np.zeros(len(symbols), np.uint64), []
         arcs_of = np.zeros(len(symbols), np.int64)
         for length in range(1, min(max(self.known), int(sizes.max())) + 1):
-            hashes = hashes[: len(symbols) - length + 1] * tb.GRAM + symbols[length - 1 :]
+            inside = left[live] >= length
+            live, hashes = live[inside], hashes[inside]
+            hashes = hashes * tb.GRAM + symbols[live + length - 1]
             if length in self.known:
                 maybe, known, pieces = self.known[length]
-                place = np.flatnonzero(maybe[hashes >> np.uint64(46)] & (left[: len(hashes)] >= length))
-                at = np.minimum(np.searchsorted(known, hashes[place]), len(known) - 1)
-                hit = known[at] == hashes[place]
-                place, piece = place[hit], pieces[at[hit]]
+                likely = np.flatnonzero(maybe[hashes >> np.uint64(46)])
+                at = np.minimum(np.searchsorted(known, hashes[likely]), len(known) - 1)
+                hit = known[at] == hashes[likely]
+                place, piece = live[likely[hit]], pieces[at[hit]]
                 found.append((place, np.full(len(place), length), piece, self.weight[piece], arcs_of[place]))
                 arcs_of[place] += 1
-                if length == 1:
-                    spelled[place] = False
-        place = np.flatnonzero(spelled)
-        found.append((place, np.ones(len(place), np.int64), -1 - symbols[place].astype(np.int32), octets(symbols[place]) * -math.log(len(self.texts)), arcs_of[place]))
-        arcs_of[place] += 1
+            if length == 1:
+                place = np.flatnonzero(arcs_of == 0)
+                found.append((place, np.ones(len(place), np.int64), -1 - symbols[place].astype(np.int32), octets(symbols[place]) * -math.log(len(self.texts)), arcs_of[place]))
+                arcs_of[place] += 1
         place, length, piece, log, rank = (np.concatenate(x) for x in zip(*found))
         # Nodes are numbered from the ends of the words, so that each one leads to lower numbers.
         order = np.argsort(left.astype(np.uint16) if left.max() < 1 << 16 else left, kind="stable")
@@ -176,19 +177,19 @@ def draw(arcs: Arcs, words: np.ndarray, seeds: np.ndarray) -> Paths:
     return Paths(ids, at, logs)
 
 
-def another(arcs: Arcs, used: list[tuple[int, ...]], uniform) -> tuple[list[int], float]:
-    """A path of the only word in ``arcs`` outside ``used``: each arc loses the probability of the used paths through it."""
-    start, (first, piece, after, log) = int(arcs.starts[0]), (x.tolist() for x in arcs[1:5])
+def another(arcs: Arcs, start: int, used: list[tuple[int, ...]], uniform) -> tuple[list[int], float]:
+    """A path of the word at node ``start`` outside ``used``: each arc loses the probability of the used paths through it."""
+    first, piece, after, log = arcs.first, arcs.piece, arcs.next, arcs.log
     open_ = []
     for ids in used:
         node, path = start, []
         for k in ids:
-            path.append(piece.index(k, first[node], first[node + 1]))
+            path.append(int(first[node]) + piece[first[node] : first[node + 1]].tolist().index(k))
             node = after[path[-1]]
         open_.append((path, np.cumsum([log[a] for a in path][::-1])[::-1].tolist()))
     node, ids, total = start, [], 0.0
     while node >= 0:
-        own = range(first[node], first[node + 1])
+        own = range(int(first[node]), int(first[node + 1]))
         left = [math.exp(log[a]) - sum(math.exp(logs[len(ids)]) for path, logs in open_ if path[len(ids)] == a) for a in own]
         # Used up arcs may keep a rounding error.
         left = [x if x > 1e-15 else 0.0 for x in left]
@@ -199,8 +200,8 @@ def another(arcs: Arcs, used: list[tuple[int, ...]], uniform) -> tuple[list[int]
                 arc = a
                 break
         open_ = [x for x in open_ if x[0][len(ids)] == arc]
-        ids.append(piece[arc])
-        total += log[arc]
+        ids.append(int(piece[arc]))
+        total += float(log[arc])
         node = after[arc]
     return ids, total
 
@@ -210,10 +211,10 @@ def lattice_of(model: bytes) -> Lattice:
     return Lattice(model)
 
 
-def search(words: list[str], drawn: list[Paths], lattice: Lattice, seed: int) -> list[tuple[np.ndarray, float, float]]:
+def search(lattice_at: Callable[[int], tuple[Arcs, int]], drawn: list[Paths], lattice: Lattice, seed: int) -> list[tuple[np.ndarray, float, float]]:
     """Up to as many distinct segmentations of one text as ``drawn`` has: piece ids, log probability, chance of being in such a sample.
 
-    ``drawn`` has independent paths of the text's words; the n-th segmentation takes
+    ``lattice_at`` gives the arcs and first node of a word. ``drawn`` has independent paths of the text's words; the n-th segmentation takes
     from the n-th of them the words after the one where it leaves an earlier segmentation.
     """
     noise = np.random.default_rng(seed)
@@ -225,7 +226,7 @@ def search(words: list[str], drawn: list[Paths], lattice: Lattice, seed: int) ->
         path = drawn[len(found)]
         if parent >= 0:
             before = found[parent][0]
-            own, log = another(lattice.arcs([words[left]]), used, noise.random)
+            own, log = another(*lattice_at(left), used, noise.random)
             ids = np.concatenate([before.ids[: before.at[left]], np.array(own, np.int32), path.ids[path.at[left + 1] :]])
             at = np.concatenate([before.at[: left + 1], path.at[left + 1 :] - path.at[left + 1] + before.at[left] + len(own)])
             path = Paths(ids, at, np.concatenate([before.logs[:left], [log], path.logs[left + 1 :]]))
@@ -269,8 +270,15 @@ def sample(texts: list[str], seeds: list[int], k: int, lattice: Lattice) -> Iter
         arcs, place = lattice.arcs(list(distinct)), np.array([distinct[w] for w in words[a:b]])
         parts.append([draw(arcs, place, s[a:b]) for s in word_seeds])
     drawn = [joined(list(p)) for p in zip(*parts)]
+
+    def lattice_at(word: int) -> tuple[Arcs, int]:
+        if len(parts) == 1:
+            return arcs, int(arcs.starts[place[word]])
+        alone = lattice.arcs([words[word]])
+        return alone, int(alone.starts[0])
+
     for n, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
-        yield search(own[n], [Paths(d.ids[d.at[a] : d.at[b]], d.at[a : b + 1] - d.at[a], d.logs[a:b]) for d in drawn], lattice, seeds[n])
+        yield search(lambda word: lattice_at(a + word), [Paths(d.ids[d.at[a] : d.at[b]], d.at[a : b + 1] - d.at[a], d.logs[a:b]) for d in drawn], lattice, seeds[n])
 
 
 def sampled_segmentations(docs: DataFrame, model_file: str, k: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:

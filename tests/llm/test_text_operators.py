@@ -171,8 +171,8 @@ def test_segmentations(docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(file, "rb") as f:
         lattice = segmentation.Lattice(f.read())
-    rows = segmentation.sampled_segmentations(docs, file, 3).collect()
-    assert all(lattice.decode(r.ids) == (made_up_texts()[r.doc_id] or "") for r in rows)
+    rows, texts = segmentation.sampled_segmentations(docs, file, 3).collect(), made_up_texts()
+    assert all(lattice.decode(r.ids) == (texts[r.doc_id] or "") for r in rows)
     assert len({(r.doc_id, tuple(r.ids)) for r in rows}) == len(rows)
 
 
