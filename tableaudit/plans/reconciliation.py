@@ -311,3 +311,36 @@ def compare_cells_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+_CODE_KEY_SQL = "nullif(translate(trim(code, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '')"
+MISSING_ID_RECOVERY_SQL = f"""
+WITH s AS (
+  SELECT 'site_master' AS table_name, code, name, {_CODE_KEY_SQL} AS k, id IS NULL AS lacks, {_SITE_KEY_SQL.format(c='id')} AS n FROM site_master
+  UNION ALL
+  SELECT 'site_replica', code, name, {_CODE_KEY_SQL}, id IS NULL, id FROM site_replica),
+c AS (SELECT k, count(DISTINCT n) AS ids, min(n) AS one FROM s WHERE k IS NOT NULL AND n IS NOT NULL GROUP BY k)
+SELECT table_name, code, name, coalesce(ids, 0) AS candidate_ids, CASE WHEN ids = 1 THEN one END AS proposed_id
+FROM s LEFT JOIN c USING (k) WHERE lacks
+"""
+
+
+def missing_id_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site rows of either system without an id, and the id that other rows with their site code agree on.
+
+    Codes match without surrounding spaces and ASCII letter case. Each code is
+    reduced to its number of ids and the smallest one before the join.
+    """
+    master, replica = _sites(spark, tables_dir)
+    code = F.translate(F.trim("code"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    key = F.when(code != "", code).alias("code_key")
+    parts = [
+        df.select(F.lit(name).alias("table_name"), "code", "name", key, F.col("id").isNull().alias("lacks_id"), number.alias("number"))
+        for name, df, number in (("site_master", master, R.integer_key("id")), ("site_replica", replica, F.col("id")))
+    ]
+    rows = parts[0].unionByName(parts[1])
+    known = rows.where(F.col("code_key").isNotNull() & F.col("number").isNotNull()).select("code_key", "number").distinct()
+    per_code = known.groupBy("code_key").agg(F.count(F.lit(1)).alias("ids"), F.min("number").alias("one"))
+    return rows.where("lacks_id").join(per_code, "code_key", "left").select(
+        "table_name", "code", "name", F.coalesce("ids", F.lit(0)).cast("bigint").alias("candidate_ids"), F.when(F.col("ids") == 1, F.col("one")).alias("proposed_id")
+    )
