@@ -31,7 +31,7 @@ STEP = 16
 MARGIN, ROOM = 64, 176
 READ_BYTES = 1 << 19
 
-CONTEXTS = "bucket int, hashes binary, owners binary, starts binary, backs binary, counts binary, texts binary"
+CONTEXTS = "bucket int, hashes binary, owners binary, places binary, starts binary, backs binary, counts binary, texts binary"
 
 
 def anchors(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -101,7 +101,7 @@ def contexts(texts: DataFrame) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, shared = batch.column(0).to_numpy(), batch.column(2)
+            owners, places, shared = batch.column(0).to_numpy(), batch.column(3).to_numpy(), batch.column(2)
             for first, end, raw, offsets in tb.chunks(batch.column(1), READ_BYTES):
                 text, hashes, start, count, back = anchors(raw, offsets)
                 known = np.unique(np.frombuffer(b"".join(shared.slice(first, end - first).to_pylist()), np.uint64))
@@ -113,12 +113,12 @@ def contexts(texts: DataFrame) -> DataFrame:
                 data, rows = raw.tobytes(), []
                 for part in np.split(order, cuts[1:]) if len(order) else []:
                     body = b"".join([data[a : a + n] for a, n in zip(start[part].tolist(), (count[part] + LENGTH - 1).tolist())])
-                    rows.append((int(bucket[part[0]]), hashes[part].tobytes(), owners[first + text[part]].tobytes(), (start - offsets[text])[part].tobytes(), back[part].tobytes(), count[part].tobytes(), body))
+                    rows.append((int(bucket[part[0]]), hashes[part].tobytes(), owners[first + text[part]].tobytes(), places[first + text[part]].tobytes(), (start - offsets[text])[part].tobytes(), back[part].tobytes(), count[part].tobytes(), body))
                 names = [x.split()[0] for x in CONTEXTS.split(", ")]
-                columns = zip(*rows) if rows else [()] * 7
+                columns = zip(*rows) if rows else [()] * 8
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if k else pa.int32()) for k, c in enumerate(columns)], names=names)
 
-    return texts.select("owner", "text", "values").mapInArrow(send, CONTEXTS)
+    return texts.select("owner", "text", "values", "place").mapInArrow(send, CONTEXTS)
 
 
 def ranks(*keys: np.ndarray) -> np.ndarray:
@@ -132,8 +132,8 @@ def ranks(*keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def repeated(hashes: np.ndarray, back: np.ndarray, count: np.ndarray, text: list[bytes]) -> np.ndarray:
-    """For contexts in order of place: one flag per string, true if an earlier context has the same string."""
+def repeated(hashes: np.ndarray, places: np.ndarray, starts: np.ndarray, back: np.ndarray, count: np.ndarray, text: list[bytes]) -> np.ndarray:
+    """One flag per string of each context, true if the same string has an earlier place and start."""
     board = np.zeros((len(text), ROOM), np.uint8)
     left = MARGIN - back
     size = count + LENGTH - 1
@@ -149,16 +149,19 @@ def repeated(hashes: np.ndarray, back: np.ndarray, count: np.ndarray, text: list
         after = np.concatenate([rank[n][n // STEP :], np.full(n // STEP, -1)])
         rank[2 * n] = ranks(rank[n], after)
     owner = np.repeat(np.arange(len(text)), count)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count - left, count)
-    at = owner * ROOM + place
+    column = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count - left, count)
+    at = owner * ROOM + column
     sample = -(-at // STEP)
-    order_keys = [hashes[owner], place, rank[4 * STEP][sample], word(at), word(at + 8), rank[STEP][sample + 4], word(at + 76), word(at + 84), word(at + 92)]
-    suffix = np.lexsort([owner, *order_keys[::-1]])
-    same = np.ones(len(suffix) - 1, bool)
+    order_keys = [hashes[owner], column, rank[4 * STEP][sample], word(at), word(at + 8), rank[STEP][sample + 4], word(at + 76), word(at + 84), word(at + 92)]
+    place, start = places[owner], starts[owner] + column - left[owner]
+    suffix = np.lexsort([start, place, *order_keys[::-1]])
+    new = np.zeros(len(suffix), bool)
+    new[:1] = True
     for key in order_keys:
-        same &= key[suffix][1:] == key[suffix][:-1]
+        new[1:] |= key[suffix][1:] != key[suffix][:-1]
+    earliest = suffix[np.maximum.accumulate(np.where(new, np.arange(len(suffix)), 0))]
     out = np.zeros(len(suffix), bool)
-    out[suffix[1:]] = same
+    out[suffix] = (place[suffix] != place[earliest]) | (start[suffix] != start[earliest])
     return out
 
 
@@ -168,21 +171,23 @@ def repeats(packed_contexts: DataFrame) -> DataFrame:
 
     def sort_bucket(table: pa.Table) -> pa.Table:
         join = lambda name, kind=np.int64: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        hashes, owners, starts, back, count = join("hashes", np.uint64), join("owners"), join("starts"), join("backs"), join("counts")
+        hashes, owners, places, starts, back, count = join("hashes", np.uint64), *(join(name) for name in ("owners", "places", "starts", "backs", "counts"))
         body = b"".join(table["texts"].to_pylist())
         ends = np.cumsum(count + LENGTH - 1)
         cut = lambda k: body[ends[k] - count[k] - LENGTH + 1 : ends[k]]
-        order = np.lexsort((starts, owners))
+        order = np.lexsort((starts, places))
         seen: dict[tuple[int, bytes], int] = {}
-        again = np.zeros(len(order), bool)
+        model = np.arange(len(order))
         for k, side in zip(order.tolist(), back[order].tolist()):
-            if seen.setdefault((side, cut(k)), k) != k:
-                again[k] = True
+            model[k] = seen.setdefault((side, cut(k)), k)
+        again = (places != places[model]) | (starts != starts[model])
+        # Equal contexts at one place and start have the same repeats.
+        twins = np.flatnonzero(~again & (model != np.arange(len(model))))
         # Whole contexts seen before hold nothing new; an anchor left with one context has no partner.
-        first = order[~again[order]]
+        first = order[model[order] == order]
         _, group, size = np.unique(hashes[first], return_inverse=True, return_counts=True)
         first = first[size[group] > 1]
-        owner, start, number = [owners[again]], [starts[again]], [count[again]]
+        context, inside, number = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         first = first[np.argsort(hashes[first], kind="stable")]
         cuts = np.flatnonzero(np.diff(hashes[first], prepend=np.uint64(0)) != 0) if len(first) else []
         low = 0
@@ -190,17 +195,23 @@ def repeats(packed_contexts: DataFrame) -> DataFrame:
             # Whole anchors at a time, about 20,000 contexts.
             high = next((c for c in cuts[np.searchsorted(cuts, low + 20_000) :][:1]), len(first))
             part = first[low:high]
-            flags = repeated(hashes[part], back[part], count[part], [cut(k) for k in part.tolist()])
+            flags = repeated(hashes[part], places[part], starts[part], back[part], count[part], [cut(k) for k in part.tolist()])
             row = np.repeat(np.arange(len(part)), count[part])
             inner = np.arange(len(row)) - np.repeat(np.cumsum(count[part]) - count[part], count[part])
             hit = np.flatnonzero(flags)
             head = hit[(np.diff(hit, prepend=-2) != 1) | (np.diff(row[hit], prepend=-1) != 0)]
-            owner.append(owners[part][row[head]])
-            start.append(starts[part][row[head]] + inner[head])
+            context.append(part[row[head]])
+            inside.append(inner[head])
             number.append(np.diff(np.searchsorted(hit, head), append=len(hit)))
             low = high
-        values = (np.concatenate(start) << 8 | np.concatenate(number)).astype(np.uint64)
-        return regrouped(np.concatenate(owner), values, buckets)
+        found = np.argsort(np.concatenate(context), kind="stable")
+        context, inside, number = (np.concatenate(x)[found] for x in (context, inside, number))
+        low, high = (np.searchsorted(context, model[twins], side) for side in ("left", "right"))
+        copied = np.repeat(low - np.cumsum(high - low) + high - low, high - low) + np.arange((high - low).sum())
+        owner = np.concatenate([owners[again], owners[context], np.repeat(owners[twins], high - low)])
+        start = np.concatenate([starts[again], (starts[context] + inside), (starts[context] + inside)[copied]])
+        values = (start << 8 | np.concatenate([count[again], number, number[copied]])).astype(np.uint64)
+        return regrouped(owner, values, buckets)
 
     return collected(packed_contexts.groupBy("bucket").applyInArrow(sort_bucket, PACKED))
 
@@ -225,24 +236,26 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", ke
     Columns: those named in ``keep`` (default: key), kept (the remaining bytes), n_bytes, and spans (start, end of
     each removed run). Strings are judged on the input, by document and start;
     ``key`` must be a whole number and a null key comes last. A null text counts
-    as empty. Rows that repeat a key are one place: at equal starts neither is
-    earlier, so copies under one key stay, and what repeats in one row goes
-    from the same bytes of the others.
+    as empty. Each row loses only bytes of its own text. Rows that repeat a key,
+    or have none, share a place: at equal starts neither is earlier, so copies
+    under one key stay.
     """
-    owner = F.coalesce(F.col(f"`{key}`").cast("long"), F.lit((1 << 63) - 1))
-    source = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep or [key]]).alias("row"), owner.alias("owner"), F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
+    place = F.coalesce(F.col(f"`{key}`").cast("long"), F.lit((1 << 63) - 1))
+    row = F.struct(*[F.col(f"`{c}`") for c in keep or [key]])
+    numbered = docs.select(row.alias("row"), F.monotonically_increasing_id().alias("owner"), place.alias("place"), F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
+    # Row numbers hold once they are written.
+    source, source_at = stage(numbered, "numbered-texts")
     shared, shared_at = stage(shared_anchors(source), "shared-anchors")
     # A later copy of a whole text is removed whole and need not be sorted.
     same = [F.xxhash64("text").alias("a"), F.crc32(F.col("text").cast("binary")).alias("b"), F.octet_length("text").alias("n")]
-    prints, prints_at = stage(source.filter(F.octet_length("text") >= LENGTH).select("owner", *same), "text-prints")
-    firsts = prints.groupBy("a", "b", "n").agg(F.min("owner").alias("first"), F.max("owner").alias("last")).filter("first < last")
-    copies = prints.join(firsts, ["a", "b", "n"]).filter("owner > first").select("owner", F.lit(True).alias("copy")).distinct()
-    facts = shared.join(copies, "owner", "full")
-    texts = staged(source.join(facts, "owner", "left"), "texts")
-    for done in (shared_at, prints_at):
+    prints, prints_at = stage(source.filter(F.octet_length("text") >= LENGTH).select("owner", "place", *same), "text-prints")
+    firsts = prints.groupBy("a", "b", "n").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last")
+    copies = prints.join(firsts, ["a", "b", "n"]).filter("place > first").select("owner", F.lit(True).alias("copy"))
+    texts = staged(source.join(shared.join(copies, "owner", "full"), "owner", "left"), "texts")
+    for done in (source_at, shared_at, prints_at):
         remove_stage(docs.sparkSession, done)
     open_ = texts.filter("copy is null and values is not null")
-    found = repeats(contexts(open_)).withColumnRenamed("values", "strings")
+    found = staged(repeats(contexts(open_)).withColumnRenamed("values", "strings"), "repeated-strings")
     kind = source.schema["row"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -82,6 +82,32 @@ def test_repeated_strings(docs):
     assert found == expected
 
 
+def test_repeated_strings_of_rows_that_share_a_key(spark):
+    """Every row loses just its own bytes that an earlier key and start has; copies at one place stay."""
+    texts = [t for t in made_up_texts() if t and len(t) > 150][:12]
+    rows = [(7, texts[0]), (7, texts[0]), (1, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[3] + PHRASE)]
+    rows += [(None, "shift " + PHRASE + texts[4]), (5, texts[5] + PHRASE), (5, PHRASE + texts[6]), (8, texts[7][:130] + texts[0]), (9, texts[0][3:] + texts[8])]
+    rows += [(None, texts[9] + texts[10]), (None, texts[10] + texts[11]), (None, texts[11] + texts[9])]
+    first = {}
+    place = lambda key, i: (key is None, key or 0, i)
+    for key, text in rows:
+        raw = text.encode()
+        for i in range(len(raw) - 99):
+            first[raw[i : i + 100]] = min(first.get(raw[i : i + 100], place(key, i)), place(key, i))
+    expected = []
+    for number, (key, text) in enumerate(rows):
+        raw = text.encode()
+        gone = np.zeros(len(raw), bool)
+        for i in range(len(raw) - 99):
+            if first[raw[i : i + 100]] < place(key, i):
+                gone[i : i + 100] = True
+        expected.append((number, np.frombuffer(raw, np.uint8)[~gone].tobytes()))
+    table = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "n int, doc_id long, text string")
+    found = repeats.without_repeats(table, keep=["n"]).orderBy("n").collect()
+    assert [(r.n, bytes(r.kept)) for r in found] == expected
+    assert all(found[k].kept for k in (0, 1, 4, 5)) and not found[3].kept
+
+
 def test_base_score(docs):
     texts = made_up_texts()
     training = docs.filter(~language.set_aside("doc_id", 7, 2))
