@@ -17,9 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tableaudit.llm import textbytes as tb
 
 # Text bytes from which a band holds, lowest and highest ratio of compressed to plain size.
-WHOLE_BANDS = ((0, 0.0, 9.0), (200, 0.30, 0.95), (1000, 0.28, 0.80), (4000, 0.25, 0.72), (32000, 0.20, 0.70))
+# Base64 stays above 0.75 at any length, prose falls as it gets longer; each upper limit lies between.
+WHOLE_BANDS = (
+    (0, 0.0, 9.0), (200, 0.30, 0.90), (300, 0.30, 0.80), (500, 0.30, 0.75), (1000, 0.28, 0.70),
+    (2000, 0.28, 0.65), (4000, 0.25, 0.60), (8000, 0.25, 0.58), (32000, 0.20, 0.56),
+)
 CHUNK_BYTES = 4096
-CHUNK_BAND = (0.22, 0.80)
+CHUNK_BAND = (0.22, 0.62)
 # A document fails when more than this share of its full chunks is outside the chunk band.
 CHUNK_SHARE = 0.5
 

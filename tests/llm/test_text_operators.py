@@ -1,5 +1,6 @@
 """Operators on small tables with odd rows, against brute force or exact round trips."""
 
+import base64
 import hashlib
 import math
 import os
@@ -137,6 +138,20 @@ def test_quality_measures(docs):
         assert not (r.base_failed and r.kept)
 
 
+def test_encoded_data_is_rejected(spark):
+    """Base64 of made-up random bytes goes, alone or as most of a long text; prose of the same length stays."""
+    random = np.random.default_rng(5)
+    words = ["".join(random.choice(list("etaoinshrdlu"), random.integers(2, 9))) for _ in range(3000)]
+    prose = lambda n: " ".join(words[k] for k in (3000 * random.random(n // 3) ** 3).astype(int))[:n]
+    encoded = lambda n: base64.encodebytes(random.bytes(n)).decode()[:n]
+    sizes = (1600, 2500, 3900, 4096, 9000, 40_000)
+    texts = [(prose(n), True) for n in sizes] + [(encoded(n), False) for n in sizes]
+    texts += [(prose(16_000) + "\n" + encoded(24_000), False), (encoded(12_000) + prose(9000), False), (prose(36_000) + "\n" + encoded(1000), True)]
+    table = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(texts)], "doc_id long, text string")
+    found = quality.quality_rules(table).orderBy("doc_id").collect()
+    assert [(r.base_failed, r.kept) for r in found] == [(False, kept) for _, kept in texts]
+
+
 def test_packing(docs):
     from tokenizers import Tokenizer
 
