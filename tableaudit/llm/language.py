@@ -2,8 +2,10 @@
 
 A text's vector is the average of learned vectors of its byte n-grams, picked by
 hash; a linear softmax turns it into languages. Training is stochastic gradient
-descent on a bounded sample of labelled texts. Rows set aside from the sample
-calibrate the scores and the score below which a text is rejected.
+descent on a bounded sample of labelled texts. Its shares only compare the
+learned languages, so a text must also look like the one it is given: its n-grams
+must be usual there. Rows set aside from the sample calibrate the scores and what
+is rejected; judged without their own language, they stand for unknown ones.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ TEXTS = 512
 SAMPLE = 1000
 # Share of rightly labelled texts that rejection may cost.
 LOST = 0.001
+# Rejecting a text of a learned language weighs as much as letting in this many others.
+WEIGHT = 10
 UNKNOWN = "und"
 
 _spaced = tb.FOLDED.copy()
@@ -38,6 +42,8 @@ class Model(NamedTuple):
     bias: np.ndarray
     temperature: float
     least: float
+    usual: np.ndarray
+    least_usual: float
 
 
 def features(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -64,6 +70,21 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
+def usual_grams(x: np.ndarray, y: np.ndarray, languages: int) -> np.ndarray:
+    """For every bucket and language: log of its share of the language's n-grams over an even share."""
+    shares = np.stack([x[y == k].sum(0) / max((y == k).sum(), 1) for k in range(languages)], 1)
+    return np.log((shares * BUCKETS + 0.1) / 1.1).astype(np.float32)
+
+
+def boundary(known: np.ndarray, foreign: np.ndarray) -> float:
+    """The value that best parts known texts, at or above it, from foreign ones."""
+    values = np.unique(np.concatenate([known, foreign]))
+    lost = np.searchsorted(np.sort(known), values) / max(len(known), 1)
+    let_in = 1 - np.searchsorted(np.sort(foreign), values) / max(len(foreign), 1)
+    best = int(np.argmin(WEIGHT * lost + let_in))
+    return float(values[max(best - 1, 0)] + values[best]) / 2
+
+
 def train(x: np.ndarray, labels: list[str], steps: int = 1500, rate: float = 40.0, batch: int = 32) -> Model:
     """Embeddings and softmax by gradient descent; a fifth of the rows calibrates."""
     languages = sorted(set(labels))
@@ -86,16 +107,23 @@ def train(x: np.ndarray, labels: list[str], steps: int = 1500, rate: float = 40.
             out -= 0.02 * step * (hidden.T @ error)
             bias -= 0.002 * step * error.sum(0)
             vectors -= step * (rows.T @ back)
-    weights = vectors @ out
+    weights, usual = vectors @ out, usual_grams(x[used], y[used], len(languages))
     if not len(aside):
-        return Model(languages, weights, bias, 1.0, 0.0)
+        return Model(languages, weights, bias, 1.0, 0.0, usual, -np.inf)
     scores, truth = x[aside] @ weights + bias, y[aside]
     loss = lambda t: -np.log(softmax(scores / t)[np.arange(len(truth)), truth] + 1e-12).mean()
     temperature = min((0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0, 5.0), key=loss)
     shares = softmax(scores / temperature)
-    right = shares.max(1)[shares.argmax(1) == truth]
-    least = min(float(np.quantile(right, LOST)), 1.2 / len(languages)) if len(right) else 0.0
-    return Model(languages, weights, bias, temperature, least)
+    right = shares.argmax(1) == truth
+    if not right.any():
+        return Model(languages, weights, bias, temperature, 0.0, usual, -np.inf)
+    least = float(np.quantile(shares.max(1)[right], LOST))
+    alike = x[aside] @ usual
+    known = alike[np.arange(len(truth)), truth][right]
+    if len(languages) == 1:
+        return Model(languages, weights, bias, temperature, least, usual, float(np.quantile(known, LOST)))
+    alike[np.arange(len(truth)), truth] = -np.inf
+    return Model(languages, weights, bias, temperature, least, usual, boundary(known, alike.max(1)))
 
 
 def sampled(labelled: DataFrame, key: str, label: str, size: int) -> DataFrame:
@@ -134,7 +162,8 @@ def identify(docs: DataFrame, model: Model | None, text: str = "text") -> DataFr
     """Add lang_pred, score (0 to 1) and rejected to every row.
 
     A null text, or one without a letter, gets ``und`` and score 0, and is
-    rejected, as is everything when there is no model. Columns of ``docs`` with
+    rejected, as is everything when there is no model. Also rejected: texts between
+    two languages, and those whose n-grams are unusual in the one predicted. Columns of ``docs`` with
     these names are replaced.
     """
     added = "lang_pred string, score double, rejected boolean"
@@ -145,19 +174,21 @@ def identify(docs: DataFrame, model: Model | None, text: str = "text") -> DataFr
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            names, scores = [], []
+            names, scores, refused = [], [], []
             for _, _, raw, offsets in tb.chunks(batch.column(place), most=TEXTS):
                 data = raw.tobytes()
                 letters = np.array([any(map(str.isalpha, data[a:b].decode())) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())])
                 if known is None:
                     names += [UNKNOWN] * len(letters)
                     scores += [0.0] * len(letters)
+                    refused += [True] * len(letters)
                     continue
-                shares = softmax((features(raw, offsets) @ known.weights + known.bias) / known.temperature)
+                found = features(raw, offsets)
+                shares = softmax((found @ known.weights + known.bias) / known.temperature)
                 names += [known.languages[k] if ok else UNKNOWN for k, ok in zip(shares.argmax(1), letters)]
                 scores += np.where(letters, shares.max(1), 0.0).tolist()
-            least = known.least if known else 0.0
-            refused = [name == UNKNOWN or score < least for name, score in zip(names, scores)]
+                alike = (found @ known.usual)[np.arange(len(letters)), shares.argmax(1)]
+                refused += (~letters | (shares.max(1) < known.least) | (alike < known.least_usual)).tolist()
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(refused, pa.bool_())], names=[*batch.schema.names, "lang_pred", "score", "rejected"])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema]

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tableaudit.llm import exchange, language, licenses, neardup, packing, quality, repeats, scoring, search, segmentation, sharding
@@ -202,6 +203,20 @@ def test_languages_held_out(spark, tables_dir):
     assert found.filter("lang_pred = lang").count() >= 0.97 * found.count()
 
 
+def test_languages_not_learned(spark, tables_dir):
+    """Texts of a language that was left out, and made-up gibberish, are rejected; those of learned ones stay."""
+    table = spark.read.parquet(f"{tables_dir}/documents.parquet").filter("octet_length(text) > 300")
+    aside = language.set_aside("doc_id", 5, 0)
+    random = np.random.default_rng(2)
+    noise = [" ".join("".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), random.integers(2, 9))) for _ in range(80)) for _ in range(20)]
+    noise = spark.createDataFrame([(text, "noise") for text in noise], "text string, lang string")
+    for left_out in ("es", "de"):
+        model = language.learn(table.filter(~aside & (F.col("lang") != left_out)))
+        judged = language.identify(table.filter(aside | (F.col("lang") == left_out)).select("text", "lang").union(noise), model)
+        shares = {r.lang: r.share for r in judged.groupBy("lang").agg(F.avg(F.col("rejected").cast("int")).alias("share")).collect()}
+        assert shares.pop(left_out) > 0.95 and shares.pop("noise") == 1 and max(shares.values()) < 0.05
+
+
 def test_languages_without_letters(docs):
     found = {r.doc_id: r for r in language.identify(docs, language.learn(docs)).collect()}
     for k, text in enumerate(made_up_texts()):
