@@ -29,9 +29,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates."""
-    groups = neardup.near_duplicates(docs)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    return neardup.first_of_each_group(docs)
 
 
 def repeats_removed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

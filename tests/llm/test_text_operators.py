@@ -64,6 +64,20 @@ def test_near_duplicates(docs):
     assert found == {k: (len(sets[k]), root[k]) for k in sets}
 
 
+def test_near_duplicates_of_rows_that_share_a_key(spark):
+    """Groups and the one row kept of each follow the texts, whatever the keys."""
+    texts = [t for t in made_up_texts() if t and len(t.split()) > 60][:6]
+    near = lambda k: texts[k] + " end"
+    rows = [(None, texts[0]), (None, near(0)), (None, texts[0]), (4, texts[1]), (4, near(1)), (4, texts[2]), (9, near(2)), (None, texts[3]), (8, near(3)), (4, texts[4]), (None, None), (None, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter((r.doc_id, r.component_id) for r in neardup.near_duplicates(table).collect())
+    assert found == Counter({(None, None): 5, (4, 4): 4, (9, 4): 1, (None, 8): 1, (8, 8): 1})
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.one_of_each_group(spark, table, "").collect()]
+    assert Counter(key for key, _ in kept) == Counter({None: 3, 4: 3, 8: 1})
+    assert {(4, texts[2]), (8, near(3)), (4, texts[4]), (None, None), (None, "")} <= set(kept)
+    assert sum(text in (texts[0], near(0)) for _, text in kept) == sum(text in (texts[1], near(1)) for _, text in kept) == 1
+
+
 def test_components_of_long_chains(spark):
     edges = [(k, k + 1) for k in range(60) if k % 20 != 19] + [(100, 70), (70, 90), (5, 5)]
     found = {r.node: r.root for r in exchange.components(spark.createDataFrame(edges, "a long, b long")).collect()}
