@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableaudit.functions import rules as R
+from tableaudit.operators.duplicates import latest_rows
 
 JOIN_MODES = ("left", "inner", "right", "full")
 
@@ -339,3 +340,35 @@ def reconcile(
     compared = compare_cells(left, right, left_key, right_key, pairs, "inner", suffix, key_name)
     pairs = _check_pairs(left, right, pairs, suffix)
     return counts, differing_rows(compared, [lc + suffix for lc, _ in pairs])
+
+
+def sync_changes(
+    source: DataFrame, target: DataFrame, source_key: str, target_key: str, timestamp: str, content: Sequence[str], tie_break: Sequence[str]
+) -> DataFrame:
+    """The inserts, updates and deletes that make ``target`` hold each key's latest ``source`` row.
+
+    Keys match as in the other comparisons; rows whose key is NULL or can't match are left
+    out. Columns: the ``target_key``, ``action``, ``changed_columns`` (for updates, in ``content``
+    order) and the ``content`` to write, NULL for deletes. A key is updated if
+    any of its target rows differs, NULL being equal to NULL. Each side is
+    reduced to one row per key before the one full join, so repeated rows never multiply.
+    """
+    new_key, old_key = match_keys(source, target, source_key, target_key)
+    current = latest_rows(source.withColumn("__key", new_key), "__key", timestamp, tie_break).select("__key", F.struct(*[R.column(c) for c in content]).alias("__new"))
+
+    def held(c: str) -> Column:
+        return F.struct(F.min(R.column(c)).alias("low"), F.max(R.column(c)).alias("high"), F.count_if(R.column(c).isNull()).alias("missing"), F.count(F.lit(1)).alias("rows"))
+
+    there = target.where(old_key.isNotNull()).groupBy(old_key.alias("__there")).agg(F.struct(*[held(c).alias(c) for c in content]).alias("__old"))
+    both = current.join(there, F.col("__key") == F.col("__there"), "full")
+
+    def differs(c: str) -> Column:
+        old, new = F.col("__old")[c], F.col("__new")[c]
+        return F.when(new.isNull(), old["missing"] < old["rows"]).otherwise((old["missing"] > 0) | (old["low"] != new) | (old["high"] != new))
+
+    changed = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in content]))
+    action = F.when(F.col("__there").isNull(), "insert").when(F.col("__key").isNull(), "delete").when(F.size(changed) > 0, "update")
+    found = both.withColumn("action", action).where("action IS NOT NULL")
+    return found.select(
+        F.coalesce("__key", "__there").alias(target_key), "action", F.when(F.col("action") == "update", changed).alias("changed_columns"), *[F.col("__new")[c].alias(c) for c in content]
+    )

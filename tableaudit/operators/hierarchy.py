@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableaudit.session import remove_stage, stage
+from tableaudit.session import materialize, remove_stage, stage
 
 
 def parent_links(df: DataFrame, id_col: str = "id", parent_col: str = "parent_id") -> DataFrame:
@@ -152,6 +152,33 @@ def cycles(links: DataFrame) -> DataFrame:
     return g.select("id", F.col("m").alias("cycle_id")).join(sizes, "cycle_id").select("id", "cycle_length", "cycle_id")
 
 
+def subtree_sums(links: DataFrame, amounts: DataFrame) -> DataFrame:
+    """``id`` and, per numeric column of ``amounts``, its sum over the node and all nodes below it.
+
+    ``amounts`` has one row per ``id``. Every cycle is first merged into one
+    node, as its members are all below each other. Then sums climb by pointer
+    doubling: after k rounds a node holds the sum of the nodes less than 2^k
+    steps below, and adds those of the nodes exactly 2^k steps below. Pairs of
+    a node and its ancestors are never written out.
+    """
+    names = [c for c in amounts.columns if c != "id"]
+    merged = materialize(cycles(links).select("id", F.col("cycle_id").alias("node")), "merged-cycles")
+    of_parent = merged.select(F.col("id").alias("parent"), F.col("node").alias("parent_node"))
+    nodes = links.join(merged, "id", "left").join(of_parent, "parent", "left")
+    nodes = materialize(nodes.select("id", F.coalesce("node", "id").alias("node"), F.when(F.col("node").isNull(), F.coalesce("parent_node", "parent")).alias("up")), "merged-nodes")
+    start = nodes.join(amounts, "id", "left").groupBy("node").agg(F.max("up").alias("up"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names])
+    spark = links.sparkSession
+    state, path = stage(start, "subtrees")
+    while not state.where("up IS NOT NULL").isEmpty():
+        below = state.where("up IS NOT NULL").groupBy(F.col("up").alias("node")).agg(*[F.sum(c).alias(f"__{c}") for c in names])
+        onward = state.select(F.col("node").alias("up"), F.col("up").alias("__up"))
+        climbed = state.join(below, "node", "left").join(onward, "up", "left")
+        state, new_path = stage(climbed.select("node", F.col("__up").alias("up"), *[(F.col(c) + F.coalesce(f"__{c}", F.lit(0))).alias(c) for c in names]), "subtrees")
+        remove_stage(spark, path)
+        path = new_path
+    return nodes.join(state, "node").select("id", *names)
+
+
 def set_reference_orphans(
     rows: DataFrame, ref_col: str, targets: DataFrame, target_col: str
 ) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tableaudit.operators import compare
 from tableaudit.operators import hierarchy as H
-from tableaudit.plans.tables import load
+from tableaudit.operators.checks import rule_counts
+from tableaudit.plans.site_checks import VIOLATIONS_BY_REGION_SQL
+from tableaudit.plans.tables import load, site_rules
 from tableaudit.session import materialize
 
 
@@ -114,6 +116,29 @@ SELECT p.root_id, count(*) AS site_rows FROM site_master s LEFT JOIN paths p ON
 """
 
 
+def violations_by_area_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site rows and failures of the three site checks per area, each area including all areas below it.
+
+    Sites are counted per region first, so the hierarchy carries one row per
+    area. Areas on a cycle are below each other; areas without sites are left out.
+    """
+    counts = rule_counts(load(spark, tables_dir, "site_master"), site_rules(), [F.col("region_id").alias("id")])
+    return H.subtree_sums(_links(spark, tables_dir), counts.where("id IS NOT NULL")).where("total_rows > 0")
+
+
+VIOLATIONS_BY_AREA_TREE_SQL = f"""
+WITH RECURSIVE per AS (SELECT id, min(parent_id) AS ref FROM area_master WHERE id IS NOT NULL GROUP BY id),
+below(id, area) AS (
+  SELECT id, id FROM per
+  UNION
+  SELECT p.ref, b.area FROM below b JOIN per p ON p.id = b.id WHERE p.ref <> '' AND p.ref IN (SELECT id FROM per)),
+counts AS ({VIOLATIONS_BY_REGION_SQL})
+SELECT b.id, sum(total_rows)::BIGINT AS total_rows, sum(address_missing_rows)::BIGINT AS address_missing_rows,
+       sum(address_not_numeric_rows)::BIGINT AS address_not_numeric_rows, sum(property_wrong_length_rows)::BIGINT AS property_wrong_length_rows
+FROM below b JOIN counts c ON c.region_id = b.area GROUP BY b.id
+"""
+
+
 # --- level structure ----------------------------------------------------------
 
 DISTRICT_LEVEL = "3"

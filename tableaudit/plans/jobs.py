@@ -37,8 +37,7 @@ from tableaudit.plans.tables import (
     table_path,
 )
 from tableaudit.session import materialize, remove_stage, stage, work_path
-from tableaudit.sources.files import CSV_WRITE_OPTIONS
-from tableaudit.sources.sinks import data_files, read_saved, read_saved_csv, save_result
+from tableaudit.sources.sinks import data_files, read_saved, read_saved_csv, save_result, write_options
 
 CHECK_KINDS = ("null", "numeric", "length", "key_difference", "compare")
 ONE_TABLE_KINDS = CHECK_KINDS[:3]
@@ -339,7 +338,7 @@ def run_table_rules(spark: SparkSession, df: DataFrame, rules: Sequence[Mapping[
         evidence.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("rule_id")
-        .options(**CSV_WRITE_OPTIONS)
+        .options(**write_options("csv", len(df.columns)))
         .csv(out)
     )
     # Rules that no row fails have an empty folder of their own.
@@ -391,6 +390,35 @@ def rule_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
+def quality_gate(spark: SparkSession, df: DataFrame, rules: Sequence[Mapping[str, Any]], out: str) -> DataFrame:
+    """Split ``df`` by one-table rules: ``out`` holds rows that pass all of them apart from those that fail.
+
+    Every row is written once, with ``failed_rules`` (ascending ids), to the
+    folder ``quarantined=false`` or ``quarantined=true``; the write replaces
+    both. Returns the quarantined rows, read back.
+    """
+    failed = [F.when(_violation(r), F.lit(r["rule_id"])) for r in sorted(rules, key=lambda r: r["rule_id"])]
+    judged = df.withColumn("failed_rules", F.array_compact(F.array(*failed)).cast("array<bigint>"))
+    judged = judged.withColumn("quarantined", F.size("failed_rules") > 0)
+    judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("quarantined").parquet(out)
+    return spark.read.schema(judged.schema).parquet(out).where("quarantined").drop("quarantined")
+
+
+def quality_gate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site rows that break an enabled one-table rule of the catalog, with the rules; accepted rows are saved beside them.
+
+    Rules that can't run, because their column is missing for instance, are
+    reported and don't stop the others.
+    """
+    listed = load(spark, tables_dir, "check_rules").where(F.col("enabled") & (F.col("table_name") == "site_master") & F.col("check_kind").isin(*ONE_TABLE_KINDS))
+    problems = F.concat_ws("; ", rule_problems({"site_master": SITE_COLUMNS}))
+    rules = [r.asDict() for r in listed.select("rule_id", "check_kind", "column_name", "length", problems.alias("problem")).collect()]
+    out = work_path(spark, "quality_gate_job")
+    broken = [(r["rule_id"], r["problem"]) for r in rules if r["problem"]]
+    spark.createDataFrame(broken, "rule_id BIGINT, problem STRING").write.mode("overwrite").json(out + "_problems")
+    return quality_gate(spark, load(spark, tables_dir, "site_master"), [r for r in rules if not r["problem"]], out)
+
+
 # --- jobs described by configuration -------------------------------------------
 
 def load_config(text: str) -> dict[str, Any]:
@@ -494,6 +522,16 @@ SELECT {', '.join(SITE_COLUMNS)}, exported_at FROM (
   FROM site_master WHERE id IS NOT NULL) WHERE rn = 1
 """
 
+_BREAKS_SQL = r"""(r.check_kind = 'null' AND v IS NULL OR r.check_kind = 'numeric' AND v IS NOT NULL AND NOT regexp_full_match(v, '[0-9]{2,}|[0-9]+\.[0-9]+')
+  OR r.check_kind = 'length' AND length(regexp_replace(v, '[\x{10000}-\x{10FFFF}]', 'xx', 'g')) IS DISTINCT FROM r.length)"""
+QUALITY_GATE_JOB_SQL = f"""
+WITH s AS (SELECT *, row_number() OVER () AS n FROM site_master),
+cells AS ({" UNION ALL ".join(f"SELECT n, '{c}' AS c, {c} AS v FROM s" for c in SITE_COLUMNS)}),
+failed AS (SELECT n, list(r.rule_id ORDER BY r.rule_id) AS failed_rules FROM cells JOIN check_rules r ON r.column_name = c
+  WHERE r.enabled AND r.table_name = 'site_master' AND (r.check_kind <> 'length' OR r.length > 0) AND {_BREAKS_SQL} GROUP BY n)
+SELECT {', '.join(SITE_COLUMNS)}, exported_at, failed_rules FROM s JOIN failed USING (n)
+"""
+
 
 # Source kinds named by ``data_source`` in the original job files.
 _LEGACY_SOURCES = {"excel": "workbook", "csv": "csv", "json": "json", "text": "text", "parquet": "parquet"}

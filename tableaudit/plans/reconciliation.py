@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableaudit.functions import rules as R
-from tableaudit.operators import compare
-from tableaudit.plans.tables import AREA_VALUE_COLUMNS, SITE_VALUE_COLUMNS, load
+from tableaudit.operators import compare, references
+from tableaudit.plans.tables import AREA_COLUMNS, AREA_VALUE_COLUMNS, DATA_TABLES, SITE_COLUMNS, SITE_VALUE_COLUMNS, load, saved_table
 
 AREA_PAIRS = [(c, c) for c in AREA_VALUE_COLUMNS]
 SITE_PAIRS = [(c, c) for c in SITE_VALUE_COLUMNS]
@@ -344,3 +344,39 @@ def missing_id_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.where("lacks_id").join(per_code, "code_key", "left").select(
         "table_name", "code", "name", F.coalesce("ids", F.lit(0)).cast("bigint").alias("candidate_ids"), F.when(F.col("ids") == 1, F.col("one")).alias("proposed_id")
     )
+
+
+# --- keys and changes -------------------------------------------------------------
+
+_COMPARED_COLUMNS = {t: SITE_COLUMNS if t.startswith("site") else AREA_COLUMNS for t in DATA_TABLES}
+
+COLUMN_REFERENCES_SQL = f"""
+WITH held AS ({" UNION ".join(f"SELECT '{t}' AS t, '{c}' AS c, CAST({c} AS VARCHAR) AS v FROM {t} WHERE {c} IS NOT NULL" for t, columns in _COMPARED_COLUMNS.items() for c in columns)}),
+sizes AS (SELECT t, c, count(*) AS n FROM held GROUP BY t, c)
+SELECT a.t AS table_name, a.c AS column_name, b.t AS other_table, b.c AS other_column, any_value(s.n) AS distinct_values, count(*) AS shared_values
+FROM held a JOIN held b ON a.v = b.v AND (a.t, a.c) <> (b.t, b.c) JOIN sizes s ON s.t = a.t AND s.c = a.c GROUP BY ALL
+"""
+
+
+def column_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which text columns of the site and area tables hold values of which others."""
+    return references.column_references({t: load(spark, tables_dir, t) for t in DATA_TABLES}, _COMPARED_COLUMNS)
+
+
+_DIFFERS_SQL = ", ".join(f"CASE WHEN bool_or(r.{c} IS DISTINCT FROM m.{c}) THEN '{c}' END" for c in SITE_VALUE_COLUMNS)
+
+SITE_SYNC_CHANGES_SQL = f"""
+WITH m AS (SELECT *, {_SITE_KEY_SQL.format(c="id")} AS site FROM site_master WHERE site IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY site ORDER BY exported_at DESC, {", ".join(f"{c} NULLS FIRST" for c in SITE_COLUMNS)}) = 1),
+r AS (SELECT * FROM site_replica WHERE id IS NOT NULL),
+updates AS (SELECT m.site, list_filter([{_DIFFERS_SQL}], lambda x: x IS NOT NULL) AS changed FROM m JOIN r ON r.id = m.site GROUP BY m.site)
+SELECT site AS id, 'update' AS action, changed AS changed_columns, {", ".join(SITE_VALUE_COLUMNS)} FROM m JOIN updates USING (site) WHERE len(changed) > 0
+UNION ALL SELECT site, 'insert', NULL, {", ".join(SITE_VALUE_COLUMNS)} FROM m WHERE site NOT IN (SELECT id FROM r)
+UNION ALL SELECT DISTINCT id, 'delete', NULL::VARCHAR[], {", ".join("NULL" for _ in SITE_VALUE_COLUMNS)} FROM r WHERE id NOT IN (SELECT site FROM m)
+"""
+
+
+def site_sync_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inserts, updates and deletes that bring the downstream site table in line, saved as a change set."""
+    m, r = _sites(spark, tables_dir)
+    return saved_table(compare.sync_changes(m, r, "id", "id", "exported_at", SITE_VALUE_COLUMNS, SITE_COLUMNS), "site_sync_changes")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableaudit.functions import rules as R
-from tableaudit.operators import checks, profile
+from tableaudit.operators import checks, positions, profile
 from tableaudit.plans.tables import (
     SITE_COLUMNS,
     load,
@@ -295,3 +295,22 @@ def string_schema_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tableaudit.sources.files import as_text
 
     return as_text(load(spark, tables_dir, "site_replica"), SITE_COLUMNS)
+
+
+# --- positions ------------------------------------------------------------------
+
+_BOX_SQL = ", ".join(f"{side}(o.{c}) AS {side}_{c}" for c in "xy" for side in ("min", "max"))
+
+SITE_COORDINATES_OUTSIDE_REGION_SQL = f"""
+WITH s AS (SELECT id, region_id, coordinate_x, coordinate_y, coordinate_x::DOUBLE AS x, coordinate_y::DOUBLE AS y, row_number() OVER () AS n FROM site_master
+  WHERE region_id IS NOT NULL AND regexp_full_match(coordinate_x, '-?[0-9]+([.][0-9]+)?') AND regexp_full_match(coordinate_y, '-?[0-9]+([.][0-9]+)?')),
+boxes AS (SELECT s.n, {_BOX_SQL} FROM s JOIN s o ON o.region_id = s.region_id AND o.n <> s.n AND (s.id IS NULL OR o.id IS DISTINCT FROM s.id) GROUP BY s.n)
+SELECT id, region_id, coordinate_x, coordinate_y, min_x, max_x, min_y, max_y FROM s JOIN boxes USING (n)
+WHERE x < min_x OR x > max_x OR y < min_y OR y > max_y
+"""
+
+
+def site_coordinates_outside_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site rows whose coordinates fall outside the bounding box of the other sites in their district."""
+    sites = _sites(spark, tables_dir).select("id", "region_id", "coordinate_x", "coordinate_y")
+    return positions.outside_box_of_others(sites, "region_id", "id", "coordinate_x", "coordinate_y")

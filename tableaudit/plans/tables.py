@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tableaudit.operators.checks import Rule
+from tableaudit.session import work_path
 
 # Spreadsheet columns of a site, in export order.
 SITE_COLUMNS = [
@@ -40,6 +41,13 @@ def site_master_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(SITE_TEXT_SCHEMA).parquet(table_path(tables_dir, "site_master"))
 
 
+def saved_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace the table ``name`` in the work folder, written in parallel, and read it back."""
+    out = work_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(out)
+    return df.sparkSession.read.parquet(out)
+
+
 def site_rules() -> list[Rule]:
     """The three configured site checks: missing, non-numeric and wrong-length values."""
     return [

@@ -57,6 +57,18 @@ def workbook_numeric_format_job(spark: SparkSession, tables_dir: str) -> DataFra
     return recs.where(bad)
 
 
+def workbook_missing_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workbook records without an address id, saved as JSON and counted; column names come from each header row."""
+    decoded = materialize(excel.decode_named_workbooks(load(spark, tables_dir, "site_workbooks")), "workbooks")
+    _quarantine(decoded, "workbook_missing_value_job")
+    recs = excel.named_records(decoded).select("file_name", "row_number", *SITE_COLUMNS)
+    bad = R.missing("address_id")
+    out = work_path(spark, "workbook_missing_value_job", "violations")
+    counts = {"total_rows": F.count(F.lit(1)), "violation_rows": F.count_if(bad)}
+    _save_summary(spark, save_with_counts(recs, bad, out, counts, fmt="json", num_files=None), out + "_summary")
+    return recs.where(bad)
+
+
 def violations_by_workbook(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per workbook: readable or not, decoded records and failures of the three site checks."""
     decoded = decoded_site_workbooks(spark, tables_dir)

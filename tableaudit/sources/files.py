@@ -8,7 +8,10 @@ formats are read as they are and the declared columns cast to text.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,13 +65,55 @@ def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
+def distinct_names(cells: Sequence[str | None]) -> list[str]:
+    """Column names of a header row: a blank cell, or a name that is taken, is named by its position (``_c3``)."""
+    names: list[str] = []
+    for i, cell in enumerate(cells):
+        names.append(cell if cell and cell not in names else f"_c{i}")
+    return names
+
+
+def csv_layouts(spark: SparkSession, path: str, **options: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` that share a header line, by its column names.
+
+    A header is one line. Files are read on the executors, each by the task
+    that has its start; the driver gets one line per file. A file without any
+    line has no layout.
+    """
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value")
+    numbered = lines.where("start = 0").withColumn("line", F.monotonically_increasing_id())
+    first = numbered.groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for file, header in first.orderBy("file").collect():
+        cells = next(csv.reader([header.removeprefix("\ufeff")], delimiter=options.get("sep", ",")), [])
+        layouts.setdefault(tuple(distinct_names(cells)), []).append(unquote(file))
+    return layouts
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, **options: str) -> DataFrame:
-    """CSV with a header, read with exact-text options under a declared schema.
+    """CSV files with a header each, read with exact-text options and merged by column name.
 
-    Without one, the columns are named by the header and read as text.
+    Every value stands under the name that its own file's header gives it, so
+    files may order their columns differently or lack some, which are then
+    NULL. Without a ``schema`` the columns are text, in the order in which
+    headers bring them; with one they are its columns, and a header that
+    lacks one of them is an error.
     """
+    layouts = csv_layouts(spark, path, **options)
+    declared = {f.name: f.dataType for f in schema} if schema else {}
+    for names, files in layouts.items():
+        missing = [n for n in declared if n not in names]
+        if missing:
+            raise ValueError(f"declared column(s) {missing} not in the header of {files[0]!r}")
+    if not layouts:
+        return spark.createDataFrame([], schema or T.StructType([]))
     reader = spark.read.options(**{**CSV_READ_OPTIONS, **options})
-    return (reader.schema(schema) if schema else reader).csv(path)
+    parts = [
+        reader.schema(T.StructType([T.StructField(n, declared.get(n, T.StringType())) for n in names])).csv(files)
+        for names, files in layouts.items()
+    ]
+    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return merged.select(*[R.column(n) for n in declared]) if schema else merged
 
 
 def read_json(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:

@@ -36,6 +36,15 @@ def refuse_input_overlap(df: DataFrame, path: str) -> None:
             raise ValueError(f"output path {path!r} holds an input of the result: {f!r}")
 
 
+def write_options(fmt: str, columns: int) -> dict[str, str]:
+    """Options under which rows of so many columns keep every value in files of this format."""
+    options = dict(WRITE_OPTIONS.get(fmt, {}))
+    if fmt == "csv" and columns == 1:
+        # A lone empty field would be a blank line, which readers skip.
+        options["nullValue"] = CSV_READ_OPTIONS["nullValue"]
+    return options
+
+
 def save_result(
     df: DataFrame,
     path: str,
@@ -46,12 +55,7 @@ def save_result(
     """Write ``df`` to ``path`` (overwrite). CSV keeps NULL, '' and spaces apart."""
     refuse_input_overlap(df, path)
     out = df.repartition(num_files) if num_files else df
-    opts = dict(WRITE_OPTIONS.get(fmt, {}))
-    if fmt == "csv" and len(df.columns) == 1:
-        # A lone empty field would be a blank line, which readers skip.
-        opts["nullValue"] = CSV_READ_OPTIONS["nullValue"]
-    opts.update(options or {})
-    out.write.mode("overwrite").format(fmt).options(**opts).save(path)
+    out.write.mode("overwrite").format(fmt).options(**write_options(fmt, len(df.columns)) | (options or {})).save(path)
 
 
 def save_with_counts(
