@@ -179,6 +179,26 @@ def subtree_sums(links: DataFrame, amounts: DataFrame) -> DataFrame:
     return nodes.join(state, "node").select("id", *names)
 
 
+def coverage(links: DataFrame) -> DataFrame:
+    """``(id, area)`` for every node ``area`` and every node ``id`` that covers it: itself and all above it.
+
+    Nodes on a cycle cover each other. Each round doubles the steps climbed.
+    The result has as many rows as all chains have nodes, so it suits
+    hierarchies of a few levels; sums need only ``subtree_sums``.
+    """
+    spark = links.sparkSession
+    start = links.select(F.col("id").alias("area"), "id").union(links.where("parent IS NOT NULL").select("id", "parent")).distinct()
+    state, path = stage(start, "coverage")
+    size = state.count()
+    while True:
+        onward = state.select(F.col("area").alias("id"), F.col("id").alias("further"))
+        state, new_path = stage(state.join(onward, "id").select("area", F.col("further").alias("id")).distinct(), "coverage")
+        remove_stage(spark, path)
+        path, before, size = new_path, size, state.count()
+        if size == before:
+            return state.select("id", "area")
+
+
 def set_reference_orphans(
     rows: DataFrame, ref_col: str, targets: DataFrame, target_col: str
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableaudit.functions import rules as R
 from tableaudit.operators import compare
 from tableaudit.operators import hierarchy as H
 from tableaudit.operators.checks import rule_counts
@@ -139,6 +140,53 @@ FROM below b JOIN counts c ON c.region_id = b.area GROUP BY b.id
 """
 
 
+def area_totals_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct sites per area and system, each following its own area hierarchy, and those that both have there.
+
+    Most sites lie in one region on each side, so sites are first counted by
+    the regions that hold them. Only these few combinations climb the
+    hierarchies, and a site with several regions below an area counts once.
+    """
+    key = {"master": R.integer_key("id"), "replica": F.col("id")}
+    sites = [
+        load(spark, tables_dir, f"site_{side}").select(k.alias("site"), F.lit(side).alias("side"), "region_id").where("site IS NOT NULL AND region_id IS NOT NULL")
+        for side, k in key.items()
+    ]
+    regions = F.array_sort(F.collect_set(F.struct("side", "region_id"))).alias("regions")
+    alike = sites[0].unionByName(sites[1]).groupBy("site").agg(regions).groupBy("regions").agg(F.count(F.lit(1)).alias("n"))
+    held = materialize(alike.select("regions", "n", F.inline("regions")), "site-regions")
+    covered = [
+        held.where(F.col("side") == side).join(H.coverage(H.parent_links(load(spark, tables_dir, f"area_{side}"))), F.col("region_id") == F.col("area"))
+        for side in key
+    ]
+    both = covered[0].unionByName(covered[1]).groupBy("id", "regions").agg(F.max("n").alias("n"), *[F.max(F.col("side") == side).alias(side) for side in key])
+    return both.groupBy("id").agg(
+        F.sum(F.when(F.col("master"), F.col("n")).otherwise(0)).alias("master_sites"),
+        F.sum(F.when(F.col("replica"), F.col("n")).otherwise(0)).alias("replica_sites"),
+        F.sum(F.when(F.col("master") & F.col("replica"), F.col("n")).otherwise(0)).alias("shared_sites"),
+    )
+
+
+def _covered_sites_sql(side: str, key: str) -> str:
+    """``below_<side>`` and ``sites_<side>`` (DuckDB): pairs of an area and a distinct site that it covers."""
+    return f"""
+per_{side} AS (SELECT id, min(parent_id) AS ref FROM area_{side} WHERE id IS NOT NULL GROUP BY id),
+below_{side}(id, area) AS (
+  SELECT id, id FROM per_{side}
+  UNION
+  SELECT p.ref, b.area FROM below_{side} b JOIN per_{side} p ON p.id = b.id WHERE p.ref <> '' AND p.ref IN (SELECT id FROM per_{side})),
+sites_{side} AS (SELECT DISTINCT b.id, {key} AS site FROM site_{side} s JOIN below_{side} b ON b.area = s.region_id WHERE {key} IS NOT NULL)"""
+
+
+_SITE_KEY_SQL = "TRY_CAST(CASE WHEN regexp_full_match(trim(s.id, ' '), '[+-]?[0-9]+') THEN trim(s.id, ' ') END AS BIGINT)"
+
+AREA_TOTALS_RECONCILIATION_SQL = f"""
+WITH RECURSIVE {_covered_sites_sql("master", _SITE_KEY_SQL)}, {_covered_sites_sql("replica", "s.id")}
+SELECT id, count(m.site) AS master_sites, count(r.site) AS replica_sites, count(m.site + r.site) AS shared_sites
+FROM sites_master m FULL JOIN sites_replica r USING (id, site) GROUP BY id
+"""
+
+
 # --- level structure ----------------------------------------------------------
 
 DISTRICT_LEVEL = "3"

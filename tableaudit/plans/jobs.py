@@ -27,13 +27,15 @@ from pyspark.sql import types as T
 from tableaudit.functions import rules as R
 from tableaudit.operators import compare
 from tableaudit.operators.duplicates import latest_rows
+from tableaudit.operators.repair import repair_values
 from tableaudit.plans.tables import (
     AREA_COLUMNS,
     DATA_TABLES,
     SITE_COLUMNS,
     load,
-    site_rules,
+    saved_table,
     site_master_text,
+    site_rules,
     table_path,
 )
 from tableaudit.session import materialize, remove_stage, stage, work_path
@@ -404,19 +406,39 @@ def quality_gate(spark: SparkSession, df: DataFrame, rules: Sequence[Mapping[str
     return spark.read.schema(judged.schema).parquet(out).where("quarantined").drop("quarantined")
 
 
+def _site_rules_listed(spark: SparkSession, tables_dir: str, out: str) -> list[dict[str, Any]]:
+    """The catalog's enabled one-table rules for site_master that can run; the others are reported in ``<out>_problems``."""
+    listed = load(spark, tables_dir, "check_rules").where(F.col("enabled") & (F.col("table_name") == "site_master") & F.col("check_kind").isin(*ONE_TABLE_KINDS))
+    problems = F.concat_ws("; ", rule_problems({"site_master": SITE_COLUMNS}))
+    rules = [r.asDict() for r in listed.select("rule_id", "check_kind", "column_name", "length", problems.alias("problem")).collect()]
+    broken = [(r["rule_id"], r["problem"]) for r in rules if r["problem"]]
+    spark.createDataFrame(broken, "rule_id BIGINT, problem STRING").write.mode("overwrite").json(out + "_problems")
+    return [r for r in rules if not r["problem"]]
+
+
 def quality_gate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Site rows that break an enabled one-table rule of the catalog, with the rules; accepted rows are saved beside them.
 
     Rules that can't run, because their column is missing for instance, are
     reported and don't stop the others.
     """
-    listed = load(spark, tables_dir, "check_rules").where(F.col("enabled") & (F.col("table_name") == "site_master") & F.col("check_kind").isin(*ONE_TABLE_KINDS))
-    problems = F.concat_ws("; ", rule_problems({"site_master": SITE_COLUMNS}))
-    rules = [r.asDict() for r in listed.select("rule_id", "check_kind", "column_name", "length", problems.alias("problem")).collect()]
     out = work_path(spark, "quality_gate_job")
-    broken = [(r["rule_id"], r["problem"]) for r in rules if r["problem"]]
-    spark.createDataFrame(broken, "rule_id BIGINT, problem STRING").write.mode("overwrite").json(out + "_problems")
-    return quality_gate(spark, load(spark, tables_dir, "site_master"), [r for r in rules if not r["problem"]], out)
+    return quality_gate(spark, load(spark, tables_dir, "site_master"), _site_rules_listed(spark, tables_dir, out), out)
+
+
+def site_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site rows with values that break the catalog's rules replaced by the downstream system's valid ones, saved as a table.
+
+    A value is replaced only if that system has a single valid value for the
+    site. Ids are never replaced, as sites are matched by them.
+    """
+    breaks: dict[str, Column] = {}
+    for rule in _site_rules_listed(spark, tables_dir, work_path(spark, "site_repair_job")):
+        if rule["column_name"] != "id":
+            bad = _violation(rule)
+            breaks[rule["column_name"]] = breaks.get(rule["column_name"], F.lit(False)) | bad
+    sites = load(spark, tables_dir, "site_master")
+    return saved_table(repair_values(sites, load(spark, tables_dir, "site_replica"), "id", "id", breaks), "site_repair_job")
 
 
 # --- jobs described by configuration -------------------------------------------
@@ -532,6 +554,19 @@ failed AS (SELECT n, list(r.rule_id ORDER BY r.rule_id) AS failed_rules FROM cel
 SELECT {', '.join(SITE_COLUMNS)}, exported_at, failed_rules FROM s JOIN failed USING (n)
 """
 
+SITE_REPAIR_JOB_SQL = f"""
+WITH s AS (SELECT *, row_number() OVER () AS n, {_SITE_KEY.format(c='id')} AS site FROM site_master),
+rules AS (SELECT * FROM check_rules r WHERE enabled AND table_name = 'site_master' AND column_name <> 'id' AND (check_kind <> 'length' OR length > 0)),
+cells AS ({" UNION ALL ".join(f"SELECT n, site, {i} AS i, '{c}' AS c, {c} AS v FROM s" for i, c in enumerate(SITE_COLUMNS[1:]))}),
+there AS ({" UNION ".join(f"SELECT id, '{c}' AS c, {c} AS v FROM site_replica WHERE {c} <> ''" for c in SITE_COLUMNS[1:])}),
+offers AS (SELECT id, c, any_value(v) AS new FROM there t WHERE NOT EXISTS (SELECT 1 FROM rules r WHERE r.column_name = c AND {_BREAKS_SQL}) GROUP BY id, c HAVING count(*) = 1),
+broken AS (SELECT n, i, x.c, new FROM cells x LEFT JOIN offers o ON o.id = x.site AND o.c = x.c WHERE EXISTS (SELECT 1 FROM rules r WHERE r.column_name = x.c AND {_BREAKS_SQL})),
+fixes AS (SELECT n, {", ".join(f"any_value(new) FILTER (c = '{c}') AS new_{c}" for c in SITE_COLUMNS[1:])},
+  list(c ORDER BY i) FILTER (new IS NOT NULL) AS repaired, list(c ORDER BY i) FILTER (new IS NULL) AS still FROM broken GROUP BY n)
+SELECT id, {", ".join(f"coalesce(new_{c}, {c}) AS {c}" for c in SITE_COLUMNS[1:])}, exported_at, coalesce(repaired, []) AS repaired_columns, coalesce(still, []) AS open_columns
+FROM s LEFT JOIN fixes USING (n)
+"""
+
 
 # Source kinds named by ``data_source`` in the original job files.
 _LEGACY_SOURCES = {"excel": "workbook", "csv": "csv", "json": "json", "text": "text", "parquet": "parquet"}
