@@ -12,10 +12,8 @@ Shares are integers, in parts of 10**9, so that sums don't depend on their order
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +23,24 @@ from pyspark.sql import functions as F
 from tableaudit.llm.staging import staged
 from tableaudit.session import ship_package
 
-TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+# Bytes of UTF-8: ASCII letters in lower case, other ASCII as spaces, the rest as it is.
+LETTERS = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
+PIECE = 1 << 22
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 KEPT_TERMS = 1 << 18
 # Counts in one block of the matrix, and pairs of its cells compared at a time.
-BLOCK_CELLS, WALKED = 1 << 18, 1 << 20
+BLOCK_CELLS, WALKED = 1 << 16, 1 << 20
+
+
+def term_lists(text: bytes) -> Iterator[list[bytes]]:
+    """The terms of a text, in lists of bounded size."""
+    letters, start = text.translate(LETTERS), 0
+    while start < len(letters):
+        end = letters.find(b" ", start + PIECE)
+        end = len(letters) if end < 0 else end
+        yield letters[start:end].split()
+        start = end
 
 
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,17 +53,17 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (lang, source), terms in occurrences.items():
             held_by = documents[lang, source]
             columns = [pa.array([v] * len(terms), pa.string()) for v in (lang, source)]
-            columns += [pa.array(terms.keys(), pa.string()), pa.array(terms.values(), pa.int64()), pa.array([held_by[t] for t in terms], pa.int64())]
+            columns += [pa.array(terms.keys(), pa.binary()).cast(pa.string()), pa.array(terms.values(), pa.int64()), pa.array([held_by[t] for t in terms], pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "documents"])
 
     for batch in batches:
         for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-            lowered = text.as_py().encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
-            found = Counter(map(itemgetter(0), TERM.finditer(lowered)))
-            terms = occurrences[lang, source]
+            terms, here = occurrences[lang, source], set()
             before = len(terms)
-            terms.update(found)
-            documents[lang, source].update(found.keys())
+            for found in term_lists(text.as_buffer().to_pybytes()):
+                terms.update(found)
+                here.update(found)
+            documents[lang, source].update(here)
             held += len(terms) - before
             if held > KEPT_TERMS:
                 yield from counted()

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tableaudit.llm import divergence
@@ -47,16 +48,35 @@ def made_up_rows():
     return rows + rows[:5]
 
 
-@pytest.mark.parametrize("block,walked", [(1 << 18, 1 << 20), (64, 16)])
-def test_divergence(spark, monkeypatch, block, walked):
+@pytest.mark.parametrize("block", [1 << 16, 64])
+def test_divergence(spark, monkeypatch, block):
     monkeypatch.setattr(divergence, "BLOCK_CELLS", block)
-    monkeypatch.setattr(divergence, "WALKED", walked)
     rows = made_up_rows()
     table = spark.createDataFrame([(*r, "x", 1) for r in rows], "text string, lang string, source string, term string, share int")
     assert sorted(map(tuple, divergence.source_divergence(table).collect())) == expected(rows)
     assert divergence.source_divergence(table.limit(0)).collect() == []
 
 
+def test_bounded_pieces(monkeypatch):
+    """Long texts in pieces and many pairs in parts give what they give at once."""
+    random = np.random.default_rng(4)
+    cells = np.unique(random.integers(0, [9, 300], (900, 2)), axis=0)
+    columns = [["en"] * len(cells), [f"s{r}" for r in cells[:, 0]], [f"t{c}" for c in cells[:, 1]], random.integers(2, 10**6, len(cells)), cells[:, 0] + 1]
+    block = pa.table(columns, ["lang", "source", "term", "share", "none"])
+    text = ("Ab É-c1 d " * 40 + "x" * 50).encode()
+
+    def found():
+        total = Counter()
+        for row in divergence.compare_block(block).to_pylist():
+            total[row["source"], row["item"]] += row["value"]
+        return total, [t for part in divergence.term_lists(text) for t in part]
+
+    whole = found()
+    monkeypatch.setattr(divergence, "WALKED", 16)
+    monkeypatch.setattr(divergence, "PIECE", 16)
+    assert found() == whole and len(whole[0]) == 72 and len(whole[1]) == 161
+
+
 def test_shares_of_very_large_counts(spark):
     row = spark.sql("SELECT 9000000000000000000L AS n, 9100000000000000000L AS total").select(divergence.share_of(divergence.F.col("n")))
     assert row.first()[0] == 1 + 10**9 * (9 * 10**18 + 1) // (91 * 10**17)
