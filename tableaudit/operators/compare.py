@@ -264,6 +264,36 @@ def compare_cells(
     return j.select(_output_key(left, left_key).alias(key_name or left_key), *flags)
 
 
+def compare_cells_by_mode(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, pairs: Sequence[Pair], suffix: str = "_diff", mode_name: str = "mode"
+) -> DataFrame:
+    """``compare_cells`` under every join mode, tagged by mode, from one full join.
+
+    A row of the full join belongs to mode ``left`` if it has a left row, to
+    ``right`` if it has a right one, and to ``inner`` if it has both.
+    """
+    pairs = _check_pairs(left, right, pairs, suffix)
+    here, there = F.col("__lp").isNotNull(), F.col("__rp").isNotNull()
+    modes = F.array_compact(F.array(F.when(here, "left"), F.when(here & there, "inner"), F.when(there, "right"), F.lit("full")))
+    flags = [R.null_safe_equal(F.col(f"__l{i}"), F.col(f"__r{i}")).alias(lc + suffix) for i, (lc, _) in enumerate(pairs)]
+    joined = joined_pairs(left, right, left_key, right_key, pairs, "full")
+    return joined.select(F.explode(modes).alias(mode_name), _output_key(left, left_key).alias(left_key), *flags)
+
+
+def rows_by_key(df: DataFrame, key: Column, columns: Sequence[str], key_name: str, name: str) -> DataFrame:
+    """One row per non-NULL key, with what ``differs_from_any`` needs to know of the key's rows in the struct ``name``."""
+
+    def held(c: str) -> Column:
+        return F.struct(F.min(R.column(c)).alias("low"), F.max(R.column(c)).alias("high"), F.count_if(R.column(c).isNull()).alias("missing"), F.count(F.lit(1)).alias("rows"))
+
+    return df.where(key.isNotNull()).groupBy(key.alias(key_name)).agg(F.struct(*[held(c).alias(c) for c in columns]).alias(name))
+
+
+def differs_from_any(value: Column, held: Column) -> Column:
+    """Whether any of the rows behind ``held`` has another value, NULL being equal to NULL."""
+    return F.when(value.isNull(), held["missing"] < held["rows"]).otherwise((held["missing"] > 0) | (held["low"] != value) | (held["high"] != value))
+
+
 def differing_rows(compared: DataFrame, flag_columns: Sequence[str]) -> DataFrame:
     """Rows of a comparison with at least one false flag."""
     cond = F.lit(False)
@@ -355,18 +385,10 @@ def sync_changes(
     """
     new_key, old_key = match_keys(source, target, source_key, target_key)
     current = latest_rows(source.withColumn("__key", new_key), "__key", timestamp, tie_break).select("__key", F.struct(*[R.column(c) for c in content]).alias("__new"))
-
-    def held(c: str) -> Column:
-        return F.struct(F.min(R.column(c)).alias("low"), F.max(R.column(c)).alias("high"), F.count_if(R.column(c).isNull()).alias("missing"), F.count(F.lit(1)).alias("rows"))
-
-    there = target.where(old_key.isNotNull()).groupBy(old_key.alias("__there")).agg(F.struct(*[held(c).alias(c) for c in content]).alias("__old"))
+    there = rows_by_key(target, old_key, content, "__there", "__old")
     both = current.join(there, F.col("__key") == F.col("__there"), "full")
 
-    def differs(c: str) -> Column:
-        old, new = F.col("__old")[c], F.col("__new")[c]
-        return F.when(new.isNull(), old["missing"] < old["rows"]).otherwise((old["missing"] > 0) | (old["low"] != new) | (old["high"] != new))
-
-    changed = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in content]))
+    changed = F.array_compact(F.array(*[F.when(differs_from_any(F.col("__new")[c], F.col("__old")[c]), F.lit(c)) for c in content]))
     action = F.when(F.col("__there").isNull(), "insert").when(F.col("__key").isNull(), "delete").when(F.size(changed) > 0, "update")
     found = both.withColumn("action", action).where("action IS NOT NULL")
     return found.select(
