@@ -18,8 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableaudit.llm import textbytes as tb
+from tableaudit.session import ship_package
 
 BUCKETS, WIDTH, SIZES = 4096, 16, (2, 3, 4)
 # Texts whose n-gram shares are held at a time, 32 KB each.
@@ -144,6 +146,7 @@ def learn(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: s
                 rows = [row.tobytes() for row in features(raw, offsets).astype(np.float16)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(rows, pa.binary())], names=["label", "features"])
 
+    ship_package(labelled.sparkSession)
     usable = labelled.filter(F.col(label).isNotNull() & (F.length(F.trim(F.coalesce(text, F.lit("")))) > 0))
     found = sampled(usable, key, label, size).select(label, text).mapInArrow(encode, "label string, features binary").toArrow()
     if not found.num_rows:
@@ -166,7 +169,8 @@ def identify(docs: DataFrame, model: Model | None, text: str = "text") -> DataFr
     two languages, and those whose n-grams are unusual in the one predicted. Columns of ``docs`` with
     these names are replaced.
     """
-    added = "lang_pred string, score double, rejected boolean"
+    ship_package(docs.sparkSession)
+    added = T.StructType.fromDDL("lang_pred string, score double, rejected boolean")
     source = docs.drop("lang_pred", "score", "rejected")
     place = source.columns.index(text)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -191,8 +195,7 @@ def identify(docs: DataFrame, model: Model | None, text: str = "text") -> DataFr
                 refused += (~letters | (shares.max(1) < known.least) | (alike < known.least_usual)).tolist()
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(refused, pa.bool_())], names=[*batch.schema.names, "lang_pred", "score", "rejected"])
 
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema]
-    return source.mapInArrow(predict, ", ".join([*fields, added]))
+    return source.mapInArrow(predict, T.StructType([*source.schema, *added]))
 
 
 def set_aside(key: str, parts: int, part: int) -> Column:

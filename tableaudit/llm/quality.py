@@ -13,8 +13,10 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tableaudit.llm import textbytes as tb
+from tableaudit.session import ship_package
 
 # Text bytes from which a band holds, lowest and highest ratio of compressed to plain size.
 # Base64 stays above 0.75 at any length, prose falls as it gets longer; each upper limit lies between.
@@ -101,7 +103,8 @@ def quality_rules(docs: DataFrame, text: str = "text", keep: list[str] | None =
     names = [x.strip().split()[0] for x in COLUMNS.split(",")]
     keep = [c for c in (docs.columns if keep is None else keep) if c.lower() not in names]
     source = docs.select(*[f"`{c}`" for c in keep], docs[f"`{text}`"].cast("string").alias("__text"))
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.drop("__text").schema]
+    fields = [f for f in source.schema if f.name != "__text"]
+    ship_package(docs.sparkSession)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,7 +113,7 @@ def quality_rules(docs: DataFrame, text: str = "text", keep: list[str] | None =
             columns = [*batch.columns[:-1], *(pa.array(v, k) for v, k in zip(found.values(), kinds))]
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-1], *found])
 
-    return source.mapInArrow(judge, ", ".join([*fields, COLUMNS]))
+    return source.mapInArrow(judge, T.StructType([*fields, *T.StructType.fromDDL(COLUMNS)]))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,11 +18,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableaudit.llm import textbytes as tb
 from tableaudit.llm.exchange import PACKED, bucket_count, packed, regrouped, unpacked
 from tableaudit.llm.staging import staged
-from tableaudit.session import remove_stage, stage
+from tableaudit.session import remove_stage, ship_package, stage
 
 LENGTH, GRAM_BYTES = 100, 40
 WINDOW = LENGTH - GRAM_BYTES + 1
@@ -240,6 +241,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", ke
     or have none, share a place: at equal starts neither is earlier, so copies
     under one key stay.
     """
+    ship_package(docs.sparkSession)
     place = F.coalesce(F.col(f"`{key}`").cast("long"), F.lit((1 << 63) - 1))
     row = F.struct(*[F.col(f"`{c}`") for c in keep or [key]])
     numbered = docs.select(row.alias("row"), F.monotonically_increasing_id().alias("owner"), place.alias("place"), F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
@@ -256,7 +258,6 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", ke
         remove_stage(docs.sparkSession, done)
     open_ = texts.filter("copy is null and values is not null")
     found = staged(repeats(contexts(open_)).withColumnRenamed("values", "strings"), "repeated-strings")
-    kind = source.schema["row"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -271,7 +272,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", ke
             span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(spans, span)], names=["row", "kept", "n_bytes", "spans"])
 
-    schema = f"row {kind}, kept binary, n_bytes long, spans array<struct<start: long, end: long>>"
+    schema = T.StructType([source.schema["row"], *T.StructType.fromDDL("kept binary, n_bytes long, spans array<struct<start: long, end: long>>")])
     return texts.join(found, "owner", "left").select("row", "text", "copy", "strings").mapInArrow(cut, schema).select("row.*", "kept", "n_bytes", "spans")
 
 

@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 from tableaudit.llm import textbytes as tb
 from tableaudit.llm.language import set_aside
 from tableaudit.llm.staging import staged
+from tableaudit.session import ship_package
 
+# Counts that a task hands to Spark at a time.
+SENT_ROWS = 1 << 16
 # Contexts: this many bytes before, and last the current word so far.
 ORDERS = (3, 5)
 CONTEXTS = len(ORDERS) + 1
@@ -161,6 +164,8 @@ def log2_probability(raw: np.ndarray, offsets: np.ndarray, known: Predictors, ra
 
 def word_counts(docs: DataFrame, text: str) -> DataFrame:
     """Rows (kind, value, n): how often each word (kind 0, by its hash) and each byte (kind 1) occurs."""
+    ship_package(docs.sparkSession)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, octets = [np.zeros(0, np.uint64)], np.zeros(256, np.int64)
@@ -198,7 +203,9 @@ def fit(docs: DataFrame, text: str, octets: np.ndarray) -> Predictors:
         add()
         flat = tables.ravel()
         used = np.flatnonzero(flat)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(flat[used])], names=["slot", "n"])
+        for at in range(0, len(used), SENT_ROWS):
+            part = used[at : at + SENT_ROWS]
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(flat[part])], names=["slot", "n"])
 
     found = docs.select(text).mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(CONTEXTS * SLOTS * 2)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableaudit.llm.staging import numbered, staged
+from tableaudit.session import ship_package
 
 QUERY_BLOCK = 8192
 CANDIDATE_BLOCK = 4096
@@ -59,6 +60,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     are answered one by one; positions beyond a shorter vector count as zero.
     """
     spark = queries.sparkSession
+    ship_package(spark)
     asked = staged(numbered(staged(queries.select("id", "terms", F.lit(0).alias("all")), "queries"), ["all"], ["id"], "number"), "numbered-queries")
     results = []
     for low in range(0, asked.count(), QUERY_BLOCK):

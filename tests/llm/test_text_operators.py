@@ -5,6 +5,8 @@ import hashlib
 import math
 import os
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
@@ -275,3 +277,30 @@ def test_pipeline_stages(spark, docs, empty):
             assert stage(spark, table, "").columns == table.columns
             assert stage(spark, table, "").count() <= table.count()
         assert corpus_pipeline.STAGES[-1][1](spark, table, "").count() >= table.count()
+
+
+def test_pipeline_leaves_other_columns_alone(spark, docs):
+    """Columns named like a measure or with a dot keep their values through every stage that returns documents."""
+    names = ["score", "lang_pred", "rejected", "ratio", "n_words", "kept", "document", "__row", "row", "spans", "a.b c"]
+    marked = docs.drop("score").select("*", *[F.concat_ws(":", F.lit(n), "doc_id").alias(n) for n in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, marked, "")
+        assert found.columns == marked.columns
+        rows = found.collect()
+        assert rows and all(r[n] == f"{n}:{r.doc_id}" for r in rows for n in names)
+
+
+def test_workers_need_no_installed_package(tmp_path):
+    """An operator runs where only the driver can import the package, from another working folder."""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    script = f"""
+import sys
+from pyspark.sql import SparkSession
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").config("spark.checkpoint.dir", {str(tmp_path / "work")!r}).getOrCreate()
+sys.path.append({root!r})
+from tableaudit.llm import quality
+print("rows", quality.quality_rules(spark.createDataFrame([("a b c",)], "text string")).count())
+"""
+    plain = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    ran = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=plain, capture_output=True, text=True, timeout=300)
+    assert "rows 1" in ran.stdout, ran.stderr[-2000:]
