@@ -50,7 +50,7 @@ def stage(df: DataFrame, name: str = "stage") -> tuple[DataFrame, str]:
     """
     spark = df.sparkSession
     path = work_path(spark, "stages", f"{name}-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return spark.read.parquet(path), path
 
 
