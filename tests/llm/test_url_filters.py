@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tableaudit.llm import urls
 
+# Made-up URLs, some of them malformed.
 ODD = [
     None, "", "no scheme.net/", "HTTP://WWW.Example.NET/en/x", "http://example.net/EN/", "http://net/", "http://a.net", "http://a.net?x=/", "https://example.com/de/1?q=http://b.org/fr/",
     "ftp://x.example.com/de", "http://notexample.net/en/", "http://q.org/fr/#top", "http://Ö.Org/fr/", "x://y://z.net/a", "://", "http://a.net/\n/b?c", "http://long.org/" + "fr/" * 50_000,
