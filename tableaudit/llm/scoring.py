@@ -4,9 +4,10 @@ A byte is a path of yes-or-no decisions (a prefix code over bytes, short for
 common ones). For every decision, hashed contexts of a few lengths each predict
 the answer from counts over the training texts. Gated weights mix these
 predictions on the logistic scale and keep learning while a text is read; a
-small table then corrects the mixed prediction, learning as well. What a segment
-of a text teaches is used from the next segment on, so every probability rests
-on earlier text alone, and all texts start from the same state.
+small table then corrects the mixed prediction, learning as well. Every decision
+of a segment teaches, and the next segment uses it, so every probability rests
+on earlier text alone, and all texts start from the same state. Long texts are
+read in blocks, so memory does not follow their length in decisions.
 """
 
 from __future__ import annotations
@@ -26,18 +27,18 @@ from tableaudit.llm.language import set_aside
 from tableaudit.llm.staging import staged
 from tableaudit.session import ship_package
 
-# Counts that a task hands to Spark at a time.
-SENT_ROWS = 1 << 16
+# Counters in a packed row.
+RANGE = 1 << 16
+# Splits of the training texts that a task counts together, where there are enough to keep all cores busy.
+SPLITS = 4
 # Contexts: this many bytes before, and last the current word so far.
 ORDERS = (3, 5)
 CONTEXTS = len(ORDERS) + 1
-SLOTS = 1 << 20
+SLOTS = 1 << 21
 SEGMENT = 512
 GATES, BINS = 4, 16
-# The weights learn from one decision in so many.
-LEARN_EVERY = 8
 # Bytes read at once: the arrays of decisions take some hundred times as much.
-READ_BYTES = 1 << 18
+READ_BYTES = 1 << 17
 END = 255
 # Words whose counts every task holds; the counts of all others come by a join.
 FREQUENT = 1 << 16
@@ -71,59 +72,81 @@ def prefix_code(counts: np.ndarray) -> Code:
     flat = [step for path in paths for step in reversed(path)]
     length = np.array([len(path) for path in paths])
     hashes = slot_of(tb.mix(np.arange(node, dtype=np.uint64) * tb.BASE + tb.GRAM))
-    return Code(np.cumsum(length) - length, length, hashes[[n for n, _ in flat]], np.array([a for _, a in flat]))
+    return Code((np.cumsum(length) - length).astype(np.int32), length.astype(np.int32), hashes[[n for n, _ in flat]], np.array([a for _, a in flat], np.int32))
 
 
 def slot_of(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(40)).astype(np.int64) & (SLOTS - 1)
+    return (hashes >> np.uint64(40)).astype(np.int32) & (SLOTS - 1)
 
 
-class Decisions(NamedTuple):
-    text: np.ndarray
-    answer: np.ndarray
-    slots: list[np.ndarray]
-    segments: np.ndarray
-
-
-def decisions(raw: np.ndarray, offsets: np.ndarray, code: Code) -> Decisions:
-    """All decisions of some texts with an end mark each, ordered by segment; slots for each context length."""
-    sizes = np.diff(offsets) + 1
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    ends = np.cumsum(sizes)
-    symbols = np.full(ends[-1], END, np.uint8)
-    inner = np.ones(len(symbols), bool)
-    inner[ends - 1] = False
-    symbols[inner] = LOWER[raw]
-    place = np.arange(len(symbols)) - np.repeat(ends - sizes, sizes)
-    contexts, seen = [], np.zeros(len(symbols), np.uint64)
-    for back in range(1, max(ORDERS) + 1):
-        before = np.zeros(len(symbols), np.uint64)
-        before[back:] = symbols[:-back]
-        before[place < back] = END
-        seen = seen * tb.GRAM + before + np.uint64(1)
-        if back in ORDERS:
-            contexts.append(slot_of(tb.mix(seen)))
-    contexts.append(slot_of(word_so_far(symbols, place)))
-    segment = (place // SEGMENT).astype(np.uint16 if sizes.max() < SEGMENT << 16 else np.int64)
-    order = np.argsort(segment, kind="stable") if segment.any() else np.arange(len(symbols))
-    symbols = symbols[order]
-    steps = code.length[symbols]
-    total = np.cumsum(steps)
-    path = np.arange(total[-1]) + np.repeat(code.first[symbols] - total + steps, steps)
-    node = np.take(code.node, path)
-    slots = [np.repeat(c[order], steps) ^ node for c in contexts]
-    bounds = np.concatenate([[0], total])[np.searchsorted(segment[order], np.arange(int(segment.max()) + 2))]
-    return Decisions(np.repeat(text[order], steps), np.take(code.answer, path), slots, bounds)
+class Carry(NamedTuple):
+    """What a block of a text needs from the blocks before it: where it begins, the last bytes, and hash and length of the word so far."""
+
+    place: int
+    tail: np.ndarray
+    word: np.uint64
+    length: int
+
 
+FRESH = Carry(0, np.full(max(ORDERS), END, np.uint8), np.uint64(0), 0)
 
-def word_so_far(symbols: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Hash of the bytes between the last white space, or the start of the text, and each symbol."""
+
+def blocks(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray], Carry]]:
+    """(text, place, symbols, slots by context, what came before) for runs of symbols; every text gets an end mark.
+
+    Short texts come as one block, and a long one in several of ``READ_BYTES``.
+    """
+    carry = FRESH
+    for low in range(0, max(len(raw), 1), READ_BYTES) if len(offsets) == 2 else (0,):
+        part = raw[low : low + READ_BYTES] if len(offsets) == 2 else raw
+        last = len(offsets) > 2 or low + READ_BYTES >= len(raw)
+        sizes = np.diff(offsets) + 1 if len(offsets) > 2 else np.array([len(part) + last])
+        text, ends = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), np.cumsum(sizes)
+        symbols, inner = np.full(ends[-1], END, np.uint8), np.ones(ends[-1], bool)
+        if last:
+            inner[ends - 1] = False
+        symbols[inner] = LOWER[part]
+        place = np.arange(len(symbols)) - np.repeat(ends - sizes, sizes) + carry.place
+        whole, reach = np.concatenate([carry.tail, symbols]), len(carry.tail)
+        contexts, seen = [], np.zeros(len(symbols), np.uint64)
+        for back in range(1, reach + 1):
+            before = whole[reach - back : len(whole) - back].copy()
+            before[place < back] = END
+            seen *= tb.GRAM
+            seen += before
+            seen += np.uint64(1)
+            if back in ORDERS:
+                contexts.append(slot_of(tb.mix(seen)))
+        word, after, length = word_so_far(symbols, place, carry)
+        contexts.append(slot_of(word))
+        yield text, place, symbols, contexts, carry
+        carry = Carry(carry.place + len(symbols), whole[len(whole) - reach :], after, length)
+
+
+def word_so_far(symbols: np.ndarray, place: np.ndarray, carry: Carry) -> tuple[np.ndarray, np.uint64, int]:
+    """Hash of the bytes between the last white space, or the start of the text, and each symbol; then hash and length of the word left open."""
     sums = np.zeros(len(symbols) + 1, np.uint64)
     np.cumsum(tb.FOLDED[symbols] * tb.powers(tb.BASE, len(symbols)), out=sums[1:])
-    opens = place == 0
-    opens[1:] |= tb.IS_SPACE[symbols[:-1]]
-    start = np.maximum.accumulate(np.where(opens, np.arange(len(symbols)), 0))
-    return tb.mix((sums[:-1] - sums[start]) * tb.powers(tb.BASE_INVERSE, len(symbols))[start])
+    opens = np.append(place == 0, False)
+    opens[1:] |= tb.IS_SPACE[symbols]
+    opens[0] |= bool(tb.IS_SPACE[carry.tail[-1]])
+    start = np.maximum.accumulate(np.where(opens, np.arange(len(opens)), 0))
+    hashes = (sums - sums[start]) * tb.powers(tb.BASE_INVERSE, len(opens))[start]
+    length = len(symbols) - int(start[-1])
+    if not opens[0]:
+        going_on = len(opens) if not opens.any() else int(opens.argmax())
+        hashes[:going_on] = hashes[:going_on] * np.uint64(pow(int(tb.BASE), carry.length, 1 << 64)) + carry.word
+        length += carry.length if going_on == len(opens) else 0
+    return tb.mix(hashes[:-1]), hashes[-1], length
+
+
+def decisions(symbols: np.ndarray, contexts: list[np.ndarray], code: Code) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Number and answers of the decisions that spell each symbol, and their slots for each context."""
+    steps = code.length[symbols]
+    total = np.cumsum(steps, dtype=np.int32)
+    path = np.arange(total[-1], dtype=np.int32) + np.repeat(code.first[symbols] - total + steps, steps)
+    node = np.take(code.node, path)
+    return steps, np.take(code.answer, path), [np.repeat(c, steps) ^ node for c in contexts]
 
 
 class Predictors(NamedTuple):
@@ -134,34 +157,59 @@ class Predictors(NamedTuple):
     gate: np.ndarray
 
 
-def log2_probability(raw: np.ndarray, offsets: np.ndarray, known: Predictors, rate: float = 0.02) -> np.ndarray:
-    """Each text's log2 probability, its end included."""
-    d = decisions(raw, offsets, known.code)
+def segment_of(place: np.ndarray) -> np.ndarray:
+    """Segments end after 64, 128, 256 and 512 bytes of a text, and then every ``SEGMENT`` bytes."""
+    return place // SEGMENT + np.digitize(place, [SEGMENT // 8, SEGMENT // 4, SEGMENT // 2]).astype(place.dtype)
+
+
+def log2_probability(raw: np.ndarray, offsets: np.ndarray, known: Predictors, rate: float = 0.08) -> np.ndarray:
+    """Each text's log2 probability, its end included. Every decision teaches the weights of its text."""
     n_texts = len(offsets) - 1
-    inputs = [np.take(table, slot) for table, slot in zip(known.odds, d.slots)]
-    cell = d.text * GATES + np.take(known.gate, d.slots[-1])
-    sign = d.answer.astype(np.float32) * 2 - 1
     weights = np.tile(np.array([[0.15], [0.25], [0.65]], np.float32), n_texts * GATES)
     weights[:, 0::GATES] = np.array([[0.3], [0.7], [0.0]])
     fix = np.zeros(n_texts * BINS, np.float32)
     out = np.zeros(n_texts)
-    for a, b in zip(d.segments[:-1].tolist(), d.segments[1:].tolist()):
-        at, part, y, text = cell[a:b], [x[a:b] for x in inputs], sign[a:b], d.text[a:b]
-        mixed = sum(np.take(w, at) * x for w, x in zip(weights, part))
-        spot = text * BINS + np.clip(mixed * 1.5 + BINS / 2, 0, BINS - 1).astype(np.int64)
-        odds = np.exp(np.minimum(-y * (mixed + np.take(fix, spot)), 60))
-        starts = np.flatnonzero(np.diff(text, prepend=-1))
-        out[text[starts]] += np.add.reduceat(np.log(1 + odds), starts, dtype=np.float64)
-        if b < len(cell):
-            some = slice(None, None, LEARN_EVERY)
-            at, spot, wrong = at[some], spot[some], (y * odds / (1 + odds))[some]
+    for owner, place, symbols, contexts, _ in blocks(raw, offsets):
+        segment = segment_of(place)
+        segment -= segment.min()
+        order = np.argsort(segment.astype(np.uint16), kind="stable")
+        bounds = np.flatnonzero(np.diff(segment[order], prepend=-1, append=-1)).tolist()
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            part = order[a:b]
+            steps, answer, slots = decisions(symbols[part], [c[part] for c in contexts], known.code)
+            text = np.repeat(owner[part], steps)
+            inputs = [np.take(table, slot) for table, slot in zip(known.odds, slots)]
+            at = (text * GATES + np.take(known.gate, slots[-1])).astype(np.int64)
+            y = answer.astype(np.float32) * 2 - 1
+            mixed = sum(np.take(w, at) * x for w, x in zip(weights, inputs))
+            spot = text * BINS + np.clip(mixed * np.float32(1.5) + np.float32(BINS / 2), 0, BINS - 1).astype(np.int64)
+            odds = np.exp(np.minimum(-y * (mixed + np.take(fix, spot)), 60))
+            starts = np.flatnonzero(np.diff(text, prepend=-1))
+            out[text[starts]] += np.add.reduceat(np.log(1 + odds), starts, dtype=np.float64)
+            wrong = y * odds / (1 + odds)
             seen = np.sqrt(np.bincount(at, minlength=len(weights[0])) + 1)
-            for w, x in zip(weights, part):
-                w += rate * np.bincount(at, wrong * x[some], len(w)) / seen
+            for w, x in zip(weights, inputs):
+                w += rate * np.bincount(at, wrong * x, len(w)) / seen
             fix += np.bincount(spot, wrong, len(fix)) / (np.bincount(spot, minlength=len(fix)) * 0.25 + 50)
     return -out / np.log(2)
 
 
+def hashed_words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and each text's offsets among them; a long text is read in blocks that end at white space."""
+    if len(offsets) > 2 or len(raw) <= tb.CHUNK_BYTES:
+        return tb.words(raw, offsets)
+    found, low = [], 0
+    while low < len(raw):
+        high = low + tb.CHUNK_BYTES
+        while high < len(raw) and not (space := tb.IS_SPACE[raw[high : high + tb.CHUNK_BYTES]]).any():
+            high += tb.CHUNK_BYTES
+        high = high + int(space.argmax()) if high < len(raw) else len(raw)
+        found.append(tb.words(raw[low:high], np.array([0, high - low]))[0])
+        low = high
+    hashes = np.concatenate(found)
+    return hashes, np.array([0, len(hashes)])
+
+
 def word_counts(docs: DataFrame, text: str) -> DataFrame:
     """Rows (kind, value, n): how often each word (kind 0, by its hash) and each byte (kind 1) occurs."""
     ship_package(docs.sparkSession)
@@ -170,7 +218,7 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
         for batch in batches:
             words, octets = [np.zeros(0, np.uint64)], np.zeros(256, np.int64)
             for _, _, raw, offsets in tb.chunks(batch.column(0)):
-                words.append(tb.words(raw, offsets)[0])
+                words.append(hashed_words(raw, offsets)[0])
                 octets += np.bincount(LOWER[raw], minlength=256)
             values, n = np.unique(np.concatenate(words), return_counts=True)
             yield pa.RecordBatch.from_arrays(
@@ -182,37 +230,39 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
 
 
 def fit(docs: DataFrame, text: str, octets: np.ndarray) -> Predictors:
-    """Counts of every decision in every context over all ``docs``; the driver holds tables of fixed size."""
+    """Counts of every decision in every context over all ``docs``; the driver holds tables of fixed size.
+
+    A task sends its counts as one packed row for each range of slots.
+    """
     code = prefix_code(octets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = np.zeros((CONTEXTS, SLOTS * 2), np.int64)
-        waiting: list[list[np.ndarray]] = []
-
-        def add() -> None:
-            for table, parts in zip(tables, zip(*waiting)):
-                table += np.bincount(np.concatenate(parts), minlength=SLOTS * 2)
-            waiting.clear()
-
         for batch in batches:
             for _, _, raw, offsets in tb.chunks(batch.column(0), READ_BYTES):
-                d = decisions(raw, offsets, code)
-                waiting.append([(slot * 2 + d.answer).astype(np.int32) for slot in d.slots])
-                if len(waiting) == 8:
-                    add()
-        add()
-        flat = tables.ravel()
-        used = np.flatnonzero(flat)
-        for at in range(0, len(used), SENT_ROWS):
-            part = used[at : at + SENT_ROWS]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(flat[part])], names=["slot", "n"])
-
-    found = docs.select(text).mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(CONTEXTS * SLOTS * 2)
-    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+                for _, _, symbols, contexts, _ in blocks(raw, offsets):
+                    _, answer, slots = decisions(symbols, contexts, code)
+                    for table, slot in zip(tables, slots):
+                        np.add.at(table, slot * 2 + answer, 1)
+        for number, part in enumerate(tables.reshape(-1, RANGE)):
+            if len(used := np.flatnonzero(part)):
+                yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([used.astype(np.uint16).tobytes()], pa.binary()), pa.array([part[used].tobytes()], pa.binary())], names=["range", "slots", "counts"])
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(RANGE, np.int64)
+        for batch in batches:
+            for slots, counts in zip(batch["slots"], batch["counts"]):
+                total[np.frombuffer(slots.as_buffer(), np.uint16)] += np.frombuffer(counts.as_buffer(), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], names=["range", "counts"])
+
+    # Every task sends counts of most slots, so a few of the table's splits share one.
+    splits = docs.rdd.getNumPartitions()
+    packed = docs.select(text).coalesce(max(splits // SPLITS, min(splits, docs.sparkSession.sparkContext.defaultParallelism))).mapInArrow(count, "range int, slots binary, counts binary")
+    counts = np.zeros((CONTEXTS * SLOTS * 2 // RANGE, RANGE), np.float32)
+    for number, total in packed.groupBy("range").applyInArrow(add_up, "range int, counts binary").toLocalIterator():
+        counts[number] = np.frombuffer(total, np.int64)
     no, yes = counts.reshape(CONTEXTS, SLOTS, 2).transpose(2, 0, 1)
-    total = no + yes
-    return Predictors(code, np.log((yes + 0.4) / (no + 0.4)).astype(np.float32), np.digitize(total[-1], [1, 4, 32]))
+    return Predictors(code, np.log((yes + np.float32(0.05)) / (no + np.float32(0.05))), np.digitize(no[-1] + yes[-1], [1, 4, 32]).astype(np.int32))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -222,7 +272,8 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     training), train_tokens, base_score (add-one word probabilities), score
     (the model's log10 probability of the lower-cased text) and
     bits_per_byte. A null text counts as empty and has the end alone. Words are
-    counted by 64-bit hashes. Repeated rows are scored one by one.
+    counted by 64-bit hashes. Repeated rows are scored one by one, and an empty
+    table gives none. Very long texts are read in blocks, which changes no score.
     """
     spark = docs.sparkSession
     counts = staged(word_counts(training, text), "word-counts")
@@ -241,7 +292,7 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for first, end, raw, offsets in tb.chunks(batch.column(1), READ_BYTES):
-                hashes, at = tb.words(raw, offsets)
+                hashes, at = hashed_words(raw, offsets)
                 values = hashes.view(np.int64)
                 near = np.minimum(np.searchsorted(frequent, values), max(len(frequent) - 1, 0))
                 hit = frequent[near] == values if len(frequent) else np.zeros(len(values), bool)

@@ -143,6 +143,70 @@ def test_model_is_a_distribution():
     assert sum(2.0 ** -int(n) for n in code.length) == 1
 
 
+def test_model_score_one_decision_at_a_time():
+    """The score of a short text against a plain loop over its decisions, with one step of learning in between."""
+    tb, code, random = scoring.tb, scoring.prefix_code(np.arange(256)), np.random.default_rng(4)
+    known = scoring.Predictors(code, random.normal(0, 2, (3, scoring.SLOTS)).astype(np.float32), random.integers(0, 4, scoring.SLOTS, dtype=np.int32))
+    body = b"The cat sat on THE mat, and so did the other cat that the mat was made for; both sat."
+    symbols, wrap = [*body.lower(), scoring.END], (1 << 64) - 1
+    weights = {gate: [0.15, 0.25, 0.65] if gate else [0.3, 0.7, 0.0] for gate in range(4)}
+    fix, total, lessons = Counter(), 0.0, []
+    for place, symbol in enumerate(symbols):
+        if place == 64:
+            for n in range(3):
+                for gate in range(4):
+                    own = [wrong * x[n] for g, _, wrong, x in lessons if g == gate]
+                    weights[gate][n] += 0.08 * sum(own) / math.sqrt(len(own) + 1)
+            for spot in {s for _, s, _, _ in lessons}:
+                own = [wrong for _, s, wrong, _ in lessons if s == spot]
+                fix[spot] += sum(own) / (len(own) * 0.25 + 50)
+        before = [symbols[place - n] if n <= place else scoring.END for n in range(1, 6)]
+        hashes = []
+        for order in (3, 5):
+            value = 0
+            for byte in before[:order]:
+                value = (value * int(tb.GRAM) + byte + 1) & wrap
+            hashes.append(value)
+        word = re.split(rb"\s", bytes(symbols[:place]))[-1]
+        hashes.append(sum(int(tb.FOLDED[c]) * pow(int(tb.BASE), n, 1 << 64) for n, c in enumerate(word)) & wrap)
+        contexts = scoring.slot_of(tb.mix(np.array(hashes, np.uint64)))
+        for step in range(code.first[symbol], code.first[symbol] + code.length[symbol]):
+            slots = contexts ^ code.node[step]
+            x, gate, y = [float(known.odds[n, slots[n]]) for n in range(3)], int(known.gate[slots[2]]), 2 * int(code.answer[step]) - 1
+            mixed = sum(w * v for w, v in zip(weights[gate], x))
+            spot = int(min(max(mixed * 1.5 + 8, 0), 15))
+            odds = math.exp(-y * (mixed + fix[spot]))
+            total -= math.log2(1 + odds)
+            lessons.append((gate, spot, y * odds / (1 + odds), x))
+    assert scoring.log2_probability(np.frombuffer(body, np.uint8), np.array([0, len(body)]), known)[0] == pytest.approx(total, rel=1e-4)
+
+
+@pytest.mark.parametrize("block", [512, 1 << 10, 1 << 12])
+def test_blocks_of_long_texts_change_no_context(monkeypatch, block):
+    """Made-up texts: words with no white space for longer than a block, and one that ends with a block."""
+    random = np.random.default_rng(3)
+    for body in (b"ab c" * 1024, bytes(random.choice(list(b"ab \n"), 5000).tolist()), b"x " + b"y" * 3000 + b" zz" * 50, b""):
+        raw, offsets = np.frombuffer(body, np.uint8), np.array([0, len(body)])
+        monkeypatch.setattr(scoring, "READ_BYTES", 1 << 20)
+        whole = list(scoring.blocks(raw, offsets))
+        monkeypatch.setattr(scoring, "READ_BYTES", block)
+        parts = list(scoring.blocks(raw, offsets))
+        assert len(whole) == 1 and len(parts) == max(1, -(-len(body) // block))
+        for n in (1, 2):
+            assert np.array_equal(np.concatenate([p[n] for p in parts]), whole[0][n])
+        for n in range(scoring.CONTEXTS):
+            assert np.array_equal(np.concatenate([p[3][n] for p in parts]), whole[0][3][n])
+
+
+def test_words_of_long_texts(monkeypatch):
+    raw = np.frombuffer(b"one two  three" * 40 + b"x" * 300 + b" end ", np.uint8)
+    offsets = np.array([0, len(raw)])
+    whole = scoring.hashed_words(raw, offsets)
+    monkeypatch.setattr(scoring.tb, "CHUNK_BYTES", 64)
+    parts = scoring.hashed_words(raw, offsets)
+    assert np.array_equal(whole[0], parts[0]) and np.array_equal(whole[1], parts[1])
+
+
 def test_quality_measures(docs):
     texts = made_up_texts()
     for r in quality.quality_rules(docs).collect():
