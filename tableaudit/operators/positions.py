@@ -1,7 +1,9 @@
-"""Positions given as decimal text, and the bounding boxes of groups of sites."""
+"""Positions given as decimal text: bounding boxes of groups of sites, and nearest neighbours."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,3 +55,67 @@ def outside_box_of_others(df: DataFrame, group: str, site: str, x: str, y: str)
         boxed = boxed.withColumn(side, end(side))
     outside = (F.col("__x") < F.col("min_x")) | (F.col("__x") > F.col("max_x")) | (F.col("__y") < F.col("min_y")) | (F.col("__y") > F.col("max_y"))
     return boxed.where(outside).select(*[column(c) for c in df.columns], *ends)
+
+
+# Edge of the finest cells, as a power of two of the sphere's radius (50 m on Earth), and how much coarser each step is.
+FINEST, STEP, COARSEST = 17, 3, -3
+
+
+def _gap(a: str, b: str, sign: int = 1) -> Column:
+    return F.sqrt(sum((F.col(f"{a}{n}") - sign * F.col(f"{b}{n}")) ** 2 for n in range(3)))
+
+
+def _other(site: Column, first: Column, last: Column) -> Column:
+    """An id among the smallest and largest of a place that isn't ``site``; NULL if there is none."""
+    return F.when(~first.eqNullSafe(site), first).when(~last.eqNullSafe(site), last)
+
+
+def nearest_other_site(df: DataFrame, site: str, x: str, y: str, radius: float = 6371.0) -> DataFrame:
+    """Add ``nearest_id`` and ``distance``, along a great circle, of the nearest other site to each row with a position.
+
+    ``x`` is the longitude and ``y`` the latitude, as decimal text in degrees.
+    A site is all rows of one id; each row without an id is a site of its own.
+    Rows without a position are left out, as are all if there is no other site.
+
+    Rows are first reduced to distinct places. A place of one site is looked up
+    in cells of growing size until another site is nearer than the cells reach.
+    Places still searching keep their distance from all other sites, so only a few
+    of them share a cell, however many places the cell holds. Work does grow with
+    the square of the places that a single site has close together.
+    """
+    lon, lat = coordinate(x), coordinate(y)
+    placed = df.withColumn("__y", lat + 0.0).withColumn("__x", F.when(F.abs(lat) == 90, 0.0).when(lon == -180, 180.0).otherwise(lon + 0.0))
+    placed = placed.where(lon.between(-180, 180) & lat.between(-90, 90))
+    own = column(site)
+    places = placed.groupBy("__x", "__y").agg(F.min(own).alias("first"), F.max(own).alias("last"), F.count(F.when(own.isNull(), 1)).alias("nameless"))
+    east, north = F.radians("__x"), F.radians("__y")
+    # A place of several sites answers its own rows.
+    single = F.when(F.col("nameless") == 0, F.col("first") == F.col("last")).otherwise((F.col("nameless") == 1) & F.col("first").isNull())
+    places = materialize(places.select("*", single.alias("single"), (F.cos(north) * F.cos(east)).alias("p0"), (F.cos(north) * F.sin(east)).alias("p1"), F.sin(north).alias("p2")), "places")
+    searching = places.where("single").select("__x", "__y", F.col("first").alias("site"), *[F.col(f"p{n}").alias(f"q{n}") for n in range(3)])
+    answers = []
+    for level in [*range(FINEST, COARSEST, -STEP), COARSEST]:
+        edge = 2.0**-level
+        near = searching
+        for n in range(3):
+            low = F.floor(F.col(f"q{n}") / edge - 0.5)
+            near = near.withColumn(f"c{n}", F.explode(F.array(low, low + 1)))
+        cells = places.select(F.col("__x").alias("px"), F.col("__y").alias("py"), "first", "last", "single", "p0", "p1", "p2", *[F.floor(F.col(f"p{n}") / edge).alias(f"c{n}") for n in range(3)])
+        itself = (F.col("__x") == F.col("px")) & (F.col("__y") == F.col("py"))
+        others = near.join(cells, ["c0", "c1", "c2"]).where(~itself & ~(F.col("single") & F.coalesce(F.col("site") == F.col("first"), F.lit(False))))
+        found = others.select("__x", "__y", F.struct(_gap("p", "q").alias("gap"), (2 * radius * F.atan2(_gap("p", "q"), _gap("p", "q", -1))).alias("distance"), _other(F.col("site"), F.col("first"), F.col("last")).alias("id")).alias("near"))
+        # Cells reach half an edge; a little less leaves room for rounding.
+        sure = found.groupBy("__x", "__y").agg(F.min("near").alias("near")).where(F.col("near.gap") < 0.49 * edge)
+        answers.append(materialize(sure, "nearest"))
+        searching = materialize(searching.join(answers[-1], ["__x", "__y"], "left_anti"), "searching")
+        if searching.isEmpty():
+            break
+    near = reduce(DataFrame.union, answers)
+    known = places.select("__x", "__y", "first", "last", "single").join(near, ["__x", "__y"], "left").where("NOT single OR near IS NOT NULL")
+    known = known.select("__x", "__y", F.struct("first", "last", "single", "near").alias("__known"))
+    alone = F.col("__known.single")
+    return placed.join(known, ["__x", "__y"]).select(
+        *[column(c) for c in df.columns],
+        F.when(alone, F.col("__known.near.id")).otherwise(_other(own, F.col("__known.first"), F.col("__known.last"))).alias("nearest_id"),
+        F.when(alone, F.col("__known.near.distance")).otherwise(0.0).alias("distance"),
+    )

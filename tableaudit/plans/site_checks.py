@@ -314,3 +314,9 @@ def site_coordinates_outside_region(spark: SparkSession, tables_dir: str) -> Dat
     """Site rows whose coordinates fall outside the bounding box of the other sites in their district."""
     sites = _sites(spark, tables_dir).select("id", "region_id", "coordinate_x", "coordinate_y")
     return positions.outside_box_of_others(sites, "region_id", "id", "coordinate_x", "coordinate_y")
+
+
+def nearest_other_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest other site of every site row with a position, to reveal doubles and misplaced sites."""
+    sites = _sites(spark, tables_dir).select("id", "coordinate_x", "coordinate_y")
+    return positions.nearest_other_site(sites, "id", "coordinate_x", "coordinate_y").withColumnRenamed("distance", "distance_km")
