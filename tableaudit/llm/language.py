@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -151,14 +152,10 @@ def learn(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: s
     found = sampled(usable, key, label, size).select(label, text).mapInArrow(encode, "label string, features binary").toArrow()
     if not found.num_rows:
         return None
-    order = np.argsort([hash_of(row) for row in found["features"].to_pylist()], kind="stable")
-    x = np.stack([np.frombuffer(row, np.float16) for row in found["features"].to_pylist()])[order].astype(np.float32)
-    return train(x, np.array(found["label"].to_pylist(), object)[order].tolist())
-
-
-def hash_of(row: bytes) -> int:
-    """An order of rows that does not depend on how Spark returned them."""
-    return int.from_bytes(row[:4096:97], "little") % (1 << 61)
+    rows, labels = found["features"].to_pylist(), found["label"].to_pylist()
+    # Rows that tie are alike in features and label, so the model does not depend on how Spark returned them.
+    order = sorted(range(len(rows)), key=lambda n: (blake2b(rows[n], digest_size=16).digest(), labels[n]))
+    return train(np.stack([np.frombuffer(rows[n], np.float16) for n in order]).astype(np.float32), [labels[n] for n in order])
 
 
 def identify(docs: DataFrame, model: Model | None, text: str = "text") -> DataFrame:
@@ -167,7 +164,7 @@ def identify(docs: DataFrame, model: Model | None, text: str = "text") -> DataFr
     A null text, or one without a letter, gets ``und`` and score 0, and is
     rejected, as is everything when there is no model. Also rejected: texts between
     two languages, and those whose n-grams are unusual in the one predicted. Columns of ``docs`` with
-    these names are replaced.
+    these names are replaced. Repeated rows are judged alike; an empty table stays empty.
     """
     ship_package(docs.sparkSession)
     added = T.StructType.fromDDL("lang_pred string, score double, rejected boolean")

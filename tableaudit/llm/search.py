@@ -19,8 +19,7 @@ from tableaudit.session import ship_package
 
 QUERY_BLOCK = 8192
 CANDIDATE_BLOCK = 4096
-# Larger components could make a sum of products exceed 64 bits.
-LARGEST = 1 << 26
+LIMIT = (1 << 63) - 1
 
 Postings = list[tuple[int, slice | np.ndarray, np.ndarray]]
 
@@ -51,6 +50,16 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.nd
     return scores[order], ids[order]
 
 
+def exact_scores(terms: list[int], weights: list[int], lists: dict[int, tuple[slice | np.ndarray, np.ndarray, int]], size: int) -> np.ndarray:
+    """Scores of ``size`` candidates, added up in integers of any length if 64 bits could overflow; beyond 64 bits the nearest such number."""
+    shared = [(weight, *lists[term]) for term, weight in zip(terms, weights) if term in lists]
+    most = sum(abs(weight) * largest for weight, _, _, largest in shared)
+    scores = np.zeros(size, np.int64 if most <= LIMIT else object)
+    for weight, where, values, _ in shared:
+        scores[where] += weight * (values if most <= LIMIT else values.astype(object))
+    return scores if most <= LIMIT else np.clip(scores, -LIMIT - 1, LIMIT).astype(np.int64)
+
+
 def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """query_id, rank (from 1), id and score of each query's ``k`` best candidates.
 
@@ -58,6 +67,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     position). Candidates with the query's own id do not count. The driver
     holds one block of ``QUERY_BLOCK`` queries at a time. Repeated query rows
     are answered one by one; positions beyond a shorter vector count as zero.
+    An empty table on either side gives no rows.
     """
     spark = queries.sparkSession
     ship_package(spark)
@@ -73,13 +83,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
             for batch in batches:
                 for at in range(0, batch.num_rows, CANDIDATE_BLOCK):
                     part = batch.slice(at, CANDIDATE_BLOCK)
-                    ids, lists = part.column(0).to_numpy(), {t: (r, w) for t, r, w in postings(part.column(1))}
+                    ids, lists = part.column(0).to_numpy(), {t: (r, w, max(-int(w.min()), int(w.max()))) for t, r, w in postings(part.column(1))}
                     for q, (terms, weights) in enumerate(rows):
-                        scores = np.zeros(len(ids), np.int64)
-                        for term, weight in zip(terms, weights):
-                            if term in lists:
-                                where, values = lists[term]
-                                scores[where] += weight * values
+                        scores = exact_scores(terms, weights, lists, len(ids))
                         others = ids != own[q]
                         new = best(scores[others], ids[others], k)
                         kept[q] = best(np.concatenate([kept[q][0], new[0]]), np.concatenate([kept[q][1], new[1]]), k)
@@ -110,13 +116,13 @@ def postings_by_row(vectors: pa.ChunkedArray) -> list[tuple[list[int], list[int]
 
 
 def scaled(vectors: DataFrame, key: str, vector: str, scale: int = 256) -> DataFrame:
-    """``id`` and ``terms``: each component times ``scale``, rounded down.
+    """``id`` and ``terms``: each component times ``scale``, rounded down; beyond 64 bits, the nearest such number.
 
     Rows take no part if the id or the vector is null, or if a component is
-    null, not finite, or beyond ``LARGEST`` after scaling.
+    null or not finite.
     """
     terms = F.transform(F.col(f"`{vector}`").cast("array<double>"), lambda x: F.floor(x * scale))
-    usable = F.forall(F.col(f"`{vector}`").cast("array<double>"), lambda x: F.coalesce(F.abs(x * scale) < LARGEST, F.lit(False)))
+    usable = F.forall(F.col(f"`{vector}`").cast("array<double>"), lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     return vectors.filter(F.col(f"`{key}`").isNotNull() & usable).select(F.col(f"`{key}`").cast("long").alias("id"), terms.cast("array<long>").alias("terms"))
 
 

@@ -24,8 +24,10 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableaudit.llm import textbytes as tb
 from tableaudit.session import ship_package
@@ -70,6 +72,7 @@ class Lattice:
         self.texts = [pieces.id_to_piece(k) for k in range(size)]
         self.bytes = {k for k in range(size) if pieces.is_byte(k)}
         self.byte_ids = np.array(sorted(self.bytes, key=lambda k: int(self.texts[k][1:-1], 16)), np.int32)
+        self.spelling = pa.array([bytes([int(text[1:-1], 16)]) if k in self.bytes else text.replace(SPACE, " ").encode() for k, text in enumerate(self.texts)], pa.binary())
         by_length: dict[int, list[int]] = {}
         for k in range(size):
             if k not in self.bytes and not pieces.is_control(k) and not pieces.is_unknown(k):
@@ -144,10 +147,10 @@ class Lattice:
         out[out < 0] = self.byte_ids[np.frombuffer(spelled.astype(np.uint32).tobytes().decode("utf-32-le").encode(), np.uint8)]
         return out
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a segmentation, exactly."""
-        out = b"".join(bytes([int(self.texts[k][1:-1], 16)]) if k in self.bytes else self.texts[k].encode() for k in ids)
-        return out.decode().replace(SPACE, " ")[1:]
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each segmentation: its pieces' bytes end to end, without the space put before every text."""
+        whole = pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), self.spelling.take(ids.flatten())), b"")
+        return pc.if_else(ids.is_valid(), pc.utf8_slice_codeunits(whole.cast(pa.string()), 1), None)
 
 
 def octets(symbols: np.ndarray) -> np.ndarray:
@@ -310,7 +313,30 @@ def sampled_segmentations(docs: DataFrame, model_file: str, k: int = 2, key: str
     return docs.select(key, text).mapInArrow(draw, f"`{key}` {kind}, rank int, ids array<int>, log_prob double, inclusion double")
 
 
+def decoded(segmentations: DataFrame, model_file: str, ids: str = "ids", text: str = "text") -> DataFrame:
+    """Replace the column ``ids``, lists of piece ids, by ``text``, what they spell; null stays null.
+
+    The pieces' mark for a space is read as a space, also where a text held
+    that character itself. Other columns are kept; one named ``text`` is replaced.
+    """
+    ship_package(segmentations.sparkSession)
+    with open(model_file, "rb") as f:
+        model = segmentations.sparkSession.sparkContext.broadcast(f.read())
+    kept = [c for c in segmentations.columns if c not in (ids, text)]
+    # Python tasks take no column names with dots, so columns go there by number.
+    source = segmentations.select(*[F.col(f"`{c}`").alias(str(n)) for n, c in enumerate([*kept, ids])])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = lattice_of(model.value)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lattice.decode(batch.column(len(kept)))], names=batch.schema.names)
+
+    return source.mapInArrow(decode, T.StructType([*source.schema[:-1], T.StructField(str(len(kept)), T.StringType())])).toDF(*kept, text)
+
+
 def segmented_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two sampled segmentations of every document, with a hash of their piece ids."""
-    found = sampled_segmentations(spark.read.parquet(f"{tables_dir}/documents.parquet"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return found.select("doc_id", "rank", F.size("ids").cast("long").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "log_prob", "inclusion")
+    """Two sampled segmentations of every document: a hash of their piece ids, and a checksum of the text decoded from them."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = sampled_segmentations(spark.read.parquet(f"{tables_dir}/documents.parquet"), model_file)
+    measured = found.select("doc_id", "rank", F.size("ids").cast("long").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "log_prob", "inclusion", "ids")
+    return decoded(measured, model_file).withColumn("text_crc32", F.crc32(F.col("text").cast("binary"))).drop("text")

@@ -277,6 +277,24 @@ def test_search(spark):
     assert [(r.query_id, -r.score, r.id) for r in found] == expected
 
 
+def test_search_of_large_numbers(spark):
+    """Made-up vectors whose products pass 64 bits now and then; those scores count as the nearest 64-bit number."""
+    vectors = {1: [1e6, 2.0], 2: [-3e5, 1e9], 3: [4e12, -4e12], 4: [1e13, 1e13], 5: [1e30, 0.0], 6: [0.5, -0.25]}
+    table = search.scaled(spark.createDataFrame([*vectors.items(), (7, [float("inf"), 1.0])], "vec_id long, embedding array<double>"), "vec_id", "embedding")
+    low, high = -(1 << 63), (1 << 63) - 1
+    whole = {k: [min(max(math.floor(256 * x), low), high) for x in v] for k, v in vectors.items()}
+    score = lambda a, b: min(max(sum(x * y for x, y in zip(whole[a], whole[b])), low), high)
+    expected = [(q, -s, k) for q in vectors for s, k in sorted((-score(q, k), k) for k in vectors if k != q)]
+    found = search.top_k(table, table, 9).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.score, r.id) for r in found] == expected
+
+
+def test_language_model_does_not_depend_on_row_order(spark, tables_dir):
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "lang")
+    one, two = (language.learn(d, size=40) for d in (docs, docs.repartition(7, "text").sortWithinPartitions(F.desc("doc_id"))))
+    assert one.languages == two.languages and np.array_equal(one.weights, two.weights) and one[3:5] == two[3:5] and one.least_usual == two.least_usual
+
+
 def test_languages_held_out(spark, tables_dir):
     table = spark.read.parquet(f"{tables_dir}/documents.parquet")
     found = language.document_languages(spark, tables_dir).filter("held_out").join(table, "doc_id")
@@ -305,10 +323,12 @@ def test_languages_without_letters(docs):
 
 def test_segmentations(docs):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    with open(file, "rb") as f:
-        lattice = segmentation.Lattice(f.read())
-    rows, texts = segmentation.sampled_segmentations(docs, file, 3).collect(), made_up_texts()
-    assert all(lattice.decode(r.ids) == (texts[r.doc_id] or "") for r in rows)
+    found = staged(segmentation.sampled_segmentations(docs, file, 3), "segmentations")
+    rows, texts = found.collect(), made_up_texts()
+    spelled = segmentation.decoded(found.withColumn("text", F.lit(1)).withColumn("a.b", F.col("rank")), file).collect()
+    assert len(spelled) == len(rows) and all(r.text == (texts[r.doc_id] or "") and r["a.b"] == r["rank"] for r in spelled)
+    unknown = segmentation.decoded(found.limit(1).select("doc_id", F.lit(None).cast("array<int>").alias("ids")), file)
+    assert [r.text for r in unknown.collect()] == [None]
     assert len({(r.doc_id, tuple(r.ids)) for r in rows}) == len(rows)
 
 
