@@ -4,11 +4,13 @@ import base64
 import hashlib
 import math
 import os
+import random
 import re
 import subprocess
 import sys
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -66,6 +68,31 @@ def test_near_duplicates(docs):
     assert found == {k: (len(sets[k]), root[k]) for k in sets}
 
 
+def test_near_duplicates_tell_long_patterned_words_apart(spark):
+    """Made-up words of two letters whose differences cancel out in sums of powers modulo 2**64."""
+    one = "".join("ab"[n.bit_count() % 2] for n in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    table = spark.createDataFrame([(1, one), (2, other), (3, one.upper()), (4, f"{one} x y z w {other} x y z w"), (5, f"{other} x y z w")], "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in neardup.near_duplicates(table).collect()}
+    assert found == {1: (1, 1), 2: (1, 2), 3: (1, 1), 4: (6, 4), 5: (1, 5)}
+
+
+def test_near_duplicates_in_a_group_of_many_blocks(spark, monkeypatch):
+    """Made-up copies of one text, each with changed words of its own, are linked across all blocks as every pair says."""
+    monkeypatch.setattr(neardup, "BLOCK", 16)
+    draw = random.Random(7)
+    base = [f"w{n}" for n in range(120)]
+    texts = [" ".join(f"c{k}x{n}" if n in changed else word for n, word in enumerate(base)) for k in range(150) for changed in [set(draw.sample(range(120), k % 6))]]
+    sets = [{tuple(words[n : n + 5]) for n in range(len(words) - 4)} for words in map(str.split, texts)]
+    root = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and root[a] != root[b]:
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    found = {r.doc_id: r.component_id for r in neardup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == dict(enumerate(root)) and 1 < len(set(root)) < len(root)
+
+
 def test_near_duplicates_of_rows_that_share_a_key(spark):
     """Groups and the one row kept of each follow the texts, whatever the keys."""
     texts = [t for t in made_up_texts() if t and len(t.split()) > 60][:6]
