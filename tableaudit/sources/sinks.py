@@ -21,6 +21,9 @@ from tableaudit.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, TIMEST
 # Options by format; formats without an entry keep values exactly by themselves.
 WRITE_OPTIONS = {"csv": CSV_WRITE_OPTIONS, "json": {"timestampFormat": TIMESTAMP_TEXT_FORMAT}}
 
+# Rows of one file of a result that may take many. Text with line breaks can't be split, so one task reads a whole file.
+MOST_ROWS = 500_000
+
 
 def _normal(path: str) -> str:
     p = path[len("file:") :] if path.startswith("file:") else path
@@ -52,10 +55,15 @@ def save_result(
     num_files: int | None = 1,
     options: dict[str, str] | None = None,
 ) -> None:
-    """Write ``df`` to ``path`` (overwrite). CSV keeps NULL, '' and spaces apart."""
+    """Write ``df`` to ``path`` (overwrite). CSV keeps NULL, '' and spaces apart.
+
+    Without ``num_files`` a file has ``MOST_ROWS`` rows at most, so that a
+    reader's tasks stay small however large the result is.
+    """
     refuse_input_overlap(df, path)
     out = df.repartition(num_files) if num_files else df
-    out.write.mode("overwrite").format(fmt).options(**write_options(fmt, len(df.columns)) | (options or {})).save(path)
+    limit = {} if num_files else {"maxRecordsPerFile": str(MOST_ROWS)}
+    out.write.mode("overwrite").format(fmt).options(**write_options(fmt, len(df.columns)) | limit | (options or {})).save(path)
 
 
 def save_with_counts(

@@ -97,3 +97,13 @@ def test_one_column_keeps_null_rows(spark, scratch):
     rows = spark.createDataFrame([(None,), ("a",), (None,), ("",)], "v string")
     sinks.save_result(rows, f"{scratch}/one")
     assert sorted(map(repr, (r.v for r in sinks.read_saved_csv(spark, f"{scratch}/one", rows.schema).collect()))) == ["''", "'a'", "None", "None"]
+
+
+def test_large_results_take_more_files(spark, scratch, monkeypatch):
+    """Without a number of files, each has a bounded number of rows, also if one task writes them all."""
+    monkeypatch.setattr(sinks, "MOST_ROWS", 10)
+    table = spark.range(95).selectExpr("CAST(id AS STRING) AS id", "'two\\nlines' AS note").coalesce(1)
+    sinks.save_result(table, f"{scratch}/out", num_files=None)
+    assert len(sinks.data_files(f"{scratch}/out")) == 10
+    back = sinks.read_saved_csv(spark, f"{scratch}/out", table.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, table.collect()))
