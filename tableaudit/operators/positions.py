@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,8 +63,23 @@ def outside_box_of_others(df: DataFrame, group: str, site: str, x: str, y: str)
 FINEST, STEP, COARSEST = 17, 3, -3
 
 
-def _gap(a: str, b: str, sign: int = 1) -> Column:
-    return F.sqrt(sum((F.col(f"{a}{n}") - sign * F.col(f"{b}{n}")) ** 2 for n in range(3)))
+# Added to each number of a cell, which then takes 19 bits.
+ORIGIN = 1 << 18
+
+
+def _vector(x: str, y: str) -> list[Column]:
+    """A position in degrees as a point of the unit sphere."""
+    east, north = F.radians(x), F.radians(y)
+    return [F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)]
+
+
+def _gap(a: list[Column], b: list[Column], sign: int = 1) -> Column:
+    return F.sqrt(sum((m - sign * n) ** 2 for m, n in zip(a, b)))
+
+
+def _cell(numbers: Sequence[Column]) -> Column:
+    """The three numbers of a cell as one."""
+    return reduce(lambda known, n: known * (2 * ORIGIN) + n + ORIGIN, numbers, F.lit(0).cast("long"))
 
 
 def _other(site: Column, first: Column, last: Column) -> Column:
@@ -88,25 +105,24 @@ def nearest_other_site(df: DataFrame, site: str, x: str, y: str, radius: float =
     placed = placed.where(lon.between(-180, 180) & lat.between(-90, 90))
     own = column(site)
     places = placed.groupBy("__x", "__y").agg(F.min(own).alias("first"), F.max(own).alias("last"), F.count(F.when(own.isNull(), 1)).alias("nameless"))
-    east, north = F.radians("__x"), F.radians("__y")
     # A place of several sites answers its own rows.
     single = F.when(F.col("nameless") == 0, F.col("first") == F.col("last")).otherwise((F.col("nameless") == 1) & F.col("first").isNull())
-    places = materialize(places.select("*", single.alias("single"), (F.cos(north) * F.cos(east)).alias("p0"), (F.cos(north) * F.sin(east)).alias("p1"), F.sin(north).alias("p2")), "places")
-    searching = places.where("single").select("__x", "__y", F.col("first").alias("site"), *[F.col(f"p{n}").alias(f"q{n}") for n in range(3)])
+    places = materialize(places.select("__x", "__y", "first", F.when(~single, F.col("last")).alias("last"), single.alias("single")), "places")
+    searching = places.where("single").select("__x", "__y", F.col("first").alias("site"))
     answers = []
+    # Only degrees and the cell go over the network; points on the sphere are computed on both sides of it.
+    here, there = _vector("__x", "__y"), _vector("px", "py")
+    gap = _gap(there, here)
     for level in [*range(FINEST, COARSEST, -STEP), COARSEST]:
         edge = 2.0**-level
-        near = searching
-        for n in range(3):
-            low = F.floor(F.col(f"q{n}") / edge - 0.5)
-            near = near.withColumn(f"c{n}", F.explode(F.array(low, low + 1)))
-        cells = places.select(F.col("__x").alias("px"), F.col("__y").alias("py"), "first", "last", "single", "p0", "p1", "p2", *[F.floor(F.col(f"p{n}") / edge).alias(f"c{n}") for n in range(3)])
+        low = [F.floor(q / edge - 0.5) for q in here]
+        near = searching.withColumn("cell", F.explode(F.array(*[_cell([n + k for n, k in zip(low, corner)]) for corner in product((0, 1), repeat=3)])))
+        cells = places.select(F.col("__x").alias("px"), F.col("__y").alias("py"), "first", "last", "single", _cell([F.floor(p / edge) for p in here]).alias("cell"))
         itself = (F.col("__x") == F.col("px")) & (F.col("__y") == F.col("py"))
-        others = near.join(cells, ["c0", "c1", "c2"]).where(~itself & ~(F.col("single") & F.coalesce(F.col("site") == F.col("first"), F.lit(False))))
-        found = others.select("__x", "__y", F.struct(_gap("p", "q").alias("gap"), (2 * radius * F.atan2(_gap("p", "q"), _gap("p", "q", -1))).alias("distance"), _other(F.col("site"), F.col("first"), F.col("last")).alias("id")).alias("near"))
+        others = near.join(cells, "cell").where(~itself & ~(F.col("single") & F.coalesce(F.col("site") == F.col("first"), F.lit(False))))
         # Cells reach half an edge; a little less leaves room for rounding.
-        sure = found.groupBy("__x", "__y").agg(F.min("near").alias("near")).where(F.col("near.gap") < 0.49 * edge)
-        answers.append(materialize(sure, "nearest"))
+        found = others.where(gap < 0.49 * edge).select("__x", "__y", F.struct(gap.alias("gap"), (2 * radius * F.atan2(gap, _gap(there, here, -1))).alias("distance"), _other(F.col("site"), F.col("first"), F.col("last")).alias("id")).alias("near"))
+        answers.append(materialize(found.groupBy("__x", "__y").agg(F.min("near").alias("near")), "nearest"))
         searching = materialize(searching.join(answers[-1], ["__x", "__y"], "left_anti"), "searching")
         if searching.isEmpty():
             break

@@ -55,3 +55,16 @@ def test_nearest_other_site(spark, rows):
         match = next(e for e in left if e[0] == (r.id, r.x, r.y) and abs(e[1] - r.distance) < 1e-4 and r.nearest_id in e[2])
         left.remove(match)
     assert not left
+
+
+def test_searching_sites_carry_only_their_place(spark, monkeypatch):
+    """Rows that are sent again for every size of cells hold degrees and an id."""
+    kept, materialize = {}, positions.materialize
+
+    def keep(df, name):
+        kept.setdefault(name, []).append(materialize(df, name))
+        return kept[name][-1]
+
+    monkeypatch.setattr(positions, "materialize", keep)
+    positions.nearest_other_site(spark.createDataFrame(crowd(), "id string, x string, y string"), "id", "x", "y").collect()
+    assert all(len(t.columns) == 3 for t in kept["searching"]) and len(kept["places"][0].columns) == 5
