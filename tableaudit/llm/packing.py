@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import os
 import string
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,16 +27,18 @@ from tableaudit.session import ship_package
 WINDOW = 4096
 END_ID = 2
 DEPTH = 8
-MEMO_WORDS = 150_000
+# Bytes of text whose distinct words are encoded together, words of letters in one line, and words remembered.
+READ_BYTES, LINE_WORDS, MEMO_WORDS = 1 << 22, 256, 500_000
 
 
 class WordTokenizer:
-    """Token ids of texts from a lower-casing tokenizer, remembering words and the letters inside them.
+    """Token ids of texts from a lower-casing tokenizer, which encodes distinct words and remembers them.
 
     White space never joins or changes the tokens beside it, and neither does
-    punctuation after a word of letters. What is remembered lasts for the life
-    of the Python worker. After about ``MEMO_WORDS`` new entries a memo is
-    laid aside, and what is not used again by the next time is forgotten.
+    punctuation after a word of letters. The tokenizer marks the last token of
+    a run of letters, so many words of letters are encoded as one line. Words
+    are remembered for the life of the Python worker; beyond ``MEMO_WORDS``,
+    only those of the latest texts are.
     """
 
     def __init__(self, definition: str):
@@ -45,42 +47,59 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-        self.older_words: dict[bytes, bytes] = {}
-        self.older_parts: dict[str, bytes] = {}
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encode the words that are not remembered yet."""
-        if len(self.words) > MEMO_WORDS:
-            self.older_words, self.words = self.words, {}
-        if len(self.parts) > MEMO_WORDS:
-            self.older_parts, self.parts = self.parts, {}
-        unseen = words - self.words.keys()
-        known = unseen & self.older_words.keys()
-        self.words.update((word, self.older_words[word]) for word in known)
-        split = {}
-        for word in unseen - known:
-            whole = word.decode()
-            letters = whole.rstrip(string.punctuation)
-            if letters.isalpha():
-                split[word] = letters, whole[len(letters) :]
+        vocabulary, mark = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[k for token, k in vocabulary.items() if mark and token.endswith(mark)]] = True
+        self.known, self.known_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+
+    def ids_of(self, lines: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+
+    def learn(self, parts: pa.Array) -> pa.Array:
+        """The token ids of distinct ``parts``, as bytes; only those that are not remembered are encoded."""
+        found = pc.index_in(parts, self.known)
+        place, unseen = found.fill_null(0).to_numpy().astype(np.int64), found.is_null().to_numpy(zero_copy_only=False)
+        new = parts.filter(pa.array(unseen))
+        place[unseen] = len(self.known) + np.arange(len(new))
+        self.known, self.known_ids = pa.concat_arrays([self.known, new]), pa.concat_arrays([self.known_ids, self.encode_parts(new)])
+        ids = self.known_ids.take(pa.array(place))
+        if len(self.known) > MEMO_WORDS:
+            self.known, self.known_ids = parts, ids
+        return ids
+
+    def encode_parts(self, parts: pa.Array) -> pa.Array:
+        letters = pc.utf8_is_alpha(parts).to_numpy(zero_copy_only=False)
+        together, alone = np.flatnonzero(letters), [np.flatnonzero(~letters)]
+        groups = [together[k : k + LINE_WORDS] for k in range(0, len(together), LINE_WORDS)]
+        texts, order, sizes, found = parts.to_numpy(zero_copy_only=False), [], [], []
+        for group, ids in zip(groups, self.ids_of([" ".join(texts[group]) for group in groups])):
+            ends = np.flatnonzero(self.last[ids]) + 1
+            # A letter may turn into several characters, not all of them letters; then the word has more than one end.
+            if len(ends) == len(group):
+                order.append(group)
+                sizes.append(np.diff(ends, prepend=0))
+                found.append(ids)
             else:
-                split[word] = whole, ""
-        unseen = {part for pair in split.values() for part in pair} - self.parts.keys()
-        known = unseen & self.older_parts.keys()
-        self.parts.update((part, self.older_parts[part]) for part in known)
-        new = list(unseen - known)
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.parts.update((part, array("I", e.ids).tobytes()) for part, e in zip(new, found))
-        self.words.update((word, self.parts[a] + self.parts[b]) for word, (a, b) in split.items())
-
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """Little-endian 32-bit ids of each text. The tokenizer ignores case, so A-Z may be lowered first."""
-        split = [text.lower().split() for text in texts]
-        self.learn(set().union(*split))
-        for words in split:
-            yield b"".join([self.words[w] for w in words])
+                alone.append(group)
+        rest = np.concatenate(alone)
+        own = self.ids_of(texts[rest].tolist())
+        place = np.argsort(np.concatenate([*order, rest]))
+        at = 4 * np.cumsum(np.concatenate([[0], *sizes, [len(ids) for ids in own]]).astype(np.int64))
+        data = np.concatenate([np.zeros(0, "<u4"), *found, *own])
+        return pa.Array.from_buffers(pa.large_binary(), len(parts), [None, pa.py_buffer(at), pa.py_buffer(data)]).take(pa.array(place))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Little-endian 32-bit ids of each text (null: none). The tokenizer ignores case, so A-Z may be lowered first."""
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        words = split.flatten().dictionary_encode()
+        trimmed = pc.utf8_rtrim(words.dictionary, characters=string.punctuation)
+        bodies = pc.if_else(pc.utf8_is_alpha(trimmed), trimmed, words.dictionary)
+        pairs = zip(words.dictionary.to_numpy(zero_copy_only=False), pc.utf8_length(bodies).to_numpy().tolist())
+        tails = pa.array([word[size:] for word, size in pairs], bodies.type)
+        parts, nothing = pa.concat_arrays([bodies, tails]).dictionary_encode(), pa.scalar(b"", pa.large_binary())
+        ids = self.learn(parts.dictionary).take(parts.indices)
+        whole = pc.binary_join_element_wise(ids.slice(0, len(bodies)), ids.slice(len(bodies)), nothing)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, whole.take(words.indices)), nothing).to_pylist()
 
 
 @lru_cache(maxsize=1)
@@ -102,10 +121,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_of(definition.value)
         for batch in batches:
-            for first, _, raw, offsets in tb.chunks(batch.column(1)):
-                data, row, start, ids, total = raw.tobytes(), [], [], [], []
-                texts = [data[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-                for k, body in enumerate(tokenizer.encode(texts)):
+            for first, last, _, _ in tb.chunks(batch.column(1), READ_BYTES):
+                row, start, ids, total = [], [], [], []
+                for k, body in enumerate(tokenizer.encode(batch.column(1).slice(first, last - first))):
                     whole = body + end
                     for at in range(0, len(whole), step):
                         row.append(first + k)

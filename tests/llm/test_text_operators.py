@@ -13,6 +13,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -278,6 +279,22 @@ def test_packing(docs):
     assert max(end.values()) <= 4096 and sum(r.length for r in places) == sum(map(len, ids.values()))
 
 
+def test_words_are_encoded_in_lines():
+    """New words go to the tokenizer many at a time and once only, and odd ones get its own ids too."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        words = packing.WordTokenizer(f.read())
+    tokenizer, lines = words.tokenizer, []
+    words.ids_of = lambda texts: lines.extend(texts) or packing.WordTokenizer.ids_of(words, texts)
+    letters = "abcdefghijklmnop"
+    # Made-up words, and letters whose normal or lower-case form has marks.
+    texts = [" ".join(a + b + c for a in letters for b in letters for c in letters), None, "", " \tIt's we'LL, a's. 3a. x€. foo...\n</w> a</w> ", "İstanbul \u0958लम naïve e\u0301 ﬁn x\u00a0y", "<|endoftext|>"]
+    expected = [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert words.encode(pa.array(texts[:1])) == expected[:1] and len(lines) < 30
+    assert words.encode(pa.array(texts)) == expected
+    lines.clear()
+    assert words.encode(pa.array(texts)) == expected and not lines
+
+
 def test_shards(docs):
     sizes = docs.selectExpr("doc_id", "coalesce(octet_length(text), 0) + 8L as size", "xxhash64(text) as text_hash")
     rows = sharding.byte_shards(staged(sizes, "test-sizes"), 3, "text_hash", "doc_id").collect()
