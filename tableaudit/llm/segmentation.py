@@ -33,8 +33,8 @@ from tableaudit.llm import textbytes as tb
 from tableaudit.session import ship_package
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-# Bytes of text read at once, and characters whose lattices are built at once.
-READ_BYTES, BLOCK = 1 << 19, 1 << 20
+# Bytes of text read at once, characters whose lattices are built at once, and pieces decoded at once.
+READ_BYTES, BLOCK, PIECES = 1 << 17, 1 << 18, 1 << 18
 
 
 class Paths(NamedTuple):
@@ -149,8 +149,13 @@ class Lattice:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each segmentation: its pieces' bytes end to end, without the space put before every text."""
-        whole = pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), self.spelling.take(ids.flatten())), b"")
-        return pc.if_else(ids.is_valid(), pc.utf8_slice_codeunits(whole.cast(pa.string()), 1), None)
+        texts = [pa.array([], pa.string())]
+        # Spelled pieces take much more room than texts, so only about ``PIECES`` are spelled at once.
+        for first, end in tb.runs(ids.offsets.to_numpy(), PIECES):
+            part = ids.slice(first, end - first)
+            whole = pc.binary_join(pa.ListArray.from_arrays(pc.subtract(part.offsets, part.offsets[0]), self.spelling.take(part.flatten())), b"")
+            texts.append(pc.if_else(part.is_valid(), pc.utf8_slice_codeunits(whole.cast(pa.string()), 1), None))
+        return pa.concat_arrays(texts)
 
 
 def octets(symbols: np.ndarray) -> np.ndarray:

@@ -376,6 +376,24 @@ def test_segmentations(docs):
     assert len({(r.doc_id, tuple(r.ids)) for r in rows}) == len(rows)
 
 
+def test_decoding_spells_few_pieces_at_once(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        lattice = segmentation.Lattice(f.read())
+    texts = ["one two", "", "three", "four five six"] * 20
+    ids = pa.array([found[0][0] for found in segmentation.sample(texts, list(range(80)), 1, lattice)], pa.list_(pa.int32()))
+    spelling, sizes = lattice.spelling, []
+
+    class Spelling:
+        def take(self, pieces):
+            sizes.append(len(pieces))
+            return spelling.take(pieces)
+
+    lattice.spelling = Spelling()
+    monkeypatch.setattr(segmentation, "PIECES", 40, raising=False)
+    assert lattice.decode(ids).to_pylist() == texts
+    assert max(sizes) <= 40
+
+
 def test_segmentation_chances():
     """Segmentations of one word occur as often as their probabilities and inclusion scores say."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
