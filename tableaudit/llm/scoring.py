@@ -40,6 +40,8 @@ GATES, BINS = 4, 16
 # Bytes read at once: the arrays of decisions take some hundred times as much.
 READ_BYTES = 1 << 17
 END = 255
+# Symbols whose decisions are counted together.
+COUNTED = 1 << 21
 # Words whose counts every task holds; the counts of all others come by a join.
 FREQUENT = 1 << 16
 
@@ -72,11 +74,11 @@ def prefix_code(counts: np.ndarray) -> Code:
     flat = [step for path in paths for step in reversed(path)]
     length = np.array([len(path) for path in paths])
     hashes = slot_of(tb.mix(np.arange(node, dtype=np.uint64) * tb.BASE + tb.GRAM))
-    return Code((np.cumsum(length) - length).astype(np.int32), length.astype(np.int32), hashes[[n for n, _ in flat]], np.array([a for _, a in flat], np.int32))
+    return Code(np.cumsum(length) - length, length, hashes[[n for n, _ in flat]], np.array([a for _, a in flat]))
 
 
 def slot_of(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(40)).astype(np.int32) & (SLOTS - 1)
+    return (hashes >> np.uint64(40)).view(np.int64) & (SLOTS - 1)
 
 
 class Carry(NamedTuple):
@@ -101,7 +103,7 @@ def blocks(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, n
         part = raw[low : low + READ_BYTES] if len(offsets) == 2 else raw
         last = len(offsets) > 2 or low + READ_BYTES >= len(raw)
         sizes = np.diff(offsets) + 1 if len(offsets) > 2 else np.array([len(part) + last])
-        text, ends = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), np.cumsum(sizes)
+        text, ends = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes)
         symbols, inner = np.full(ends[-1], END, np.uint8), np.ones(ends[-1], bool)
         if last:
             inner[ends - 1] = False
@@ -140,13 +142,27 @@ def word_so_far(symbols: np.ndarray, place: np.ndarray, carry: Carry) -> tuple[n
     return tb.mix(hashes[:-1]), hashes[-1], length
 
 
-def decisions(symbols: np.ndarray, contexts: list[np.ndarray], code: Code) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Number and answers of the decisions that spell each symbol, and their slots for each context."""
-    steps = code.length[symbols]
-    total = np.cumsum(steps, dtype=np.int32)
-    path = np.arange(total[-1], dtype=np.int32) + np.repeat(code.first[symbols] - total + steps, steps)
-    node = np.take(code.node, path)
-    return steps, np.take(code.answer, path), [np.repeat(c, steps) ^ node for c in contexts]
+def pick(table: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """``table[at]`` for places that are known to be inside, which need no check."""
+    return np.take(table, at, mode="wrap")
+
+
+def by_level(rows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """``rows`` of values by symbol as rows by decision, and how many first, second, ... decisions there are.
+
+    The symbols are in order of falling path length. The first decisions of all of them come first, then the second ones of those that have any, and so
+    on. The last row must be where a symbol's path begins, and becomes the place of the decision in the code.
+    """
+    sizes = (len(lengths) - np.cumsum(np.bincount(lengths)[:-1])).tolist()
+    spread = np.concatenate([rows[:, :size] for size in sizes], axis=1)
+    spread[-1] += np.repeat(np.arange(len(sizes)), sizes)
+    return spread, sizes
+
+
+def length_rank(code: Code) -> np.ndarray:
+    """For each byte value, how many distinct path lengths are longer than its own."""
+    distinct, rank = np.unique(-code.length, return_inverse=True)
+    return rank
 
 
 class Predictors(NamedTuple):
@@ -159,7 +175,10 @@ class Predictors(NamedTuple):
 
 def segment_of(place: np.ndarray) -> np.ndarray:
     """Segments end after 64, 128, 256 and 512 bytes of a text, and then every ``SEGMENT`` bytes."""
-    return place // SEGMENT + np.digitize(place, [SEGMENT // 8, SEGMENT // 4, SEGMENT // 2]).astype(place.dtype)
+    segment = place // SEGMENT
+    for limit in (SEGMENT // 8, SEGMENT // 4, SEGMENT // 2):
+        segment += place >= limit
+    return segment
 
 
 def log2_probability(raw: np.ndarray, offsets: np.ndarray, known: Predictors, rate: float = 0.08) -> np.ndarray:
@@ -169,24 +188,38 @@ def log2_probability(raw: np.ndarray, offsets: np.ndarray, known: Predictors, ra
     weights[:, 0::GATES] = np.array([[0.3], [0.7], [0.0]])
     fix = np.zeros(n_texts * BINS, np.float32)
     out = np.zeros(n_texts)
+    rank, sign = length_rank(known.code), known.code.answer.astype(np.float32) * 2 - 1
     for owner, place, symbols, contexts, _ in blocks(raw, offsets):
         segment = segment_of(place)
         segment -= segment.min()
-        order = np.argsort(segment.astype(np.uint16), kind="stable")
-        bounds = np.flatnonzero(np.diff(segment[order], prepend=-1, append=-1)).tolist()
-        for a, b in zip(bounds[:-1], bounds[1:]):
+        # Neighbours are of different texts where they can be, as sums over a run of one text are slow.
+        order = np.argsort((place % SEGMENT).astype(np.uint16), kind="stable")
+        order = order[np.argsort((segment * (rank.max() + 1) + rank[symbols]).astype(np.uint16)[order], kind="stable")]
+        rows, lengths = np.stack([*contexts, owner, known.code.first[symbols]]), known.code.length[symbols]
+        bounds = np.cumsum(np.bincount(segment)).tolist()
+        for a, b in zip([0, *bounds[:-1]], bounds):
             part = order[a:b]
-            steps, answer, slots = decisions(symbols[part], [c[part] for c in contexts], known.code)
-            text = np.repeat(owner[part], steps)
-            inputs = [np.take(table, slot) for table, slot in zip(known.odds, slots)]
-            at = (text * GATES + np.take(known.gate, slots[-1])).astype(np.int64)
-            y = answer.astype(np.float32) * 2 - 1
-            mixed = sum(np.take(w, at) * x for w, x in zip(weights, inputs))
-            spot = text * BINS + np.clip(mixed * np.float32(1.5) + np.float32(BINS / 2), 0, BINS - 1).astype(np.int64)
-            odds = np.exp(np.minimum(-y * (mixed + np.take(fix, spot)), 60))
-            starts = np.flatnonzero(np.diff(text, prepend=-1))
-            out[text[starts]] += np.add.reduceat(np.log(1 + odds), starts, dtype=np.float64)
-            wrong = y * odds / (1 + odds)
+            (*slots, text, path), sizes = by_level(np.take(rows, part, axis=1), lengths[part])
+            node, y = pick(known.code.node, path), pick(sign, path)
+            for slot in slots:
+                slot ^= node
+            inputs = [pick(table, slot) for table, slot in zip(known.odds, slots)]
+            at = text * GATES
+            at += pick(known.gate, slots[-1])
+            mixed = sum(pick(w, at) * x for w, x in zip(weights, inputs))
+            spot = np.clip(mixed * np.float32(1.5) + np.float32(BINS / 2), 0, BINS - 1).astype(np.int64)
+            spot += text * BINS
+            mixed += pick(fix, spot)
+            mixed *= -y
+            odds = np.exp(np.minimum(mixed, 60, out=mixed), out=mixed)
+            both = odds + 1
+            wrong = y * odds / both
+            cost, low = np.zeros(len(part)), 0
+            np.log(both, out=both)
+            for size in sizes:
+                cost[:size] += both[low : low + size]
+                low += size
+            out += np.bincount(owner[part], cost, n_texts)
             seen = np.sqrt(np.bincount(at, minlength=len(weights[0])) + 1)
             for w, x in zip(weights, inputs):
                 w += rate * np.bincount(at, wrong * x, len(w)) / seen
@@ -229,6 +262,24 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
     return docs.select(text).mapInArrow(count, "kind int, value long, n long").groupBy("kind", "value").agg(F.sum("n").alias("n"))
 
 
+def add_counts(tables: np.ndarray, seen: list[np.ndarray], code: Code) -> None:
+    """Add the decisions of symbols in contexts to ``tables``; ``seen`` has ``symbol * SLOTS + slot`` for each context.
+
+    Equal pairs are counted first, and their decisions are added at once.
+    """
+    for table, pairs in zip(tables, seen):
+        pairs = np.sort(pairs)
+        first = np.flatnonzero(np.diff(pairs, prepend=-1))
+        n, pairs = np.diff(first, append=len(pairs)), pairs[first].astype(np.int64)
+        cuts = np.searchsorted(pairs, np.arange(257) * SLOTS).tolist()
+        for symbol in np.flatnonzero(np.diff(cuts)).tolist():
+            low, high = cuts[symbol : symbol + 2]
+            slots, times = pairs[low:high] & (SLOTS - 1), n[low:high]
+            for step in range(code.first[symbol], code.first[symbol] + code.length[symbol]):
+                # Slots of one symbol differ, so none is lost.
+                table[(slots ^ code.node[step]) * 2 + code.answer[step]] += times
+
+
 def fit(docs: DataFrame, text: str, octets: np.ndarray) -> Predictors:
     """Counts of every decision in every context over all ``docs``; the driver holds tables of fixed size.
 
@@ -237,13 +288,19 @@ def fit(docs: DataFrame, text: str, octets: np.ndarray) -> Predictors:
     code = prefix_code(octets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros((CONTEXTS, SLOTS * 2), np.int64)
+        tb.keep_freed_memory()
+        tables, seen, held = np.zeros((CONTEXTS, SLOTS * 2), np.int64), [], 0
         for batch in batches:
             for _, _, raw, offsets in tb.chunks(batch.column(0), READ_BYTES):
                 for _, _, symbols, contexts, _ in blocks(raw, offsets):
-                    _, answer, slots = decisions(symbols, contexts, code)
-                    for table, slot in zip(tables, slots):
-                        np.add.at(table, slot * 2 + answer, 1)
+                    base = symbols.astype(np.int32) * SLOTS
+                    seen.append([base + slot.astype(np.int32) for slot in contexts])
+                    held += len(symbols)
+                    if held >= COUNTED:
+                        add_counts(tables, [np.concatenate(pairs) for pairs in zip(*seen)], code)
+                        seen, held = [], 0
+        if seen:
+            add_counts(tables, [np.concatenate(pairs) for pairs in zip(*seen)], code)
         for number, part in enumerate(tables.reshape(-1, RANGE)):
             if len(used := np.flatnonzero(part)):
                 yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([used.astype(np.uint16).tobytes()], pa.binary()), pa.array([part[used].tobytes()], pa.binary())], names=["range", "slots", "counts"])
@@ -262,7 +319,7 @@ def fit(docs: DataFrame, text: str, octets: np.ndarray) -> Predictors:
     for number, total in packed.groupBy("range").applyInArrow(add_up, "range int, counts binary").toLocalIterator():
         counts[number] = np.frombuffer(total, np.int64)
     no, yes = counts.reshape(CONTEXTS, SLOTS, 2).transpose(2, 0, 1)
-    return Predictors(code, np.log((yes + np.float32(0.05)) / (no + np.float32(0.05))), np.digitize(no[-1] + yes[-1], [1, 4, 32]).astype(np.int32))
+    return Predictors(code, np.log((yes + np.float32(0.05)) / (no + np.float32(0.05))), np.digitize(no[-1] + yes[-1], [1, 4, 32]).astype(np.int8))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -288,6 +345,7 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     shared = spark.sparkContext.broadcast((fit(training, text, octets), top["value"].to_numpy()[order], np.log10(top["n"].to_numpy()[order] + 1.0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tb.keep_freed_memory()
         known, frequent, logs = shared.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:

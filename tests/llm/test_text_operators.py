@@ -209,6 +209,19 @@ def test_model_score_one_decision_at_a_time():
     assert scoring.log2_probability(np.frombuffer(body, np.uint8), np.array([0, len(body)]), known)[0] == pytest.approx(total, rel=1e-4)
 
 
+def test_equal_pairs_are_counted_together():
+    """Counts of few distinct symbols and slots, some of which share a decision's place, against a plain loop."""
+    code, random = scoring.prefix_code(np.arange(256) ** 3), np.random.default_rng(5)
+    symbols = random.choice([0, 97, 98, 250, 255], 3000)
+    slots = random.choice(np.concatenate([[0, 1, scoring.SLOTS - 1], code.node[:4] ^ code.node[4:8]]), 3000)
+    expected, found = np.zeros(scoring.SLOTS * 2, np.int64), np.zeros((1, scoring.SLOTS * 2), np.int64)
+    for symbol, slot in zip(symbols.tolist(), slots.tolist()):
+        for step in range(code.first[symbol], code.first[symbol] + code.length[symbol]):
+            expected[(slot ^ code.node[step]) * 2 + code.answer[step]] += 1
+    scoring.add_counts(found, [(symbols * scoring.SLOTS + slots).astype(np.int32)], code)
+    assert np.array_equal(found[0], expected)
+
+
 @pytest.mark.parametrize("block", [512, 1 << 10, 1 << 12])
 def test_blocks_of_long_texts_change_no_context(monkeypatch, block):
     """Made-up texts: words with no white space for longer than a block, and one that ends with a block."""
