@@ -8,7 +8,7 @@ of distinct paths. An A-star search finds them: the best value below a node is
 known before its paths are, so only nodes that hold a winner are opened.
 
 The lattices of many words are one table of arcs, and all words are drawn
-together, one arc of each at a time.
+together, one arc of each at a time. Words met before keep their lattices.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ from tableaudit.session import ship_package
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 # Bytes of text read at once, characters whose lattices are built at once, and pieces decoded at once.
 READ_BYTES, BLOCK, PIECES = 1 << 17, 1 << 18, 1 << 18
+# Arcs that are kept of words met before.
+KEPT = 1 << 20
 
 
 class Paths(NamedTuple):
@@ -50,7 +52,7 @@ class Arcs(NamedTuple):
 
     An arc has a piece (below 0: a character spelled in bytes), the node it leads
     to (-1: the word ends), its log probability, and ``n`` plus the probability of
-    the node's arcs up to it. ``starts`` has the first node of each word.
+    the node's arcs before it. ``starts`` has the first node of each word.
     """
 
     starts: np.ndarray
@@ -70,6 +72,10 @@ class Lattice:
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = pieces.get_piece_size()
         self.texts = [pieces.id_to_piece(k) for k in range(size)]
+        # First nodes of the words met before, and their lattices.
+        self.met: dict[str, int] = {}
+        self.nodes = 0
+        self.kept = Arcs(np.zeros(0, np.int64), np.zeros(KEPT + 1, np.int64), np.empty(KEPT, np.int32), np.empty(KEPT, np.int64), np.empty(KEPT), np.empty(KEPT))
         self.bytes = {k for k in range(size) if pieces.is_byte(k)}
         self.byte_ids = np.array(sorted(self.bytes, key=lambda k: int(self.texts[k][1:-1], 16)), np.int32)
         self.spelling = pa.array([bytes([int(text[1:-1], 16)]) if k in self.bytes else text.replace(SPACE, " ").encode() for k, text in enumerate(self.texts)], pa.binary())
@@ -132,10 +138,33 @@ class Lattice:
             mass[low:high] = top + np.log(np.add.reduceat(np.exp(log[a:b] - top[node[a:b] - low]), begin))
         log -= mass[node]
         sums = np.concatenate([[0], np.cumsum(np.exp(log))])
-        bound = node + np.minimum(sums[1:] - sums[first[node]], 1)
-        bound[first[1:] - 1] = np.arange(1, len(first))
+        bound = node + np.minimum(sums[:-1] - sums[first[node]], 1)
         return Arcs(number[np.cumsum(sizes) - sizes], first, piece, after, log, bound)
 
+    def known_arcs(self, words: list[str]) -> tuple[Arcs, np.ndarray]:
+        """Lattices that hold those of ``words``, and the first node of each. Words met before keep theirs, as far as ``KEPT`` arcs go."""
+        new = [w for w in dict.fromkeys(words) if w not in self.met]
+        if new:
+            arcs = self.arcs(new)
+            if self.kept.first[self.nodes] + len(arcs.piece) > KEPT:
+                self.met, self.nodes = {}, 0
+                new = list(dict.fromkeys(words))
+                arcs = self.arcs(new)
+                if len(arcs.piece) > KEPT:
+                    number = dict(zip(new, arcs.starts.tolist()))
+                    return arcs, np.array([number[w] for w in words])
+            self.keep(new, arcs)
+        return self.kept, np.array([self.met[w] for w in words])
+
+    def keep(self, words: list[str], arcs: Arcs) -> None:
+        nodes = self.nodes
+        low = int(self.kept.first[nodes])
+        self.met.update(zip(words, (arcs.starts + nodes).tolist()))
+        self.nodes += len(arcs.first) - 1
+        self.kept.first[nodes : self.nodes + 1] = arcs.first + low
+        for kept, own in zip(self.kept[2:], (arcs.piece, np.where(arcs.next < 0, -1, arcs.next + nodes), arcs.log, arcs.bound + nodes)):
+            kept[low : low + len(own)] = own
+
     def spell(self, ids: np.ndarray) -> np.ndarray:
         """Piece ids with characters that have no piece as those of their bytes."""
         if not (ids < 0).any():
@@ -167,13 +196,18 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
 
 
-def draw(arcs: Arcs, words: np.ndarray, seeds: np.ndarray) -> Paths:
-    """A path for each of ``words`` (their places in ``arcs.starts``), by its own seed."""
-    logs, sizes, steps = np.zeros(len(words)), np.zeros(len(words), np.int64), []
-    word, node = np.arange(len(words)), arcs.starts[words]
+def draw(arcs: Arcs, starts: np.ndarray, seeds: np.ndarray) -> Paths:
+    """A path for each of the words whose first nodes are ``starts``, by its own seed."""
+    logs, sizes, steps = np.zeros(len(starts)), np.zeros(len(starts), np.int64), []
+    word, node = np.arange(len(starts)), starts
     while len(word):
         uniform = (tb.mix(seeds[word] + np.array([len(steps)], np.uint64) * tb.GRAM) >> np.uint64(11)) * 2.0**-53
-        arc = np.minimum(np.searchsorted(arcs.bound, node + uniform, "right"), arcs.first[node + 1] - 1)
+        # Long pieces come last and are the likely ones, so the search starts there.
+        arc, point = arcs.first[node + 1] - 1, node + uniform
+        above = np.flatnonzero(arcs.bound[arc] > point)
+        while len(above):
+            arc[above] -= 1
+            above = above[arcs.bound[arc[above]] > point[above]]
         steps.append((word, arcs.piece[arc]))
         logs[word] += arcs.log[arc]
         sizes[word] += 1
@@ -275,14 +309,13 @@ def sample(texts: list[str], seeds: list[int], k: int, lattice: Lattice) -> Iter
     block = np.cumsum([len(w) for w in words]) // BLOCK
     cuts, parts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(words)], []
     for a, b in zip(cuts[:-1], cuts[1:]):
-        distinct = {w: n for n, w in enumerate(dict.fromkeys(words[a:b]))}
-        arcs, place = lattice.arcs(list(distinct)), np.array([distinct[w] for w in words[a:b]])
-        parts.append([draw(arcs, place, s[a:b]) for s in word_seeds])
+        arcs, starts = lattice.known_arcs(words[a:b])
+        parts.append([draw(arcs, starts, s[a:b]) for s in word_seeds])
     drawn = [joined(list(p)) for p in zip(*parts)]
 
     def lattice_at(word: int) -> tuple[Arcs, int]:
         if len(parts) == 1:
-            return arcs, int(arcs.starts[place[word]])
+            return arcs, int(starts[word])
         alone = lattice.arcs([words[word]])
         return alone, int(alone.starts[0])
 
@@ -302,6 +335,7 @@ def sampled_segmentations(docs: DataFrame, model_file: str, k: int = 2, key: str
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tb.keep_freed_memory()
         lattice = lattice_of(model.value)
         for batch in batches:
             for first, end, raw, offsets in tb.chunks(batch.column(1), READ_BYTES):

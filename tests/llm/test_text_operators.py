@@ -407,6 +407,22 @@ def test_decoding_spells_few_pieces_at_once(monkeypatch):
     assert max(sizes) <= 40
 
 
+def test_words_met_before_keep_their_lattices(monkeypatch):
+    """Words are built once while there is room, and segmentations are the same with much, little and no room."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    texts, results = ["one banana and one", "banana split", "", "one more banana, and an uncommonly long word"], []
+    for room in (1 << 20, 60, 3):
+        monkeypatch.setattr(segmentation, "KEPT", room, raising=False)
+        lattice, built = segmentation.Lattice(model), []
+        build = lattice.arcs
+        monkeypatch.setattr(lattice, "arcs", lambda words: built.extend(words) or build(words))
+        found = [one for text in texts * 2 for one in segmentation.sample([text], [7], 3, lattice)]
+        results.append([[(ids.tolist(), log, pytest.approx(chance)) for ids, log, chance in one] for one in found])
+        assert room < 1 << 20 or len(built) == len(set(built))
+    assert results[0] == results[1] == results[2]
+
+
 def test_segmentation_chances():
     """Segmentations of one word occur as often as their probabilities and inclusion scores say."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
