Read columns one by one when looking for shared values (column_references)

Symptom: Tasks spilled to disk: 586 MB for 2.4 million rows in each site table (6 cores, 4.8 GB heap, 16 MB splits), and 1049 MB with a 4 GB heap and Spark's default sizes.
Evidence: All spill of the first run came from the stage that reads the tables. Each task turned every row into a cell per column and then sorted the cells of all 13 columns at once to collect which columns hold a value; its longest task took 25.8 s.
Fix: Each column is now a read of its own, so a task sorts the values of one column. Every column is still read once, but there are more and smaller tasks, and the count of rows read rises with the number of columns.
Effect: at 1 GB of input CPU 1255 -> 1066 s, shuffle 1.36 -> 1.26 GB, spill 1.97 -> 2.06 GB, read 0.81 -> 0.87 GB, longest task 54 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4784 -> 3722 s, shuffle 7.87 -> 7.33 GB, spill 9.70 -> 0.00 GB, read 4.87 -> 5.20 GB, longest task 76 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1054 -> 964 s, shuffle 1.35 -> 1.26 GB, spill 1.95 -> 2.07 GB, read 0.81 -> 0.87 GB, longest task 44 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -19,13 +19,11 @@ def column_references(tables: Mapping[str, DataFrame], columns: Mapping[str, Seq
     how many of them the second has. Values are compared as text and NULL is
     none. Each value gets the set of columns that hold it; values are then
     counted per set, and only these few sets are opened into pairs of columns,
-    so no column is joined with another.
+    so no column is joined with another. Columns are read one by one, each
+    once, so that a task holds the values of a single column and not of all.
     """
     places = [(table, name) for table in tables for name in columns[table]]
-    values = []
-    for table, df in tables.items():
-        cells = F.array(*[F.struct(F.lit(places.index((table, name))).alias("place"), column(name).cast("string").alias("value")) for name in columns[table]])
-        values.append(df.select(F.inline(cells)))
+    values = [tables[place[0]].select(F.lit(places.index(place)).alias("place"), column(place[1]).cast("string").alias("value")) for place in places]
     held = reduce(DataFrame.unionAll, values).where("value IS NOT NULL")
     sets = held.groupBy("value").agg(F.sort_array(F.collect_set("place")).alias("places")).groupBy("places").agg(F.count(F.lit(1)).alias("n"))
     firsts = sets.select("places", "n", F.explode("places").alias("place"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tableaudit.operators import compare, history, positions, references
 from tableaudit.operators import hierarchy as H
 from tableaudit.plans import jobs
+from tableaudit.session import materialize
 from tableaudit.sources.sinks import read_saved_csv
 from tests.test_hierarchy import ROWS
 
@@ -78,6 +80,17 @@ def test_column_references(spark):
     assert got == {(*p[:4], p[4], 1) for p in pairs} | {(*p[2:4], *p[:2], p[5], 1) for p in pairs}
 
 
+def test_each_column_is_read_alone_for_references(spark):
+    """No task has to hold the values of several columns; none is read twice."""
+    rows = [("1", None, ""), ("1", None, "1"), (None, None, "1"), ("2", None, " 1")]
+    one = materialize(spark.createDataFrame(rows, "a string, b string, c string"))
+    none = materialize(spark.createDataFrame([], "a string"))
+    found = references.column_references({"one": one, "none": none}, {"one": one.columns, "none": none.columns})
+    assert {tuple(r) for r in found.collect()} == {("one", "a", "one", "c", 2, 1), ("one", "c", "one", "a", 3, 1)}
+    read = re.findall(r"ReadSchema: struct<(.*?)>", found._jdf.queryExecution().sparkPlan().toString())
+    assert sorted(read) == ["a:string", "a:string", "b:string", "c:string"]
+
+
 @pytest.mark.parametrize("rows,outside", [
     ([("a", "1"), ("a", "9"), ("b", "5")], {("a", "1"), ("a", "9"), ("b", "5")} - {("b", "5")}),
     ([(None, "1"), (None, "1"), ("b", "5"), ("c", "5")], set()),
