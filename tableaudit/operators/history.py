Compare all rules of a site in one row and shuffle its rows once (violation_history_job)

Symptom: 791,619 site rows (46 MB of files) made 169 MB of shuffle.
Evidence: Each site and time was split into a row per rule before the states were compared in time, so 2.3 million rows instead of 0.8 million crossed the network. They did so four times: to order them within a day, to find the nearest row of each day, to order the days, and to join these back.
Fix: The rules of a time stay in one row until it is known which of them changed. Rows are dealt out by id and day once for both uses, and only days with other days before or after them are joined back.
Effect: at 1 GB of input CPU 685 -> 377 s, shuffle 2.13 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.28 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 503 -> 120 MB; at 6 GB of input CPU 2892 -> 1113 s, shuffle 12.08 -> 2.94 GB, spill 1.91 -> 0.00 GB, read 2.17 -> 1.61 GB, longest task 56 -> 17 s, peak JVM execution memory of a task 906 -> 470 MB; with hot keys, at 1 GB of input CPU 683 -> 410 s, shuffle 2.13 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.28 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 503 -> 120 MB.

@@ -8,6 +8,8 @@ each day only looks up the nearest row of the days around it.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,15 +22,19 @@ def beside(rows: DataFrame, keys: Sequence[str], at: str, value: Column, name: s
     """Add ``name``: the ``value`` of the key's row before this one in ``at`` order, or ``later`` after it.
 
     No two rows share ``keys`` and ``at``, and none of these nor ``value`` is
-    NULL; ``name`` is NULL where there is no such row. ``rows`` is read twice.
+    NULL; ``name`` is NULL where there is no such row. Rows are dealt out by
+    key and day once, for the order within a day and for the nearest row of
+    each day alike; only days with others beside them are joined back.
     """
-    dated = rows.withColumn("__day", utc_day(at)).withColumn("__value", value)
-    nearest = (F.min_by if later else F.max_by)("__value", at)
+    place = [*[column(k) for k in keys], F.col("__day")]
+    # Without the filter, the two uses below would differ in one and be shuffled apart.
+    dated = rows.withColumn("__day", utc_day(at)).where(reduce(and_, [c.isNotNull() for c in place])).repartition(*place)
+    nearest = (F.min_by if later else F.max_by)(value, at)
     days = dated.groupBy(*keys, "__day").agg(nearest.alias("__nearest"))
     day, time = (F.desc("__day"), F.desc(at)) if later else (F.asc("__day"), F.asc(at))
-    beyond = days.select(*keys, "__day", F.lag("__nearest").over(Window.partitionBy(*keys).orderBy(day)).alias("__beyond"))
-    within = F.lag("__value").over(Window.partitionBy(*keys, "__day").orderBy(time))
-    found = dated.withColumn("__within", within).join(beyond, [*keys, "__day"])
+    beyond = days.select(*keys, "__day", F.lag("__nearest").over(Window.partitionBy(*keys).orderBy(day)).alias("__beyond")).where("__beyond IS NOT NULL")
+    within = F.lag(value).over(Window.partitionBy(*keys, "__day").orderBy(time))
+    found = dated.withColumn("__within", within).join(beyond, [*keys, "__day"], "left")
     return found.select(*rows.columns, F.coalesce("__within", "__beyond").alias(name))
 
 
@@ -61,9 +67,11 @@ def failure_periods(df: DataFrame, key: str, at: str, rules: Mapping[str, Column
     """
     known = df.where(column(key).isNotNull() & column(at).isNotNull())
     states = known.groupBy(column(key).alias(key), column(at).alias("opened_at")).agg(*[F.max(bad).alias(f"__{i}") for i, bad in enumerate(rules.values())])
-    flags = F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(f"__{i}").alias("failed")) for i, rule in enumerate(rules)])
-    each = materialize(states.select(column(key), "opened_at", F.inline(flags)), "rule-states")
-    compared = beside(each, ["rule", key], "opened_at", F.col("failed"), "__before")
-    changes = materialize(compared.where(F.col("failed") != F.coalesce("__before", F.lit(False))), "rule-changes")
+    # All rules of a time stay in one row until it is known which of them changed.
+    each = materialize(states.select(column(key), "opened_at", F.struct(*[f"__{i}" for i in range(len(rules))]).alias("__failed")), "rule-states")
+    compared = beside(each, [key], "opened_at", F.col("__failed"), "__before")
+    flags = F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(f"__failed.__{i}").alias("failed"), F.col(f"__before.__{i}").alias("before")) for i, rule in enumerate(rules)])
+    changed = compared.select(column(key), "opened_at", F.inline(flags)).where(F.col("failed") != F.coalesce("before", F.lit(False)))
+    changes = materialize(changed.drop("before"), "rule-changes")
     closed = beside(changes, ["rule", key], "opened_at", F.col("opened_at"), "closed_at", later=True)
     return closed.where("failed").select("rule", column(key), "opened_at", "closed_at")

@@ -41,6 +41,31 @@ def test_failure_periods(spark):
     assert got == [("missing", "k", day(1), day(6)), ("missing", "k", day(20), None), ("missing", "m", day(3), None)]
 
 
+def test_rules_are_compared_in_one_row(spark, monkeypatch):
+    """A site and time are one row however many rules there are; repeated rows and those without an id change nothing."""
+    kept = {}
+    monkeypatch.setattr(history, "materialize", lambda df, name: kept.setdefault(name, materialize(df, name)))
+    states = [("k", 0, None, "x"), ("k", 0, None, "x"), ("k", 1, "a", "x"), ("k", 7, None, None), (None, 1, None, None), (None, 2, "a", "x"), ("m", 4, "", "")]
+    df = spark.createDataFrame([(i, day(n), v, w) for i, n, v, w in states], "id string, seen timestamp, v string, w string")
+    rules = {"v": F.col("v").isNull(), "w": F.col("w").isNull(), "empty": F.coalesce(F.col("v") == "", F.lit(False))}
+    got = {tuple(r) for r in history.failure_periods(df, "id", "seen", rules).collect()}
+    assert got == {("v", "k", day(0), day(1)), ("v", "k", day(7), None), ("w", "k", day(7), None), ("empty", "m", day(4), None)}
+    assert kept["rule-states"].count() == 4
+    assert kept["rule-changes"].count() == 5
+
+
+@pytest.mark.parametrize("later,beside", [(False, [None, 0, 1, None]), (True, [1, 9, None, None])])
+def test_rows_are_shuffled_once_to_find_those_beside(spark, later, beside):
+    rows = materialize(spark.createDataFrame([("k", day(0), 0), ("k", day(1), 1), ("k", day(9), 9), ("m", day(1), 5), (None, day(2), 7)], "id string, seen timestamp, v int"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = history.beside(rows, ["id"], "seen", F.col("v"), "other", later)
+        assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+        assert [r.other for r in found.orderBy("id", "seen").collect()] == beside
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_sync_changes_leave_nothing_to_change(spark):
     source = [("1", "a", None, 1), (" 1", "b", None, 2), ("2", None, "", 1), ("3", "c", "d", 1), ("3", "a", "z", 1), ("x", "a", "a", 1), (None, "a", "a", 1), ("5", "e", None, 1)]
     target = [(1, "b", None), (1, "b", "old"), (2, None, None), (3, "a", "z"), (3, "a", "z"), (4, "gone", None), (None, "a", "a")]
